@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbite.functions.geo import geodesic_km, haversine_km, valid_coordinates
-from nearbite.operators.encode import sorted_dictionary
+from nearbite.operators.encode import dense_ids, sorted_dictionary
 from nearbite.operators.spatial import nearest_k, radius_join, with_distance, within_radius
 from nearbite.sources.tables import Tables
 
@@ -48,23 +48,18 @@ def nearby_restaurants(
 def rank_by_distance(nearby: DataFrame) -> DataFrame:
     """Number rows 1, 2, ... nearest first, ties by business id.
 
-    A single ordered ranking: the input is the result of a radius search, whose
-    size the radius bounds, so the final sort runs on a small table.
+    Ranks are positions in a range-partitioned sort, so no single task has to
+    hold the whole list; identical repeated rows take consecutive ranks.
     """
-    ordered = nearby.select(
-        "business_id", "name", "latitude", "longitude", "distance_km"
-    ).orderBy("distance_km", "business_id", "name", "latitude", "longitude")
-    return ordered.withColumn(
-        "rank", F.row_number().over(_global_order()).cast("int")
+    rows = nearby.select("business_id", "name", "latitude", "longitude", "distance_km")
+    order = [F.col(c).asc() for c in ("distance_km", "business_id", "name", "latitude", "longitude")]
+    ranked = dense_ids(rows, order, "_pos")
+    return ranked.select(
+        "business_id", "name", "latitude", "longitude", "distance_km",
+        (F.col("_pos") + 1).cast("int").alias("rank"),
     )
 
 
-def _global_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy("distance_km", "business_id", "name", "latitude", "longitude")
-
-
 def local_ratings(
     reviews: DataFrame,
     businesses: DataFrame,
@@ -276,20 +271,15 @@ def funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.col("_near_listings")).alias("restaurant_reviews"),
         F.coalesce(F.sum("_near_listings"), F.lit(0)).cast("long").alias("local_reviews"),
     )
-    both = biz_counts.crossJoin(rev_counts)
-    stages = [
-        "businesses",
-        "restaurants",
-        "nearby_20km",
-        "nearby_5km",
-        "reviews",
-        "restaurant_reviews",
-        "local_reviews",
-    ]
-    stack = "stack({}, {}) as (stage, rows)".format(
-        len(stages), ", ".join(f"'{s}', cast({s} as bigint)" for s in stages)
+    def stacked(counts: DataFrame, stages: list[str]) -> DataFrame:
+        expr = "stack({}, {}) as (stage, rows)".format(
+            len(stages), ", ".join(f"'{s}', cast({s} as bigint)" for s in stages)
+        )
+        return counts.selectExpr(expr)
+
+    return stacked(biz_counts, ["businesses", "restaurants", "nearby_20km", "nearby_5km"]).unionByName(
+        stacked(rev_counts, ["reviews", "restaurant_reviews", "local_reviews"])
     )
-    return both.selectExpr(stack)
 
 
 def local_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
