@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from nearbite.functions.ratings import fold_of, is_training
 from nearbite.operators.encode import frequency_dictionary
-from nearbite.plans.restaurants import local_ratings
+from nearbite.plans.ratings import SPLIT_BUCKET_SQL
+from nearbite.plans.restaurants import LOCAL_RATINGS_SQL, local_ratings
 from nearbite.session import freeze, scratch_path
 from nearbite.sources.tables import Tables
 
@@ -492,3 +493,37 @@ def best_model_report(
         "rank int, max_iter int, reg_param double, cv_rmse double, test_rmse double, scored_rows bigint",
     )
 
+
+
+# Reference SQL (DuckDB, over views named after the input tables) stating what
+# the deterministic jobs above return; the test suite compares each job with it.
+
+_SPLIT_RATINGS_SQL = f"""
+SELECT *, {SPLIT_BUCKET_SQL} % 100 < 80 AS is_train
+FROM ({LOCAL_RATINGS_SQL}) WHERE stars IS NOT NULL
+"""
+
+MEAN_BASELINE_RMSE_SQL = f"""
+WITH s AS ({_SPLIT_RATINGS_SQL}),
+m AS (SELECT avg(stars) AS train_mean FROM s WHERE is_train)
+SELECT m.train_mean, count(s.stars) AS test_rows,
+       sqrt(avg(pow(s.stars - m.train_mean, 2))) AS rmse
+FROM m LEFT JOIN s ON NOT s.is_train
+GROUP BY m.train_mean
+"""
+
+COLD_START_REPORT_SQL = f"""
+WITH s AS ({_SPLIT_RATINGS_SQL}),
+tu AS (SELECT DISTINCT user_id FROM s WHERE is_train),
+tb AS (SELECT DISTINCT business_id FROM s WHERE is_train),
+t AS (
+    SELECT CASE
+        WHEN s.user_id IN (SELECT user_id FROM tu) AND s.business_id IN (SELECT business_id FROM tb) THEN 'scored'
+        WHEN s.business_id IN (SELECT business_id FROM tb) THEN 'unseen_user'
+        WHEN s.user_id IN (SELECT user_id FROM tu) THEN 'unseen_business'
+        ELSE 'unseen_both' END AS reason
+    FROM s WHERE NOT s.is_train
+),
+reasons AS (SELECT unnest(['scored', 'unseen_user', 'unseen_business', 'unseen_both']) AS reason)
+SELECT r.reason, count(t.reason) AS rows FROM reasons r LEFT JOIN t USING (reason) GROUP BY r.reason
+"""

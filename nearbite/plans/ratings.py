@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from nearbite.functions.ratings import is_training
 from nearbite.operators.encode import frequency_dictionary, sorted_dictionary
 from nearbite.plans.restaurants import (
+    LOCAL_RATINGS_SQL,
+    NEARBY_RESTAURANTS_SQL,
     local_ratings,
     nearby_restaurants,
     restaurant_reviews,
+    write_table,
 )
+from nearbite.session import scratch_path
 from nearbite.sources.profiles import profile_ratings
 from nearbite.sources.tables import Tables
 
@@ -38,16 +42,20 @@ def indexed_restaurant_reviews(reviews: DataFrame, businesses: DataFrame) -> Dat
     return rr.join(items, "business_id", "left").join(users, "user_id", "left")
 
 
-def restaurant_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings of restaurants with dense integer user and item ids assigned after filtering."""
+def restaurant_ratings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ratings of restaurants with dense integer user and item ids assigned after filtering.
+
+    The indexed ratings are written as a table under ``output_dir``.
+    """
     t = Tables(spark, tables_dir)
-    return indexed_restaurant_reviews(t.reviews, t.businesses).select(
+    table = indexed_restaurant_reviews(t.reviews, t.businesses).select(
         "user_id", "business_id", "stars", "item_idx", "user_idx"
     )
+    return write_table(table, f"{output_dir or scratch_path(spark, 'ratings')}/restaurant_ratings")
 
 
 def restaurant_ratings_sample(
-    spark: SparkSession, tables_dir: str, rows: int = SAMPLE_ROWS
+    spark: SparkSession, tables_dir: str, rows: int = SAMPLE_ROWS, output_dir: str | None = None
 ) -> DataFrame:
     """The ``rows`` restaurant ratings with the smallest review ids, ids kept from the full set.
 
@@ -55,11 +63,12 @@ def restaurant_ratings_sample(
     """
     t = Tables(spark, tables_dir)
     indexed = indexed_restaurant_reviews(t.reviews, t.businesses)
-    return (
+    sample = (
         indexed.select("review_id", "user_id", "business_id", "stars", "item_idx", "user_idx")
         .orderBy("review_id", "user_id", "business_id", "stars")
         .limit(rows)
     )
+    return write_table(sample, f"{output_dir or scratch_path(spark, 'ratings')}/restaurant_ratings_sample")
 
 
 def local_ratings_indexed(
@@ -297,3 +306,131 @@ def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the input tables) stating what
+# the jobs above return; the test suite compares each job with its statement.
+# ---------------------------------------------------------------------------
+
+_RESTAURANT_REVIEWS_CTE = """
+rr AS (
+    SELECT * FROM reviews
+    WHERE business_id IN (SELECT business_id FROM businesses WHERE contains(categories, 'Restaurants'))
+),
+items AS (
+    SELECT business_id, CAST(row_number() OVER (ORDER BY business_id) - 1 AS INTEGER) AS item_idx
+    FROM (SELECT DISTINCT business_id FROM rr)
+),
+users AS (
+    SELECT user_id, CAST(row_number() OVER (ORDER BY user_id) - 1 AS INTEGER) AS user_idx
+    FROM (SELECT DISTINCT user_id FROM rr WHERE user_id IS NOT NULL)
+),
+indexed AS (
+    SELECT rr.*, items.item_idx, users.user_idx
+    FROM rr LEFT JOIN items USING (business_id) LEFT JOIN users USING (user_id)
+)"""
+
+RESTAURANT_RATINGS_SQL = f"""
+WITH {_RESTAURANT_REVIEWS_CTE}
+SELECT user_id, business_id, stars, item_idx, user_idx FROM indexed
+"""
+
+RESTAURANT_RATINGS_SAMPLE_SQL = f"""
+WITH {_RESTAURANT_REVIEWS_CTE}
+SELECT review_id, user_id, business_id, stars, item_idx, user_idx FROM indexed
+ORDER BY review_id, user_id, business_id, stars LIMIT {SAMPLE_ROWS}
+"""
+
+LOCAL_RATINGS_INDEXED_SQL = f"""
+WITH sample AS (
+    SELECT review_id, user_id, business_id, stars FROM reviews
+    ORDER BY review_id, user_id, business_id, stars LIMIT {SAMPLE_ROWS}
+),
+users AS (
+    SELECT user_id, CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) - 1 AS INTEGER) AS user_idx
+    FROM sample WHERE user_id IS NOT NULL GROUP BY user_id
+),
+items AS (
+    SELECT business_id, CAST(row_number() OVER (ORDER BY business_id) - 1 AS INTEGER) AS item_idx
+    FROM (SELECT DISTINCT business_id FROM businesses)
+),
+near AS ({NEARBY_RESTAURANTS_SQL})
+SELECT items.item_idx, near.name, users.user_idx, sample.stars
+FROM sample JOIN near USING (business_id)
+LEFT JOIN items USING (business_id) LEFT JOIN users USING (user_id)
+"""
+
+COMBINED_RATINGS_SQL = f"""
+SELECT business_id, user_id, stars FROM ({LOCAL_RATINGS_SQL})
+UNION ALL
+SELECT e.business_id, p.user_id, CAST(trunc(e.stars) AS INTEGER) AS stars
+FROM profiles p, unnest(p.reviews) AS u(e)
+WHERE p.user_id IS NOT NULL
+"""
+
+SPLIT_BUCKET_SQL = "(('0x' || substr(md5('42|' || user_id || '|' || business_id), 1, 8))::BIGINT)"
+
+RATING_SPLIT_SQL = f"""
+SELECT business_id, user_id, stars,
+       CASE WHEN {SPLIT_BUCKET_SQL} % 100 < 80 THEN 'train' ELSE 'test' END AS split
+FROM ({LOCAL_RATINGS_SQL})
+"""
+
+ENCODE_USERS_SORTED_SQL = """
+SELECT user_id, CAST(row_number() OVER (ORDER BY user_id) - 1 AS INTEGER) AS user_idx
+FROM (SELECT DISTINCT user_id FROM reviews WHERE user_id IS NOT NULL)
+"""
+
+ENCODE_BUSINESSES_BY_FREQUENCY_SQL = """
+SELECT business_id, count(*) AS review_rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, business_id) - 1 AS INTEGER) AS item_idx
+FROM reviews WHERE business_id IS NOT NULL GROUP BY business_id
+"""
+
+RATING_MATRIX_SQL = f"""
+WITH {_RESTAURANT_REVIEWS_CTE}
+SELECT user_idx, item_idx, CAST(sum(stars) AS BIGINT) AS stars_sum, count(*) AS ratings
+FROM indexed WHERE stars IS NOT NULL GROUP BY user_idx, item_idx
+"""
+
+USER_RATING_VECTORS_SQL = f"""
+WITH {_RESTAURANT_REVIEWS_CTE},
+cells AS (
+    SELECT user_idx, item_idx, CAST(sum(stars) AS DOUBLE) AS v
+    FROM indexed WHERE stars IS NOT NULL GROUP BY user_idx, item_idx
+)
+SELECT u.user_idx, CAST((SELECT count(*) FROM items) AS INTEGER) AS size,
+       coalesce(list(c.item_idx ORDER BY c.item_idx) FILTER (WHERE c.item_idx IS NOT NULL), []) AS indices,
+       coalesce(list(c.v ORDER BY c.item_idx) FILTER (WHERE c.item_idx IS NOT NULL), []) AS "values"
+FROM users u LEFT JOIN cells c USING (user_idx)
+GROUP BY u.user_idx
+"""
+
+RATINGS_SUMMARY_SQL = f"""
+WITH {_RESTAURANT_REVIEWS_CTE}
+SELECT count(*) AS rows, count(stars) AS rated_rows, count(DISTINCT user_id) AS users,
+       count(DISTINCT business_id) AS businesses,
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, business_id FROM rr
+                              WHERE user_id IS NOT NULL AND business_id IS NOT NULL)) AS pairs,
+       avg(stars) AS mean_stars
+FROM rr
+"""
+
+REVIEWER_SUMMARY_SQL = f"""
+WITH {_RESTAURANT_REVIEWS_CTE}
+SELECT user_id, count(*) AS reviews, count(DISTINCT business_id) AS businesses, avg(stars) AS mean_stars
+FROM rr GROUP BY user_id
+"""
+
+ORPHAN_REVIEWS_SQL = """
+SELECT business_id, count(*) AS review_rows FROM reviews
+WHERE business_id NOT IN (SELECT business_id FROM businesses WHERE business_id IS NOT NULL)
+GROUP BY business_id
+"""
+
+REQUESTED_USER_RATINGS_SQL = """
+SELECT review_id, user_id, business_id, stars FROM reviews
+WHERE user_id IN (SELECT user_id FROM rec_requests WHERE user_id IS NOT NULL)
+"""
+

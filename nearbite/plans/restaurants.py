@@ -14,9 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearbite.functions.geo import geodesic_km, haversine_km, valid_coordinates
+from nearbite.functions.geo import (
+    geodesic_km,
+    geodesic_sql,
+    haversine_km,
+    haversine_sql,
+    valid_coordinates,
+)
 from nearbite.operators.encode import dense_ids, sorted_dictionary
 from nearbite.operators.spatial import nearest_k, radius_join, with_distance, within_radius
+from nearbite.session import scratch_path
 from nearbite.sources.tables import Tables
 
 # The fixed search origin (degrees) and radii of the local-ratings jobs.
@@ -90,26 +97,41 @@ def restaurant_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def restaurant_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at a new ``path`` and return the written table."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def restaurant_catalog(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restaurants with an item id assigned over all directory ids before filtering.
 
     Ids have gaps where non-restaurants were; a business listed twice appears
-    twice with one id.
+    twice with one id. The catalog is written as a table under ``output_dir``
+    (default: a fresh folder in the shared checkpoint storage).
     """
     t = Tables(spark, tables_dir)
     ids = sorted_dictionary(t.businesses, "business_id", "item_idx")
     rest = restaurants(t.businesses).select("business_id", "name", "latitude", "longitude")
-    return rest.join(ids, "business_id", "inner").select(
+    catalog = rest.join(ids, "business_id", "inner").select(
         "item_idx", "name", "latitude", "longitude", "business_id"
     )
+    return write_table(catalog, f"{output_dir or scratch_path(spark, 'catalog')}/catalog")
 
 
 def nearby_restaurants_ranked(
-    spark: SparkSession, tables_dir: str, radius_km: float = LOCAL_RADIUS_KM
+    spark: SparkSession,
+    tables_dir: str,
+    radius_km: float = LOCAL_RADIUS_KM,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Restaurants strictly within ``radius_km`` of the origin, nearest first, with rank."""
+    """Restaurants strictly within ``radius_km`` of the origin, nearest first, with rank.
+
+    The ranked list is written as a table under ``output_dir``.
+    """
     t = Tables(spark, tables_dir)
-    return rank_by_distance(nearby_restaurants(t.businesses, radius_km=radius_km))
+    ranked = rank_by_distance(nearby_restaurants(t.businesses, radius_km=radius_km))
+    return write_table(ranked, f"{output_dir or scratch_path(spark, 'nearby')}/nearby_restaurants")
 
 
 def nearby_restaurants_5km(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,10 +304,19 @@ def funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def local_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings given to restaurants strictly within 20 km of the origin."""
+def local_ratings_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ratings given to restaurants strictly within 20 km of the origin.
+
+    Written under ``output_dir`` twice: as a headed UTF-8 CSV folder
+    (``local_ratings_csv``) and as a Parquet table (``local_ratings``).
+    """
+    from nearbite.sources.csv import write_csv
+
     t = Tables(spark, tables_dir)
-    return local_ratings(t.reviews, t.businesses)
+    out = output_dir or scratch_path(spark, "local_ratings")
+    table = write_table(local_ratings(t.reviews, t.businesses), f"{out}/local_ratings")
+    write_csv(table, f"{out}/local_ratings_csv")
+    return table
 
 
 def local_restaurant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,3 +344,139 @@ def local_restaurant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("users", F.lit(0)).cast("long").alias("users"),
         "mean_stars",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the input tables) stating what
+# the jobs above return; the test suite compares each job with its statement.
+# ---------------------------------------------------------------------------
+
+_ORIGIN_DISTANCE_SQL = geodesic_sql(repr(ORIGIN_LAT), repr(ORIGIN_LON), "latitude", "longitude")
+_RESTAURANT_DISTANCES_CTE = f"""
+restaurant_rows AS (
+    SELECT *, {_ORIGIN_DISTANCE_SQL} AS distance_km
+    FROM businesses WHERE contains(categories, 'Restaurants')
+)"""
+
+RESTAURANT_CATALOG_SQL = """
+WITH ids AS (
+    SELECT business_id, CAST(dense_rank() OVER (ORDER BY business_id) - 1 AS INTEGER) AS item_idx
+    FROM (SELECT DISTINCT business_id FROM businesses)
+)
+SELECT ids.item_idx, b.name, b.latitude, b.longitude, b.business_id
+FROM businesses b JOIN ids USING (business_id)
+WHERE contains(b.categories, 'Restaurants')
+"""
+
+
+def _nearby_ranked_sql(radius_km: float) -> str:
+    return f"""
+WITH {_RESTAURANT_DISTANCES_CTE}
+SELECT business_id, name, latitude, longitude, distance_km,
+       CAST(row_number() OVER (ORDER BY distance_km, business_id, name, latitude, longitude) AS INTEGER) AS rank
+FROM restaurant_rows WHERE distance_km < {radius_km!r}
+"""
+
+
+NEARBY_RESTAURANTS_SQL = _nearby_ranked_sql(LOCAL_RADIUS_KM)
+NEARBY_RESTAURANTS_5KM_SQL = _nearby_ranked_sql(SMALL_RADIUS_KM)
+
+BUSINESS_DISTANCES_SQL = f"""
+SELECT business_id, latitude, longitude, {_ORIGIN_DISTANCE_SQL} AS distance_km FROM businesses
+"""
+
+BUSINESS_HAVERSINE_DISTANCES_SQL = f"""
+SELECT business_id, {haversine_sql(repr(ORIGIN_LAT), repr(ORIGIN_LON), "latitude", "longitude")} AS distance_km
+FROM businesses
+"""
+
+RADIUS_METHOD_DISAGREEMENT_SQL = f"""
+WITH r AS (
+    SELECT DISTINCT business_id, latitude, longitude FROM businesses
+    WHERE contains(categories, 'Restaurants') AND latitude IS NOT NULL AND longitude IS NOT NULL
+      AND NOT isnan(latitude) AND NOT isnan(longitude)
+      AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), d AS (
+    SELECT business_id, {_ORIGIN_DISTANCE_SQL} AS geodesic_km,
+           {haversine_sql(repr(ORIGIN_LAT), repr(ORIGIN_LON), "latitude", "longitude")} AS haversine_km
+    FROM r
+)
+SELECT business_id, geodesic_km, haversine_km FROM d
+WHERE (geodesic_km < {LOCAL_RADIUS_KM!r}) <> (haversine_km < {LOCAL_RADIUS_KM!r})
+"""
+
+_PAIR_DISTANCE_SQL = geodesic_sql("o.latitude", "o.longitude", "r.latitude", "r.longitude")
+_DISTINCT_RESTAURANTS_CTE = """
+r AS (
+    SELECT DISTINCT business_id, latitude, longitude FROM businesses
+    WHERE contains(categories, 'Restaurants') AND latitude IS NOT NULL AND longitude IS NOT NULL
+      AND NOT isnan(latitude) AND NOT isnan(longitude)
+      AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+)"""
+
+NEARBY_BY_ORIGIN_SQL = f"""
+WITH {_DISTINCT_RESTAURANTS_CTE},
+pairs AS (
+    SELECT o.origin_id, r.business_id, {_PAIR_DISTANCE_SQL} AS distance_km, o.radius_km
+    FROM origins o, r WHERE o.radius_km IS NOT NULL
+)
+SELECT origin_id, business_id, distance_km FROM pairs WHERE distance_km < radius_km
+"""
+
+NEAREST_RESTAURANTS_PER_ORIGIN_SQL = f"""
+WITH {_DISTINCT_RESTAURANTS_CTE},
+pairs AS (
+    SELECT o.origin_id, r.business_id, {_PAIR_DISTANCE_SQL} AS distance_km FROM origins o, r
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY origin_id ORDER BY distance_km, business_id) AS rank
+    FROM pairs WHERE distance_km IS NOT NULL
+)
+SELECT origin_id, CAST(rank AS INTEGER) AS rank, business_id, distance_km FROM ranked WHERE rank <= 10
+"""
+
+DUPLICATE_BUSINESSES_SQL = """
+SELECT business_id, count(*) AS listings FROM businesses GROUP BY business_id HAVING count(*) >= 2
+"""
+
+COORDINATE_VALIDATION_SQL = """
+SELECT business_id, latitude, longitude,
+       CASE WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude) THEN 'missing'
+            ELSE 'out_of_range' END AS reason
+FROM businesses
+WHERE latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude)
+   OR NOT (latitude BETWEEN -90 AND 90) OR NOT (longitude BETWEEN -180 AND 180)
+"""
+
+FUNNEL_COUNTS_SQL = f"""
+WITH {_RESTAURANT_DISTANCES_CTE},
+near AS (SELECT business_id FROM restaurant_rows WHERE distance_km < {LOCAL_RADIUS_KM!r})
+SELECT 'businesses' AS stage, (SELECT count(*) FROM businesses) AS rows
+UNION ALL SELECT 'restaurants', (SELECT count(*) FROM restaurant_rows)
+UNION ALL SELECT 'nearby_20km', (SELECT count(*) FROM restaurant_rows WHERE distance_km < {LOCAL_RADIUS_KM!r})
+UNION ALL SELECT 'nearby_5km', (SELECT count(*) FROM restaurant_rows WHERE distance_km < {SMALL_RADIUS_KM!r})
+UNION ALL SELECT 'reviews', (SELECT count(*) FROM reviews)
+UNION ALL SELECT 'restaurant_reviews',
+    (SELECT count(*) FROM reviews WHERE business_id IN (SELECT business_id FROM restaurant_rows))
+UNION ALL SELECT 'local_reviews', (SELECT count(*) FROM reviews JOIN near USING (business_id))
+"""
+
+LOCAL_RATINGS_SQL = f"""
+WITH {_RESTAURANT_DISTANCES_CTE}
+SELECT rv.business_id, rv.user_id, rv.stars
+FROM reviews rv JOIN restaurant_rows r ON rv.business_id = r.business_id
+WHERE r.distance_km < {LOCAL_RADIUS_KM!r}
+"""
+
+LOCAL_RESTAURANT_SUMMARY_SQL = f"""
+WITH {_RESTAURANT_DISTANCES_CTE},
+near AS (
+    SELECT business_id, min(distance_km) AS distance_km FROM restaurant_rows
+    WHERE distance_km < {LOCAL_RADIUS_KM!r} GROUP BY business_id
+)
+SELECT n.business_id, n.distance_km,
+       count(rv.business_id) AS reviews,
+       count(DISTINCT rv.user_id) AS users,
+       avg(rv.stars) AS mean_stars
+FROM near n LEFT JOIN reviews rv ON rv.business_id = n.business_id
+GROUP BY n.business_id, n.distance_km
+"""

@@ -90,3 +90,29 @@ def profile_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return quarantine_entries(t.profiles, t.businesses)
 
+
+
+# Reference SQL (DuckDB, over views named after the input tables) stating what
+# the jobs above return; the test suite compares each job with its statement.
+
+PROFILE_INGEST_SQL = """
+SELECT u.e.business_id AS business_id, p.user_id, CAST(trunc(u.e.stars) AS INTEGER) AS stars
+FROM profiles p, unnest(p.reviews) AS u(e)
+WHERE p.user_id IS NOT NULL
+"""
+
+PROFILE_QUARANTINE_SQL = """
+WITH e AS (
+    SELECT p.user_id, u.e.business_id AS business_id, u.e.stars AS stars, p.submitted_at
+    FROM profiles p, unnest(p.reviews) AS u(e)
+), checked AS (
+    SELECT *, CASE
+        WHEN user_id IS NULL THEN 'no_user'
+        WHEN business_id IS NULL THEN 'no_business'
+        WHEN stars IS NULL THEN 'no_stars'
+        WHEN business_id NOT IN (SELECT business_id FROM businesses WHERE business_id IS NOT NULL)
+            THEN 'unknown_business'
+    END AS reason FROM e
+)
+SELECT user_id, business_id, stars, submitted_at, reason FROM checked WHERE reason IS NOT NULL
+"""

@@ -24,7 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbite.plans.model import BASE_SETTINGS, ALSSettings, fit, prepare
-from nearbite.plans.restaurants import local_ratings, nearby_restaurants, restaurants
+from nearbite.plans.restaurants import (
+    LOCAL_RATINGS_SQL,
+    local_ratings,
+    nearby_restaurants,
+    restaurants,
+)
 from nearbite.session import scratch_path
 from nearbite.sources.profiles import profile_ratings
 from nearbite.sources.tables import PROFILES_SCHEMA, REVIEWS_SCHEMA, Tables
@@ -281,3 +286,23 @@ def new_user_stream_recommend(spark: SparkSession, tables_dir: str, output_dir:
         spark, t.path("profiles"), t.reviews, t.businesses, f"{out}/recs", f"{out}/_checkpoint"
     )
     return read_committed(spark, f"{out}/recs", NEW_USER_RECS_SCHEMA)
+
+
+# Reference SQL (DuckDB, over views named after the input tables): once every
+# arrived row is processed, the streaming tables equal these batch statements.
+
+LOCAL_RATINGS_STREAM_SQL = LOCAL_RATINGS_SQL
+
+PROFILE_STREAM_INGEST_SQL = """
+SELECT u.e.business_id AS business_id, p.user_id, CAST(trunc(u.e.stars) AS INTEGER) AS stars, p.submitted_at
+FROM profiles p, unnest(p.reviews) AS u(e)
+WHERE p.user_id IS NOT NULL
+"""
+
+RESTAURANT_REVIEW_COUNTS_SQL = """
+SELECT business_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS reviews
+FROM reviews
+WHERE date IS NOT NULL
+  AND business_id IN (SELECT business_id FROM businesses WHERE contains(categories, 'Restaurants'))
+GROUP BY business_id, month
+"""

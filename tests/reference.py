@@ -1,0 +1,67 @@
+"""Helpers that compare a Spark job's rows with a DuckDB statement over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from decimal import Decimal
+
+import duckdb
+
+TABLES = ("businesses", "reviews", "profiles", "rec_requests", "business_lines", "origins")
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    cols = list(rel.columns)
+    return cols, rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return ("nan",) if math.isnan(v) else round(v, 6)
+    if isinstance(v, Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((0, "") if x is None else (1, repr(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(df, tables_dir: str, sql: str) -> int:
+    """Assert the Spark DataFrame and the SQL give the same multiset of rows."""
+    cols, expected = duckdb_rows(tables_dir, sql)
+    assert sorted(df.columns) == sorted(cols), (df.columns, cols)
+    got = [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
+    want = [tuple(_norm(v) for v in row) for row in expected]
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
+    got.sort(key=_key)
+    want.sort(key=_key)
+    for g, w in zip(got, want):
+        assert _close(g, w), f"row differs:\n spark {g}\n sql   {w}"
+    return len(got)
