@@ -3,15 +3,15 @@
 A dictionary maps every distinct non-null key to an id 0..n-1 in a chosen
 order. The keys are range-partitioned and sorted inside partitions; each
 row's position is its partition offset plus its index within the partition.
-Offsets come from a per-partition count, a table with one row per partition,
-so no single task or the driver ever holds the keys. The positioned keys are
+Offsets come from a per-partition count (one number per partition, the only
+thing the driver sees), so no single task or the driver ever holds the keys. The positioned keys are
 checkpointed because range boundaries are sampled and partition positions
 must not change between the count and the lookup.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearbite.session import freeze
@@ -36,24 +36,19 @@ def dense_ids(
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = keys.repartitionByRange(num_partitions, *order_by).sortWithinPartitions(*order_by)
     positioned = freeze(ranged.withColumn("_pos", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("_pos"), _POSITION_BITS)
-    sizes = positioned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded table, safe to order globally and broadcast.
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+    part = F.shiftright(F.col("_pos"), _POSITION_BITS).cast("int")
+    # One count per partition: bounded by the partition count, not by the data.
+    sizes = dict(
+        positioned.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    joined = positioned.join(F.broadcast(offsets), part == F.col("_part"))
-    return joined.select(
+    offsets, running = [], 0
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), part + 1)
+    return positioned.select(
         *[F.col(c) for c in keys.columns],
-        (F.col("_offset") + F.col("_pos").bitwiseAND(F.lit(_POSITION_MASK)))
-        .cast("int")
-        .alias(id_col),
+        (offset + F.col("_pos").bitwiseAND(F.lit(_POSITION_MASK))).cast("int").alias(id_col),
     )
 
 

@@ -72,7 +72,9 @@ def _origin_cells(origins: DataFrame, radius_col: str, cell_deg: float) -> DataF
     """Explode each origin into the grid cells its padded circle may touch.
 
     The per-origin cell list is built with JVM expressions; its size depends on
-    the radius, not on the number of points.
+    the radius, not on the number of points. Longitude ranges never wrap onto
+    themselves (a full circle takes the every-longitude branch), so an origin
+    lists each cell once.
     """
     n_lon = int(math.ceil(360.0 / cell_deg))
     n_lat = int(math.ceil(180.0 / cell_deg))
@@ -102,7 +104,6 @@ def _origin_cells(origins: DataFrame, radius_col: str, cell_deg: float) -> DataF
             "_cy",
             F.pmod(F.col("_cx_raw"), F.lit(n_lon)).alias("_cx"),
         )
-        .distinct()
     )
 
 
@@ -140,53 +141,61 @@ def nearest_k(
     k: int,
     origin_key: str = "origin_id",
     distance_col: str = "distance_km",
-    first_radius_km: float = 2.0,
-    growth: float = 4.0,
+    first_radius_km: float = 5.0,
+    growth: float = 8.0,
 ) -> DataFrame:
-    """The ``k`` nearest points (distinct by ``key_col``) for every origin, ranked 1..k.
-
-    Searches circles of growing radius. An origin is settled once its circle
-    holds at least ``k`` points, since every point outside is farther than every
-    point inside; the last level covers the whole ellipsoid. Ties in distance
-    are broken by ``key_col``. Returns ``origin_key, rank, key_col, distance_col``.
+    """The ``k`` nearest points for every origin, ranked 1..k (ties by ``key_col``).
+
+    ``points`` must hold one row per ``key_col``. Searches circles of growing
+    radius. An origin is settled once its circle holds at least ``k`` points,
+    since every point outside is farther than every point inside; the last
+    level covers the whole ellipsoid. Each level keeps only the top ``k`` per
+    origin (a group limit applied before the shuffle) plus a per-origin count,
+    and checkpoints that small result, so no level is ever recomputed and the
+    plan does not grow with depth. Returns ``origin_key, rank, key_col,
+    distance_col``.
     """
-    points = points.where(valid_coordinates("latitude", "longitude"))
-    # Origins still searching; checkpointed each level so plans do not grow with depth.
-    pending = freeze(
-        origins.where(valid_coordinates("o_lat", "o_lon")).select(origin_key, "o_lat", "o_lon")
+    points = points.where(valid_coordinates("latitude", "longitude")).select(
+        key_col, "latitude", "longitude"
     )
+    start = origins.where(valid_coordinates("o_lat", "o_lon")).select(origin_key, "o_lat", "o_lon")
+    total = start.count()
+    pending = start
     settled: list[DataFrame] = []
+    settled_count = 0
     radius = first_radius_km
-    while True:
+    while total:
         last = radius > HALF_MERIDIAN_KM
         r = HALF_MERIDIAN_KM + 1.0 if last else radius
         level = pending.withColumn("_radius", F.lit(float(r)))
         found = radius_join(
             level, points, "_radius", distance_col, cell_deg=cell_size_for(r)
         ).select(origin_key, key_col, distance_col)
-        found = found.dropDuplicates([origin_key, key_col])
-        # Top k per origin: the group limit runs before the shuffle, so a
-        # crowded origin never sends all its matches to one task.
         ranked = found.withColumn(
             "rank",
             F.row_number().over(
                 Window.partitionBy(origin_key).orderBy(F.col(distance_col), F.col(key_col))
             ),
         ).where(F.col("rank") <= k)
+        counts = found.groupBy(origin_key).agg(F.count(F.lit(1)).alias("_n"))
+        # At most k rows per origin still searching: small, and frozen so later
+        # levels build on a stored table instead of recomputing this one.
+        best = freeze(ranked.join(counts, origin_key))
         if last:
-            settled.append(ranked)
+            settled.append(best)
             break
-        done_keys = freeze(
-            found.groupBy(origin_key)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= k)
-            .select(origin_key)
-        )
-        settled.append(ranked.join(done_keys, origin_key, "left_semi"))
-        pending = freeze(pending.join(done_keys, origin_key, "left_anti"))
-        if pending.isEmpty():
+        done_rows = best.where(F.col("_n") >= k)
+        settled.append(done_rows)
+        done = done_rows.select(origin_key).distinct()
+        settled_count += done.count()
+        if settled_count >= total:
             break
+        pending = pending.join(done, origin_key, "left_anti")
         radius *= growth
+    if not settled:
+        return origins.sparkSession.createDataFrame(
+            [], f"{origin_key} long, rank int, {key_col} string, {distance_col} double"
+        )
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from nearbite.functions.ratings import fold_of, is_training
 from nearbite.operators.encode import frequency_dictionary
+from nearbite.operators.joins import keyed_join
 from nearbite.plans.ratings import SPLIT_BUCKET_SQL
 from nearbite.plans.restaurants import LOCAL_RATINGS_SQL, local_ratings
 from nearbite.session import freeze, scratch_path
@@ -168,12 +169,10 @@ def prepare(ratings: DataFrame, always_train: DataFrame | None = None) -> Prepar
         ).select("business_id", "user_id", "stars", F.lit(True).alias("is_train"))
         rated = rated.unionByName(extra)
     rated = freeze(rated)
-    users = freeze(frequency_dictionary(rated, "user_id", "user_idx").select("user_id", "user_idx"))
-    items = freeze(
-        frequency_dictionary(rated, "business_id", "item_idx").select("business_id", "item_idx")
-    )
+    users = frequency_dictionary(rated, "user_id", "user_idx").select("user_id", "user_idx")
+    items = frequency_dictionary(rated, "business_id", "item_idx").select("business_id", "item_idx")
     rows = freeze(
-        rated.join(users, "user_id").join(items, "business_id").select(
+        keyed_join(keyed_join(rated, users, "user_id"), items, "business_id").select(
             "business_id", "user_id", F.col("stars").cast("float").alias("stars"),
             "is_train", "user_idx", "item_idx",
         )

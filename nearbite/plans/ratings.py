@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nearbite.functions.ratings import is_training
 from nearbite.operators.encode import frequency_dictionary, sorted_dictionary
+from nearbite.operators.joins import keyed_join
 from nearbite.plans.restaurants import (
     LOCAL_RATINGS_SQL,
     NEARBY_RESTAURANTS_SQL,
@@ -39,7 +40,8 @@ def indexed_restaurant_reviews(reviews: DataFrame, businesses: DataFrame) -> Dat
     rr = restaurant_reviews(reviews, businesses)
     items = sorted_dictionary(rr, "business_id", "item_idx")
     users = sorted_dictionary(rr, "user_id", "user_idx")
-    return rr.join(items, "business_id", "left").join(users, "user_id", "left")
+    with_items = keyed_join(rr, items, "business_id", "left")
+    return keyed_join(with_items, users, "user_id", "left")
 
 
 def restaurant_ratings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -237,8 +239,8 @@ def reviewer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Businesses that have reviews but no directory entry, with their review counts."""
     t = Tables(spark, tables_dir)
-    orphans = t.reviews.select("business_id").join(
-        t.businesses.select("business_id"), "business_id", "left_anti"
+    orphans = keyed_join(
+        t.reviews.select("business_id"), t.businesses.select("business_id").distinct(), "business_id", "left_anti"
     )
     return orphans.groupBy("business_id").agg(F.count(F.lit(1)).alias("review_rows"))
 
@@ -246,9 +248,9 @@ def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def requested_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All reviews written by users who requested recommendations (a key semi-join)."""
     t = Tables(spark, tables_dir)
-    requesters = t.rec_requests.select("user_id").where(F.col("user_id").isNotNull())
-    return t.reviews.select("review_id", "user_id", "business_id", "stars").join(
-        requesters, "user_id", "left_semi"
+    requesters = t.rec_requests.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    return keyed_join(
+        t.reviews.select("review_id", "user_id", "business_id", "stars"), requesters, "user_id", "left_semi"
     ).select("review_id", "user_id", "business_id", "stars")
 
 

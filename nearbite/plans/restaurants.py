@@ -22,6 +22,7 @@ from nearbite.functions.geo import (
     valid_coordinates,
 )
 from nearbite.operators.encode import dense_ids, sorted_dictionary
+from nearbite.operators.joins import keyed_join
 from nearbite.operators.spatial import nearest_k, radius_join, with_distance, within_radius
 from nearbite.session import scratch_path
 from nearbite.sources.tables import Tables
@@ -80,16 +81,13 @@ def local_ratings(
     directory says. Returns ``business_id, user_id, stars``.
     """
     near = nearby_restaurants(businesses, lat0, lon0, radius_km).select("business_id")
-    return reviews.select("business_id", "user_id", "stars").join(
-        near, on="business_id", how="inner"
-    )
+    return keyed_join(reviews.select("business_id", "user_id", "stars"), near, "business_id")
 
 
 def restaurant_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews of businesses that are restaurants, each review once (a semi-join)."""
-    return reviews.join(
-        restaurants(businesses).select("business_id"), on="business_id", how="left_semi"
-    )
+    keys = restaurants(businesses).select("business_id").distinct()
+    return keyed_join(reviews, keys, "business_id", "left_semi")
 
 
 # ---------------------------------------------------------------------------
@@ -287,7 +285,7 @@ def funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("business_id")
         .agg(F.count(F.when(d < LOCAL_RADIUS_KM, 1)).alias("_near_listings"))
     )
-    rev = t.reviews.select("business_id").join(keys, "business_id", "left")
+    rev = keyed_join(t.reviews.select("business_id"), keys, "business_id", "left")
     rev_counts = rev.agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count(F.col("_near_listings")).alias("restaurant_reviews"),
@@ -328,8 +326,7 @@ def local_restaurant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.min("distance_km").alias("distance_km"))
     )
     stats = (
-        t.reviews.select("business_id", "user_id", "stars")
-        .join(near.select("business_id"), "business_id", "left_semi")
+        keyed_join(t.reviews.select("business_id", "user_id", "stars"), near.select("business_id"), "business_id", "left_semi")
         .groupBy("business_id")
         .agg(
             F.count(F.lit(1)).alias("reviews"),

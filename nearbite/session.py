@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -49,7 +50,13 @@ def freeze(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in reliable checkpoint storage and cut its lineage.
 
     Used where a result must not change on recomputation (sampled range
-    boundaries, partition-position ids) and before long iterative jobs.
+    boundaries, partition-position ids) and before iterative jobs. The rows
+    are cached while the checkpoint is written, so the plan runs once (an
+    uncached checkpoint computes it a second time to write the files).
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
