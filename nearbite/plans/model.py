@@ -35,19 +35,25 @@ class ALSSettings:
     reg_param: float = 0.01
     nonnegative: bool = False
     seed: int = 42
-    user_blocks: int = 4
-    item_blocks: int = 4
+    # Factor blocks per side; None uses the cluster's default parallelism, so
+    # every core solves a block. Fixed counts make fits repeatable across runs.
+    user_blocks: int | None = None
+    item_blocks: int | None = None
     checkpoint_interval: int = 10
 
     def estimator(self) -> ALS:
+        from pyspark.sql import SparkSession
+
+        spark = SparkSession.getActiveSession()
+        default = max(1, spark.sparkContext.defaultParallelism) if spark else 10
         return ALS(
             rank=self.rank,
             maxIter=self.max_iter,
             regParam=self.reg_param,
             nonnegative=self.nonnegative,
             seed=self.seed,
-            numUserBlocks=self.user_blocks,
-            numItemBlocks=self.item_blocks,
+            numUserBlocks=self.user_blocks or default,
+            numItemBlocks=self.item_blocks or default,
             checkpointInterval=self.checkpoint_interval,
             implicitPrefs=False,
             userCol="user_idx",

@@ -274,6 +274,24 @@ def approx_reviewers_per_restaurant(
     )
 
 
+STAR_VALUES = (1, 2, 3, 4, 5)
+
+
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewed restaurant, how many reviews gave each star value 1 to 5.
+
+    A pivot over a fixed list of values, so the column count never depends on
+    the data; stars outside 1..5 and nulls are not counted.
+    """
+    t = Tables(spark, tables_dir)
+    rr = restaurant_reviews(t.reviews, t.businesses).select("business_id", "stars")
+    wide = rr.groupBy("business_id").pivot("stars", list(STAR_VALUES)).agg(F.count(F.lit(1)))
+    return wide.select(
+        "business_id",
+        *[F.coalesce(F.col(str(v)), F.lit(0)).cast("long").alias(f"stars_{v}") for v in STAR_VALUES],
+    )
+
+
 PROFILED_TABLES = ("businesses", "reviews", "profiles", "rec_requests", "business_lines", "origins")
 
 
@@ -436,3 +454,14 @@ SELECT review_id, user_id, business_id, stars FROM reviews
 WHERE user_id IN (SELECT user_id FROM rec_requests WHERE user_id IS NOT NULL)
 """
 
+
+RATING_HISTOGRAM_SQL = f"""
+WITH {_RESTAURANT_REVIEWS_CTE}
+SELECT business_id,
+       count(*) FILTER (WHERE stars = 1) AS stars_1,
+       count(*) FILTER (WHERE stars = 2) AS stars_2,
+       count(*) FILTER (WHERE stars = 3) AS stars_3,
+       count(*) FILTER (WHERE stars = 4) AS stars_4,
+       count(*) FILTER (WHERE stars = 5) AS stars_5
+FROM rr GROUP BY business_id
+"""

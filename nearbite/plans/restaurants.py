@@ -343,6 +343,63 @@ def local_restaurant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def top_rated_nearby(
+    spark: SparkSession, tables_dir: str, min_rated: int = 5, radius_km: float = LOCAL_RADIUS_KM
+) -> DataFrame:
+    """Restaurants within ``radius_km`` with at least ``min_rated`` rated reviews, best first.
+
+    Ranked by mean stars, then rated review count (more first), then business
+    id; ranks come from a range-partitioned sort, not a single-task window.
+    """
+    t = Tables(spark, tables_dir)
+    near = (
+        nearby_restaurants(t.businesses, radius_km=radius_km)
+        .groupBy("business_id")
+        .agg(F.min("distance_km").alias("distance_km"))
+    )
+    rated = keyed_join(
+        t.reviews.select("business_id", "stars").where(F.col("stars").isNotNull()),
+        near.select("business_id"),
+        "business_id",
+        "left_semi",
+    )
+    stats = rated.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("rated_reviews"), F.avg("stars").alias("mean_stars")
+    ).where(F.col("rated_reviews") >= min_rated)
+    table = stats.join(near, "business_id")
+    order = [F.col("mean_stars").desc(), F.col("rated_reviews").desc(), F.col("business_id").asc()]
+    ranked = dense_ids(table, order, "_pos")
+    return ranked.select(
+        (F.col("_pos") + 1).cast("int").alias("rank"),
+        "business_id", "distance_km", "rated_reviews", "mean_stars",
+    )
+
+
+def origin_review_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every search origin with a radius: restaurants inside it and their review rows.
+
+    Reviews are counted per business first (a partial aggregate, so a hot
+    business costs one row per mapper), then joined to the origin matches.
+    """
+    t = Tables(spark, tables_dir)
+    origins = _origin_points(t.origins).where(F.col("radius_km").isNotNull())
+    pairs = radius_join(origins, _restaurant_points(t.businesses)).select("origin_id", "business_id")
+    per_business = t.reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("_reviews"))
+    demand = (
+        pairs.join(per_business, "business_id", "left")
+        .groupBy("origin_id")
+        .agg(
+            F.count(F.lit(1)).alias("restaurants"),
+            F.coalesce(F.sum("_reviews"), F.lit(0)).cast("long").alias("reviews"),
+        )
+    )
+    return origins.select("origin_id").join(demand, "origin_id", "left").select(
+        "origin_id",
+        F.coalesce("restaurants", F.lit(0)).cast("long").alias("restaurants"),
+        F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named after the input tables) stating what
 # the jobs above return; the test suite compares each job with its statement.
@@ -477,3 +534,37 @@ SELECT n.business_id, n.distance_km,
 FROM near n LEFT JOIN reviews rv ON rv.business_id = n.business_id
 GROUP BY n.business_id, n.distance_km
 """
+
+TOP_RATED_NEARBY_SQL = f"""
+WITH {_RESTAURANT_DISTANCES_CTE},
+near AS (
+    SELECT business_id, min(distance_km) AS distance_km FROM restaurant_rows
+    WHERE distance_km < {LOCAL_RADIUS_KM!r} GROUP BY business_id
+),
+stats AS (
+    SELECT business_id, count(*) AS rated_reviews, avg(stars) AS mean_stars
+    FROM reviews WHERE stars IS NOT NULL AND business_id IN (SELECT business_id FROM near)
+    GROUP BY business_id HAVING count(*) >= 5
+)
+SELECT CAST(row_number() OVER (ORDER BY s.mean_stars DESC, s.rated_reviews DESC, s.business_id) AS INTEGER) AS rank,
+       s.business_id, n.distance_km, s.rated_reviews, s.mean_stars
+FROM stats s JOIN near n USING (business_id)
+"""
+
+ORIGIN_REVIEW_DEMAND_SQL = f"""
+WITH {_DISTINCT_RESTAURANTS_CTE},
+pairs AS (
+    SELECT o.origin_id, r.business_id
+    FROM origins o, r
+    WHERE o.radius_km IS NOT NULL AND {_PAIR_DISTANCE_SQL} < o.radius_km
+),
+per_business AS (SELECT business_id, count(*) AS n FROM reviews GROUP BY business_id)
+SELECT o.origin_id,
+       count(p.business_id) AS restaurants,
+       CAST(coalesce(sum(pb.n), 0) AS BIGINT) AS reviews
+FROM origins o
+LEFT JOIN pairs p ON p.origin_id = o.origin_id
+LEFT JOIN per_business pb ON pb.business_id = p.business_id
+WHERE o.radius_km IS NOT NULL
+GROUP BY o.origin_id
+"""
