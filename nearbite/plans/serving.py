@@ -245,6 +245,91 @@ def recommend_new_user(
     return result.recs
 
 
+# ---------------------------------------------------------------------------
+# Fold-in: factors for arriving users without refitting the model.
+# ---------------------------------------------------------------------------
+
+# Largest candidate set scored from a broadcast factor matrix (rows x rank floats).
+MAX_BROADCAST_CANDIDATES = 1_000_000
+
+
+def fold_in(rec: Recommender, ratings: DataFrame, reg_param: float) -> DataFrame:
+    """Latent factors for the users in ``ratings`` with the item factors held fixed.
+
+    Solves each user's regularized least-squares problem
+    ``(Y'Y + reg_param * n * I) x = Y'r`` over the items they rated that have
+    factors, the same step ALS takes for every user. Groups hold one user's
+    ratings. Returns ``user_id, features``.
+    """
+    items = rec.model.itemFactors.select(F.col("id").alias("item_idx"), "features")
+    rated = (
+        ratings.where(F.col("stars").isNotNull() & F.col("business_id").isNotNull())
+        .join(rec.items, "business_id")
+        .join(items, "item_idx")
+        .select("user_id", F.col("stars").cast("double").alias("stars"), "features")
+    )
+    rank = rec.model.rank
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        import numpy as np
+
+        y = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+        r = pdf["stars"].to_numpy(dtype=np.float64)
+        a = y.T @ y + reg_param * len(r) * np.eye(rank)
+        x = np.linalg.solve(a, y.T @ r)
+        return pd.DataFrame({"user_id": [pdf["user_id"].iloc[0]], "features": [x.astype(np.float32).tolist()]})
+
+    return rated.groupBy("user_id").applyInPandas(solve, "user_id string, features array<float>")
+
+
+def top_k_among(
+    users: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    max_candidates: int = MAX_BROADCAST_CANDIDATES,
+) -> DataFrame | None:
+    """Top ``k`` candidates per user by factor dot product; None above ``max_candidates``.
+
+    ``users`` has user_id, features; ``candidates`` has business_id, features.
+    The candidate matrix is counted first and broadcast only under the bound;
+    scoring runs per batch of users on the executors. Ties go to the smaller
+    business id. Returns user_id, rank, business_id, score.
+    """
+    n = candidates.count()
+    if n > max_candidates:
+        return None
+    spark = users.sparkSession
+    rows = candidates.select("business_id", "features").orderBy("business_id").collect()
+    ids = [r["business_id"] for r in rows]
+    import numpy as np
+
+    matrix = np.array([r["features"] for r in rows], dtype=np.float32).reshape(len(rows), -1)
+    shared = spark.sparkContext.broadcast((ids, matrix))
+
+    def score(batches):
+        cand_ids, m = shared.value
+        for pdf in batches:
+            out_user, out_rank, out_id, out_score = [], [], [], []
+            if len(cand_ids):
+                x = np.stack(pdf["features"].to_numpy()).astype(np.float32)
+                scores = x @ m.T
+                for row, user in enumerate(pdf["user_id"]):
+                    # Sort by score descending, then by position (ids are sorted).
+                    order = np.lexsort((np.arange(len(cand_ids)), -scores[row]))[:k]
+                    for pos, j in enumerate(order):
+                        out_user.append(user)
+                        out_rank.append(pos + 1)
+                        out_id.append(cand_ids[j])
+                        out_score.append(float(scores[row, j]))
+            yield pd.DataFrame(
+                {"user_id": out_user, "rank": out_rank, "business_id": out_id, "score": out_score}
+            ).astype({"rank": "int32", "score": "float32"})
+
+    return users.select("user_id", "features").mapInPandas(
+        score, "user_id string, rank int, business_id string, score float"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Clustering users by their sparse rating vectors.
 # ---------------------------------------------------------------------------

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbite.plans.model import BASE_SETTINGS, ALSSettings, fit, prepare
+from nearbite.plans.serving import fold_in, top_k_among
 from nearbite.plans.restaurants import (
     LOCAL_RATINGS_SQL,
     local_ratings,
@@ -250,29 +251,38 @@ def new_user_stream_query(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """For each micro-batch of profiles, refit with their nearby ratings and emit top ``k``.
-
-    The model is trained on local ratings plus the batch's ratings of nearby
-    restaurants, so every candidate is a nearby restaurant.
+    """For each micro-batch of profiles, the top ``k`` nearby restaurants per user.
+
+    The factor model is fitted once on all local ratings when the query
+    starts. Each batch folds its users' nearby ratings into user factors with
+    the item factors held fixed (the ALS user step), then scores the nearby
+    restaurants that have factors. When the candidate set is too large to
+    broadcast, the batch instead refits with its ratings and uses MLlib's
+    blocked top-k.
     """
     near_ids = nearby_restaurants(businesses).select("business_id").distinct()
     local = local_ratings(reviews, businesses)
+    base_prepared = prepare(local)
+    base = fit(base_prepared, settings, rows=base_prepared.rows)
+    item_factors = base.model.itemFactors.select(F.col("id").alias("item_idx"), "features")
+    candidates = base.items.join(item_factors, "item_idx").join(near_ids, "business_id", "left_semi").select(
+        "business_id", "features"
+    )
     stream = read_stream(spark, profiles_path, PROFILES_SCHEMA, max_files_per_trigger)
 
     def recommend(batch: DataFrame, batch_id: int) -> None:
         ratings = profile_ratings(batch, with_time=True)
-        nearby_ratings = ratings.join(near_ids, "business_id", "left_semi")
+        nearby_ratings = ratings.join(near_ids, "business_id", "left_semi").where(F.col("stars").isNotNull())
         if nearby_ratings.isEmpty():
             return
-        prepared = prepare(local, always_train=nearby_ratings.drop("submitted_at"))
-        rec = fit(prepared, settings)
-        users = nearby_ratings.where(F.col("stars").isNotNull()).groupBy("user_id").agg(
-            F.max("submitted_at").alias("submitted_at")
-        )
-        top = rec.top_k_for(users.select("user_id"), k).join(users, "user_id")
-        commit_batch_once(
-            top.select("user_id", "submitted_at", "rank", "business_id", "score"), output_path, batch_id
-        )
+        users = nearby_ratings.groupBy("user_id").agg(F.max("submitted_at").alias("submitted_at"))
+        factors = fold_in(base, nearby_ratings.drop("submitted_at"), settings.reg_param)
+        top = top_k_among(factors, candidates, k)
+        if top is None:
+            prepared = prepare(local, always_train=nearby_ratings.drop("submitted_at"))
+            top = fit(prepared, settings).top_k_for(users.select("user_id"), k)
+        result = top.join(users, "user_id").select("user_id", "submitted_at", "rank", "business_id", "score")
+        commit_batch_once(result, output_path, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(recommend)
     return _run(writer, trigger)

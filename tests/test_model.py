@@ -168,3 +168,34 @@ def test_cross_validation_resumes(spark, prepared, scratch_dir):
     assert len(both) == 2
     k = next(iter(first))
     assert both[k] == pytest.approx(first[k])
+
+
+def test_fold_in_reproduces_trained_user_factors(prepared, fitted):
+    from nearbite.plans.model import BASE_SETTINGS
+    from nearbite.plans.serving import fold_in
+
+    train = prepared.train.select("user_id", "business_id", "stars")
+    folded = {r["user_id"]: np.array(r["features"]) for r in fold_in(fitted, train, BASE_SETTINGS.reg_param).collect()}
+    trained = {k[1]: v for k, v in _factors(fitted).items() if k[0] == "user"}
+    assert folded.keys() == trained.keys()
+    for user in list(trained)[:300]:
+        np.testing.assert_allclose(folded[user], trained[user], rtol=1e-3, atol=1e-3)
+
+
+def test_top_k_among_matches_numpy(spark, fitted):
+    from nearbite.plans.serving import top_k_among
+
+    users = fitted.model.userFactors.limit(20).join(fitted.users, F.col("id") == F.col("user_idx")).select(
+        "user_id", "features"
+    )
+    cands = fitted.model.itemFactors.join(fitted.items, F.col("id") == F.col("item_idx")).select(
+        "business_id", "features"
+    )
+    got = top_k_among(users, cands, 3).collect()
+    cand_rows = sorted((r["business_id"], np.array(r["features"], dtype=np.float32)) for r in cands.collect())
+    for u in users.collect():
+        x = np.array(u["features"], dtype=np.float32)
+        scores = sorted(((-float(x @ f), b) for b, f in cand_rows))[:3]
+        mine = sorted((r["rank"], r["business_id"]) for r in got if r["user_id"] == u["user_id"])
+        assert [b for _, b in mine] == [b for _, b in scores]
+    assert top_k_among(users, cands, 3, max_candidates=1) is None

@@ -69,3 +69,25 @@ def test_monthly_counts_with_late_rows_and_restart(spark, small_dir, scratch_dir
         .agg(F.count(F.lit(1)).alias("reviews"))
     )
     assert _rows(got.select("business_id", "month", "reviews")) == _rows(want)
+
+
+def test_new_user_stream_recommends_nearby_restaurants(spark, small_dir, scratch_dir):
+    from nearbite.plans.restaurants import nearby_restaurants
+    from nearbite.streaming.jobs import NEW_USER_RECS_SCHEMA, new_user_stream_query, read_committed
+
+    t = Tables(spark, small_dir)
+    landing = f"{scratch_dir}/landing"
+    _land_in_parts(t.profiles, landing, 2)
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    new_user_stream_query(spark, landing, t.reviews, t.businesses, out, ckpt, max_files_per_trigger=1)
+    got = read_committed(spark, out, NEW_USER_RECS_SCHEMA).collect()
+    near = {r[0] for r in nearby_restaurants(t.businesses).select("business_id").collect()}
+    assert got and all(r["business_id"] in near for r in got)
+    by_user = {}
+    for r in got:
+        by_user.setdefault((r["user_id"], r["batch_id"]), []).append(r)
+    for rows in by_user.values():
+        ranks = sorted(r["rank"] for r in rows)
+        assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 5
+        scores = [r["score"] for r in sorted(rows, key=lambda r: r["rank"])]
+        assert all(a >= b for a, b in zip(scores, scores[1:]))
