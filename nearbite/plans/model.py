@@ -418,6 +418,12 @@ def cross_validate(
     left off. Fits run concurrently as separate Spark jobs.
     """
     spark = prepared.rows.sparkSession
+    # Concurrent fits share the cores: each gets an equal slice as its blocks.
+    blocks = max(1, spark.sparkContext.defaultParallelism // max(1, parallelism))
+    settings = [
+        replace(s, user_blocks=s.user_blocks or blocks, item_blocks=s.item_blocks or blocks)
+        for s in settings
+    ]
     train = freeze(prepared.train.withColumn("fold", fold_of()))
     done = _finished(spark, results_dir)
     todo = [(s, f) for s in settings for f in range(folds) if _result_name(s, f) not in done]
@@ -461,7 +467,7 @@ def _finished(spark: SparkSession, results_dir: str) -> set[str]:
 
 
 def als_grid_search(
-    spark: SparkSession, tables_dir: str, results_dir: str | None = None, parallelism: int = 4
+    spark: SparkSession, tables_dir: str, results_dir: str | None = None, parallelism: int = 8
 ) -> DataFrame:
     """3-fold cross-validated RMSE for each of the 27 grid settings."""
     prepared = local_prepared(spark, tables_dir)
@@ -474,7 +480,7 @@ def best_model_report(
     tables_dir: str,
     results_dir: str | None = None,
     output_dir: str | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """The best cross-validated setting, refit on all training rows, with held-out RMSE.
 
