@@ -3,6 +3,9 @@
 ``geodesic_km`` solves the inverse geodesic problem with Vincenty's iteration
 (Survey Review, 1975), written as one Spark ``aggregate`` over a fixed number
 of steps. A converged step freezes, so extra steps cost a comparison each.
+For nearly antipodal pairs, where that iteration fails, the starting azimuth
+is found by bisection instead (the normalization follows Karney, J. Geodesy
+2013), with the same series for longitude and length.
 Coincident and equatorial pairs are guarded, because ANSI mode raises on a
 zero divisor. Invalid coordinates (null, NaN, out of range) give null.
 """
@@ -26,6 +29,7 @@ HALF_MERIDIAN_KM = 20003.931458623
 HAVERSINE_RADIUS_KM = 6373.0
 
 DEFAULT_ITERATIONS = 60
+BISECTION_STEPS = 64
 _TOLERANCE = 1e-12
 
 
@@ -63,8 +67,9 @@ def _guarded_div(num: Column, den: Column) -> Column:
 def geodesic_km(lat1, lon1, lat2, lon2, iterations: int = DEFAULT_ITERATIONS) -> Column:
     """Ellipsoidal (WGS-84) distance in km between two points given in degrees.
 
-    Null when a coordinate is invalid or, for nearly antipodal pairs, when the
-    iteration does not converge within ``iterations`` steps. Per-row constants
+    Null when a coordinate is invalid. Pairs where the iteration does not
+    converge within ``iterations`` steps (nearly antipodal points) fall back
+    to bisection on the starting azimuth. Per-row constants
     live in the fold state and every intermediate is bound once, so the
     expression stays small whether the points are literals or columns.
     """
@@ -161,8 +166,133 @@ def geodesic_km(lat1, lon1, lat2, lon2, iterations: int = DEFAULT_ITERATIONS) ->
         return F.when(acc["done"], _let(u2sq, with_b))
 
     result = F.aggregate(F.sequence(F.lit(1), F.lit(int(iterations))), init, merge, finish)
+    # Nearly antipodal pairs, where the iteration does not converge, are
+    # solved by bisection on the starting azimuth instead.
+    robust = F.coalesce(result, _bisection_distance_km(lat1, lon1, lat2, lon2, BISECTION_STEPS))
     return F.when(
-        valid_coordinates(lat1, lon1) & valid_coordinates(lat2, lon2), result
+        valid_coordinates(lat1, lon1) & valid_coordinates(lat2, lon2), robust
+    ).cast("double")
+
+
+def _bisection_distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, steps: int) -> Column:
+    """Distance by bisection on the starting azimuth; converges for every pair.
+
+    The points are first normalized (longitude difference in [0, pi], the
+    point farther from the equator first, in the southern hemisphere); then
+    the geodetic longitude reached on the geodesic through point 2's latitude
+    grows monotonically with the starting azimuth, so bisection over [0, pi]
+    finds the geodesic. Longitude and length use the same series as
+    Vincenty's formulae.
+    """
+    f = WGS84_F
+    u1 = F.atan2((1 - f) * F.sin(F.radians(lat1)), F.cos(F.radians(lat1)))
+    u2 = F.atan2((1 - f) * F.sin(F.radians(lat2)), F.cos(F.radians(lat2)))
+    d = F.radians(lon2 - lon1)
+    big_l = F.abs(F.atan2(F.sin(d), F.cos(d)))
+    swap = F.abs(u1) < F.abs(u2)
+    ua = F.when(swap, u2).otherwise(u1)
+    ub = F.when(swap, u1).otherwise(u2)
+    flip = F.when(ua > 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+    zero = F.lit(0.0)
+    init = F.struct(
+        F.sin(ua * flip).alias("sb1"),
+        F.cos(ua * flip).alias("cb1"),
+        F.sin(ub * flip).alias("sb2"),
+        F.cos(ub * flip).alias("cb2"),
+        big_l.alias("l"),
+        zero.alias("lo"),
+        F.lit(math.pi).alias("hi"),
+    )
+
+    def geometry(acc: Column, alpha: Column, body) -> Column:
+        """Bind sigma12, omega12, cos(2 sigma_m), sin and cos^2 of alpha0 for ``alpha``."""
+        sb1, cb1, sb2, cb2 = acc["sb1"], acc["cb1"], acc["sb2"], acc["cb2"]
+
+        def with_alpha(sa1, ca1):
+            salp0 = sa1 * cb1
+            calp0 = F.sqrt(ca1 * ca1 + (sa1 * sb1) * (sa1 * sb1))
+            diff = F.when(cb1 < -sb1, (cb2 - cb1) * (cb1 + cb2)).otherwise((sb1 - sb2) * (sb1 + sb2))
+            ca2 = F.when(
+                (cb2 != cb1) | (F.abs(sb2) != -sb1),
+                F.sqrt(F.greatest(zero, (ca1 * cb1) * (ca1 * cb1) + diff)) / F.when(cb2 == 0, F.lit(1.0)).otherwise(cb2),
+            ).otherwise(F.abs(ca1))
+            return _let(
+                F.array(salp0, calp0, ca2),
+                lambda v: with_points(v[0], v[1], ca1, v[2]),
+            )
+
+        def with_points(salp0, calp0, ca1, ca2):
+            def unit(y, x, fn):
+                return _let(F.sqrt(y * y + x * x), lambda r: fn(F.when(r == 0, y).otherwise(y / r), F.when(r == 0, F.lit(1.0)).otherwise(x / r)))
+
+            return unit(
+                sb1, ca1 * cb1,
+                lambda ss1, cs1: unit(
+                    sb2, ca2 * cb2,
+                    lambda ss2, cs2: unit(
+                        salp0 * sb1, ca1 * cb1,
+                        lambda so1, co1: unit(
+                            salp0 * sb2, ca2 * cb2,
+                            lambda so2, co2: body(
+                                F.atan2(F.greatest(zero, cs1 * ss2 - ss1 * cs2), cs1 * cs2 + ss1 * ss2),
+                                F.atan2(F.greatest(zero, co1 * so2 - so1 * co2), co1 * co2 + so1 * so2),
+                                cs1 * cs2 - ss1 * ss2,
+                                salp0,
+                                calp0 * calp0,
+                            ),
+                        ),
+                    ),
+                ),
+            )
+
+        return _let(F.array(F.sin(alpha), F.cos(alpha)), lambda t: with_alpha(t[0], t[1]))
+
+    def longitude(sig12, omg12, c2sm, salp0, c2a):
+        c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+        return omg12 - (1 - c) * f * salp0 * (
+            sig12 + c * F.sin(sig12) * (c2sm + c * F.cos(sig12) * (-1 + 2 * c2sm * c2sm))
+        )
+
+    def merge(acc: Column, _i: Column) -> Column:
+        mid = (acc["lo"] + acc["hi"]) / 2
+
+        def decide(sig12, omg12, c2sm, salp0, c2a):
+            below = longitude(sig12, omg12, c2sm, salp0, c2a) < acc["l"]
+            return F.struct(
+                acc["sb1"].alias("sb1"), acc["cb1"].alias("cb1"), acc["sb2"].alias("sb2"),
+                acc["cb2"].alias("cb2"), acc["l"].alias("l"),
+                F.when(below, mid).otherwise(acc["lo"]).alias("lo"),
+                F.when(below, acc["hi"]).otherwise(mid).alias("hi"),
+            )
+
+        return geometry(acc, mid, decide)
+
+    def finish(acc: Column) -> Column:
+        def length(sig12, omg12, c2sm, salp0, c2a):
+            u2sq = c2a * (WGS84_A**2 - WGS84_B**2) / WGS84_B**2
+            big_a = 1 + u2sq / 16384 * (4096 + u2sq * (-768 + u2sq * (320 - 175 * u2sq)))
+            bb = u2sq / 1024 * (256 + u2sq * (-128 + u2sq * (74 - 47 * u2sq)))
+            s2, cs = F.sin(sig12), F.cos(sig12)
+            delta = bb * s2 * (
+                c2sm + bb / 4 * (cs * (-1 + 2 * c2sm * c2sm) - bb / 6 * c2sm * (-3 + 4 * s2 * s2) * (-3 + 4 * c2sm * c2sm))
+            )
+            return WGS84_B * big_a * (sig12 - delta) / 1000.0
+
+        return geometry(acc, (acc["lo"] + acc["hi"]) / 2, length)
+
+    general = F.aggregate(F.sequence(F.lit(1), F.lit(int(steps))), init, merge, finish)
+    # Both points on the equator: the equator itself is the geodesic while the
+    # longitude difference is at most (1 - f) * pi.
+    on_equator = (ua == 0) & (ub == 0) & (big_l <= (1 - f) * math.pi)
+    return F.when(on_equator, WGS84_A * big_l / 1000.0).otherwise(general)
+
+
+def geodesic_bisection_km(lat1, lon1, lat2, lon2, steps: int = 64) -> Column:
+    """The ellipsoidal distance solved by azimuth bisection alone (null for invalid points)."""
+    lat1, lon1, lat2, lon2 = map(_col, (lat1, lon1, lat2, lon2))
+    return F.when(
+        valid_coordinates(lat1, lon1) & valid_coordinates(lat2, lon2),
+        _bisection_distance_km(lat1, lon1, lat2, lon2, steps),
     ).cast("double")
 
 

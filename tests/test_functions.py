@@ -118,3 +118,35 @@ def test_name_part_splits_outside_quotes(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r[0] for r in df.select(name_part("line")).collect()]
     assert got == ['"a, b", c', None, None, "name, city", ", "]
+
+
+def test_nearly_antipodal_pairs(spark):
+    from nearbite.functions.geo import HALF_MERIDIAN_KM
+
+    rows = [
+        (0.0, 0.0, 0.5, 179.5, 19936.288579),  # a pair on which Vincenty's iteration fails
+        (45.39322, -73.493, -45.39322, 106.507, HALF_MERIDIAN_KM),  # exact antipode
+        (0.0, 0.0, 0.0, 180.0, HALF_MERIDIAN_KM),
+        (90.0, 0.0, -90.0, 0.0, HALF_MERIDIAN_KM),
+    ]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, want double")
+    for r in df.select("want", geodesic_km("a", "b", "c", "d").alias("g")).collect():
+        assert r["g"] == pytest.approx(r["want"], abs=1e-6)
+
+
+def test_bisection_agrees_with_vincenty(spark):
+    import random
+
+    from nearbite.functions.geo import geodesic_bisection_km
+
+    rng = random.Random(7)
+    rows = [
+        (rng.uniform(-90, 90), rng.uniform(-180, 180), rng.uniform(-90, 90), rng.uniform(-180, 180))
+        for _ in range(400)
+    ] + [(0.0, 0.0, 0.0, 1.0), (-30.0, 20.0, -30.0, 20.5)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    out = df.select(
+        geodesic_km("a", "b", "c", "d").alias("v"), geodesic_bisection_km("a", "b", "c", "d").alias("b")
+    ).collect()
+    assert all(abs(r["v"] - r["b"]) < 1e-6 for r in out)
+    assert all(r["v"] <= 20003.931458624 for r in out)
