@@ -242,12 +242,13 @@ def train_and_evaluate(
 ) -> DataFrame:
     """Fit on the training local ratings and report held-out RMSE with scored/dropped counts.
 
-    With ``output_dir``, also writes every training user's top ``k`` there.
+    Also writes every training user's top ``k`` under ``output_dir`` (default:
+    a fresh folder in the shared checkpoint storage).
     """
     prepared = local_prepared(spark, tables_dir)
     rec = fit(prepared, settings)
-    if output_dir:
-        rec.top_k_all(k).write.mode("errorifexists").parquet(f"{output_dir}/top_{k}")
+    out = output_dir or scratch_path(spark, "train_and_evaluate")
+    rec.top_k_all(k).write.mode("errorifexists").parquet(f"{out}/top_{k}")
     return evaluation(prepared, rec)
 
 
@@ -484,7 +485,7 @@ def best_model_report(
 ) -> DataFrame:
     """The best cross-validated setting, refit on all training rows, with held-out RMSE.
 
-    With ``output_dir``, also writes the refit model's top 10 per user.
+    Also writes the refit model's top 10 per user under ``output_dir``.
     """
     prepared = local_prepared(spark, tables_dir)
     out = results_dir or scratch_path(spark, "grid")
@@ -496,8 +497,8 @@ def best_model_report(
         BASE_SETTINGS, rank=best["rank"], max_iter=best["max_iter"], reg_param=best["reg_param"]
     )
     rec = fit(prepared, settings)
-    if output_dir:
-        rec.top_k_all(10).write.mode("errorifexists").parquet(f"{output_dir}/top_10")
+    top_dir = output_dir or scratch_path(spark, "best_model")
+    rec.top_k_all(10).write.mode("errorifexists").parquet(f"{top_dir}/top_10")
     scored = rmse_table(predictions(rec, prepared.test)).first()
     return spark.createDataFrame(
         [(best["rank"], best["max_iter"], best["reg_param"], best["mean_rmse"], scored["rmse"], scored["scored_rows"])],

@@ -231,8 +231,9 @@ def recommend_new_user(
 ) -> DataFrame:
     """Add submitted profiles to local ratings, refit, and return each profile user's top-5 map.
 
-    Writes the held-out evaluation and one JSON line per user under
-    ``output_dir``; with a ``sender_factory``, also delivers each user's map.
+    Writes the held-out evaluation, one JSON line per user and the publish
+    requests (body and idempotency key per user) under ``output_dir``; with a
+    ``sender_factory``, also delivers each request and records its status.
     """
     t = Tables(spark, tables_dir)
     result = recommend_for_profiles(t.reviews, t.businesses, t.profiles)
@@ -240,8 +241,10 @@ def recommend_new_user(
     result.evaluation.write.mode("errorifexists").parquet(f"{out}/evaluation")
     bodies = result.recs.select("user_id", F.to_json("recs").alias("body"))
     write_json_lines(bodies, f"{out}/recs_json")
+    requests = with_idempotency_key(bodies)
+    requests.write.mode("errorifexists").parquet(f"{out}/requests")
     if sender_factory is not None:
-        deliver(with_idempotency_key(bodies), sender_factory, f"{out}/delivery")
+        deliver(spark.read.parquet(f"{out}/requests"), sender_factory, f"{out}/delivery")
     return result.recs
 
 

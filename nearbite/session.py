@@ -25,17 +25,22 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder and register it with the SparkContext."""
+    """Return the shared checkpoint folder and register it with the SparkContext.
+
+    The folder is ``spark.checkpoint.dir``. Where that is unset, the
+    SparkContext's checkpoint folder is used, and failing that a folder under
+    the SQL warehouse (the cluster's shared table storage), which is then
+    recorded in the session so later jobs agree.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not root:
         if current:
             return current
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage (HDFS, S3, ...) "
-            "so long jobs can cut lineage and survive executor loss"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_nearbite_checkpoints"
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not current:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
