@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from nearbite.session import freeze
 from nearbite.functions.geo import (
     HALF_MERIDIAN_KM,
-    angular_reach_deg,
+    MIN_MERIDIAN_RADIUS_KM,
+    ROBUST_ABOVE_KM,
     bounding_box,
     geodesic_km,
-    longitude_span_deg,
     valid_coordinates,
 )
 
@@ -38,18 +38,26 @@ def within_radius(
 ) -> DataFrame:
     """Rows of ``points`` (with latitude/longitude) strictly closer than ``radius_km``."""
     boxed = points.where(bounding_box(lat0, lon0, radius_km))
-    return with_distance(boxed, lat0, lon0, distance_col).where(
+    robust = radius_km >= ROBUST_ABOVE_KM
+    return with_distance(boxed, lat0, lon0, distance_col, robust=robust).where(
         F.col(distance_col) < F.lit(float(radius_km))
     )
 
 
 def with_distance(
-    points: DataFrame, lat0: float, lon0: float, distance_col: str = "distance_km"
+    points: DataFrame,
+    lat0: float,
+    lon0: float,
+    distance_col: str = "distance_km",
+    robust: bool = True,
 ) -> DataFrame:
-    """Add the ellipsoidal distance in km from (lat0, lon0); null for invalid coordinates."""
-    return points.withColumn(
-        distance_col, geodesic_km(F.lit(float(lat0)), F.lit(float(lon0)), "latitude", "longitude")
-    )
+    """Add the ellipsoidal distance in km from (lat0, lon0); null for invalid coordinates.
+
+    Pass ``robust=False`` when the distance is only compared with radii below
+    ``ROBUST_ABOVE_KM``.
+    """
+    dist = geodesic_km(F.lit(float(lat0)), F.lit(float(lon0)), "latitude", "longitude", robust=robust)
+    return points.withColumn(distance_col, dist)
 
 
 def cell_size_for(radius_km: float) -> float:
@@ -78,7 +86,8 @@ def _origin_cells(origins: DataFrame, radius_col: str, cell_deg: float) -> DataF
     """
     n_lon = int(math.ceil(360.0 / cell_deg))
     n_lat = int(math.ceil(180.0 / cell_deg))
-    pad = 1.01 / math.radians(1.0) / (6335.439327 )  # degrees per km of geodesic, padded
+    # Degrees of latitude per km of geodesic at most, with a 1% margin.
+    pad = 1.01 / math.radians(1.0) / MIN_MERIDIAN_RADIUS_KM
     lat = F.col("o_lat")
     reach = F.col(radius_col) * pad + F.lit(1e-6)
     lat_lo = F.greatest(F.lit(-90.0), lat - reach)
@@ -113,11 +122,14 @@ def radius_join(
     radius_col: str = "radius_km",
     distance_col: str = "distance_km",
     cell_deg: float | None = None,
+    max_radius_km: float | None = None,
 ) -> DataFrame:
     """Pairs (origin, point) with ellipsoidal distance strictly below the origin's radius.
 
     ``origins`` has ``o_lat``, ``o_lon`` and ``radius_col``; ``points`` has
     ``latitude``, ``longitude``. Null radii and invalid coordinates never match.
+    ``max_radius_km`` (read from the origins when not given) decides whether
+    the antipodal fallback of the distance is needed.
     """
     origins = origins.where(
         F.col(radius_col).isNotNull()
@@ -130,7 +142,10 @@ def radius_join(
     left = _origin_cells(origins, radius_col, cell_deg)
     right = _point_cells(points, cell_deg)
     pairs = left.join(right, on=["_cy", "_cx"], how="inner").drop("_cy", "_cx")
-    dist = geodesic_km("o_lat", "o_lon", "latitude", "longitude")
+    if max_radius_km is None:
+        max_radius_km = origins.agg(F.max(radius_col)).first()[0] or 0.0
+    robust = max_radius_km >= ROBUST_ABOVE_KM
+    dist = geodesic_km("o_lat", "o_lon", "latitude", "longitude", robust=robust)
     return pairs.withColumn(distance_col, dist).where(F.col(distance_col) < F.col(radius_col))
 
 
@@ -169,7 +184,7 @@ def nearest_k(
         r = HALF_MERIDIAN_KM + 1.0 if last else radius
         level = pending.withColumn("_radius", F.lit(float(r)))
         found = radius_join(
-            level, points, "_radius", distance_col, cell_deg=cell_size_for(r)
+            level, points, "_radius", distance_col, cell_deg=cell_size_for(r), max_radius_km=r
         ).select(origin_key, key_col, distance_col)
         ranked = found.withColumn(
             "rank",

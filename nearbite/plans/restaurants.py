@@ -168,9 +168,11 @@ def radius_method_disagreement(
         .dropDuplicates(["business_id"])
     )
     o_lat, o_lon = F.lit(ORIGIN_LAT), F.lit(ORIGIN_LON)
+    # Only rows inside the radius by either method are reported, so nearly
+    # antipodal distances are never needed here.
     scored = rest.select(
         "business_id",
-        geodesic_km(o_lat, o_lon, "latitude", "longitude").alias("geodesic_km"),
+        geodesic_km(o_lat, o_lon, "latitude", "longitude", robust=False).alias("geodesic_km"),
         haversine_km(o_lat, o_lon, "latitude", "longitude").alias("haversine_km"),
     )
     r = F.lit(float(radius_km))
@@ -270,6 +272,7 @@ def funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.businesses.select("business_id", "categories", "latitude", "longitude"),
         ORIGIN_LAT,
         ORIGIN_LON,
+        robust=False,
     )
     is_rest = F.col("categories").contains(RESTAURANT_TERM)
     d = F.col("distance_km")
