@@ -85,9 +85,11 @@ def export_model_top_k(spark: SparkSession, tables_dir: str, k: int = EXPORT_K)
 
 def recs_json_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's top 5 as a JSON object from business id to score; also written as JSON lines."""
-    bodies = recs_json_bodies(export_model_top_k(spark, tables_dir))
     out = output_dir or scratch_path(spark, "recs_json")
-    write_json_lines(bodies, out)
+    bodies = recs_json_bodies(export_model_top_k(spark, tables_dir))
+    bodies.write.mode("errorifexists").parquet(f"{out}/bodies")
+    bodies = spark.read.parquet(f"{out}/bodies")
+    write_json_lines(bodies, f"{out}/json")
     return bodies
 
 
@@ -239,13 +241,16 @@ def recommend_new_user(
     result = recommend_for_profiles(t.reviews, t.businesses, t.profiles)
     out = output_dir or scratch_path(spark, "new_users")
     result.evaluation.write.mode("errorifexists").parquet(f"{out}/evaluation")
-    bodies = result.recs.select("user_id", F.to_json("recs").alias("body"))
+    # The maps are computed once and every output is written from the stored table.
+    result.recs.write.mode("errorifexists").parquet(f"{out}/recs")
+    recs = spark.read.parquet(f"{out}/recs")
+    bodies = recs.select("user_id", F.to_json("recs").alias("body"))
     write_json_lines(bodies, f"{out}/recs_json")
     requests = with_idempotency_key(bodies)
     requests.write.mode("errorifexists").parquet(f"{out}/requests")
     if sender_factory is not None:
         deliver(spark.read.parquet(f"{out}/requests"), sender_factory, f"{out}/delivery")
-    return result.recs
+    return recs
 
 
 # ---------------------------------------------------------------------------

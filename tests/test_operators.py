@@ -79,3 +79,26 @@ def test_nearest_k_matches_sorting_all_pairs(spark):
         rows = sorted((r["d"], r["business_id"]) for r in every if r["origin_id"] == oid and r["d"] is not None)
         want += [(oid, i + 1, b) for i, (_, b) in enumerate(rows[:3])]
     assert got == want
+
+
+def test_union_by_name_aligns_drops_extra_and_keeps_repeats(spark):
+    from nearbite.plans.ratings import union_by_name
+
+    a = spark.createDataFrame([("b1", "u1", 4)], "business_id string, user_id string, stars int")
+    b = spark.createDataFrame(
+        [(5, "u2", "b2", "x"), (5, "u2", "b2", "x")], "stars int, user_id string, business_id string, extra string"
+    )
+    out = union_by_name(a, b)
+    assert out.columns == ["business_id", "user_id", "stars"]
+    assert sorted(map(tuple, out.collect())) == [("b1", "u1", 4), ("b2", "u2", 5), ("b2", "u2", 5)]
+
+
+def test_matrix_sums_repeated_ratings(spark):
+    from nearbite.plans.ratings import rating_cells, rating_vectors
+
+    rows = [("u1", "b1", 4, 0, 0), ("u1", "b1", 5, 0, 0), ("u1", "b2", None, 0, 1), ("u2", "b2", 3, 1, 1)]
+    indexed = spark.createDataFrame(rows, "user_id string, business_id string, stars int, user_idx int, item_idx int")
+    cells = {(r["user_idx"], r["item_idx"]): (r["stars_sum"], r["ratings"]) for r in rating_cells(indexed).collect()}
+    assert cells == {(0, 0): (9, 2), (1, 1): (3, 1)}
+    vec = {r["user_idx"]: (r["size"], r["indices"], r["values"]) for r in rating_vectors(indexed).collect()}
+    assert vec == {0: (2, [0], [9.0]), 1: (2, [1], [3.0])}
