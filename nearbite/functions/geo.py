@@ -370,12 +370,14 @@ def longitude_span_deg(lat0: float, reach_deg: float) -> float:
     return min(180.0, math.degrees(math.asin(s)) * 1.01 + 1e-6)
 
 
-def geodesic_sql(lat1: str, lon1: str, lat2: str, lon2: str, iterations: int = DEFAULT_ITERATIONS) -> str:
+def geodesic_sql(
+    lat1: str, lon1: str, lat2: str, lon2: str, iterations: int = DEFAULT_ITERATIONS, robust: bool = True
+) -> str:
     """The same ellipsoidal distance as a DuckDB SQL expression, for checking queries.
 
     The longitude on the auxiliary sphere is iterated with ``list_reduce``;
-    the result is null for invalid coordinates or when the iteration has not
-    converged.
+    where that does not converge (nearly antipodal pairs) the starting azimuth
+    is found by bisection, as in ``geodesic_km``. Null for invalid coordinates.
     """
     f = repr(WGS84_F)
     a2, b2 = repr(WGS84_A**2), repr(WGS84_B**2)
@@ -435,9 +437,90 @@ def geodesic_sql(lat1: str, lon1: str, lat2: str, lon2: str, iterations: int = D
         )
 
     body = f"(SELECT CASE WHEN {converged} THEN {dist} END FROM (SELECT {lam_final} AS lamf))"
+    if robust:
+        body = f"coalesce({body}, {_bisection_sql(lat1, lon1, lat2, lon2)})"
     return f"(CASE WHEN {valid(lat1, lon1)} AND {valid(lat2, lon2)} THEN {body} END)"
 
 
+def _bisection_sql(lat1: str, lon1: str, lat2: str, lon2: str, steps: int = BISECTION_STEPS) -> str:
+    """The azimuth-bisection distance as a DuckDB SQL expression (same steps as the column)."""
+    f = repr(WGS84_F)
+    a2, b2 = repr(WGS84_A**2), repr(WGS84_B**2)
+
+    def red(lat: str) -> str:
+        return f"atan2((1 - {f}) * sin(radians({lat})), cos(radians({lat})))"
+
+    u1, u2 = red(lat1), red(lat2)
+    big_l = f"abs(atan2(sin(radians(({lon2}) - ({lon1}))), cos(radians(({lon2}) - ({lon1})))))"
+
+    def geometry(alpha: str) -> dict[str, str]:
+        sa1, ca1 = f"sin({alpha})", f"cos({alpha})"
+        salp0 = f"({sa1} * n.cb1)"
+        calp0 = f"sqrt(pow({ca1}, 2) + pow({sa1} * n.sb1, 2))"
+        diff = "(CASE WHEN n.cb1 < -n.sb1 THEN (n.cb2 - n.cb1) * (n.cb1 + n.cb2) ELSE (n.sb1 - n.sb2) * (n.sb1 + n.sb2) END)"
+        ca2 = (
+            f"(CASE WHEN n.cb2 <> n.cb1 OR abs(n.sb2) <> -n.sb1 THEN "
+            f"sqrt(greatest(0.0, pow({ca1} * n.cb1, 2) + {diff})) / (CASE WHEN n.cb2 = 0 THEN 1.0 ELSE n.cb2 END) "
+            f"ELSE abs({ca1}) END)"
+        )
+
+        def unit(y: str, x: str) -> tuple[str, str]:
+            r = f"sqrt(pow({y}, 2) + pow({x}, 2))"
+            return (
+                f"(CASE WHEN {r} = 0 THEN {y} ELSE ({y}) / {r} END)",
+                f"(CASE WHEN {r} = 0 THEN 1.0 ELSE ({x}) / {r} END)",
+            )
+
+        ss1, cs1 = unit("n.sb1", f"{ca1} * n.cb1")
+        ss2, cs2 = unit("n.sb2", f"{ca2} * n.cb2")
+        so1, co1 = unit(f"{salp0} * n.sb1", f"{ca1} * n.cb1")
+        so2, co2 = unit(f"{salp0} * n.sb2", f"{ca2} * n.cb2")
+        return dict(
+            sig12=f"atan2(greatest(0.0, {cs1} * {ss2} - {ss1} * {cs2}), {cs1} * {cs2} + {ss1} * {ss2})",
+            omg12=f"atan2(greatest(0.0, {co1} * {so2} - {so1} * {co2}), {co1} * {co2} + {so1} * {so2})",
+            c2sm=f"({cs1} * {cs2} - {ss1} * {ss2})",
+            salp0=salp0,
+            c2a=f"pow({calp0}, 2)",
+        )
+
+    mid = "((acc.lo + acc.hi) / 2)"
+    g = geometry(mid)
+    c = f"({f} / 16 * {g['c2a']} * (4 + {f} * (4 - 3 * {g['c2a']})))"
+    lam = (
+        f"({g['omg12']} - (1 - {c}) * {f} * {g['salp0']} * ({g['sig12']} + {c} * sin({g['sig12']}) * "
+        f"({g['c2sm']} + {c} * cos({g['sig12']}) * (-1 + 2 * pow({g['c2sm']}, 2)))))"
+    )
+    below = f"({lam} < n.l)"
+    step = f"{{'lo': CASE WHEN {below} THEN {mid} ELSE acc.lo END, 'hi': CASE WHEN {below} THEN acc.hi ELSE {mid} END}}"
+    final = (
+        f"list_reduce(list_value({{'lo': 0.0::DOUBLE, 'hi': pi()}}) || list_transform(range({int(steps)}), "
+        f"lambda i: {{'lo': 0.0::DOUBLE, 'hi': 0.0::DOUBLE}}), lambda acc, x: {step})"
+    )
+    h = geometry("((b.lo + b.hi) / 2)")
+    u2sq = f"({h['c2a']} * ({a2} - {b2}) / {b2})"
+    big_a = f"(1 + {u2sq} / 16384 * (4096 + {u2sq} * (-768 + {u2sq} * (320 - 175 * {u2sq}))))"
+    big_b = f"({u2sq} / 1024 * (256 + {u2sq} * (-128 + {u2sq} * (74 - 47 * {u2sq}))))"
+    sg, cm = h["sig12"], h["c2sm"]
+    delta = (
+        f"({big_b} * sin({sg}) * ({cm} + {big_b} / 4 * (cos({sg}) * (-1 + 2 * pow({cm}, 2)) - "
+        f"{big_b} / 6 * {cm} * (-3 + 4 * pow(sin({sg}), 2)) * (-3 + 4 * pow({cm}, 2)))))"
+    )
+    general = f"({repr(WGS84_B)} * {big_a} * ({sg} - {delta}) / 1000.0)"
+    equator = f"(n.ua = 0 AND n.ub = 0 AND n.l <= {(1 - WGS84_F) * math.pi!r})"
+    normalized = (
+        f"(SELECT q.*, sin(q.ua * q.flip) AS sb1, cos(q.ua * q.flip) AS cb1, "
+        f"sin(q.ub * q.flip) AS sb2, cos(q.ub * q.flip) AS cb2 FROM (SELECT p.*, "
+        f"CASE WHEN p.ua > 0 THEN -1.0 ELSE 1.0 END AS flip FROM (SELECT "
+        f"CASE WHEN abs({u1}) < abs({u2}) THEN {u2} ELSE {u1} END AS ua, "
+        f"CASE WHEN abs({u1}) < abs({u2}) THEN {u1} ELSE {u2} END AS ub, {big_l} AS l) p) q)"
+    )
+    return (
+        f"(SELECT CASE WHEN {equator} THEN {repr(WGS84_A)} * n.l / 1000.0 ELSE "
+        f"(SELECT {general} FROM (SELECT r.v.lo AS lo, r.v.hi AS hi FROM (SELECT {final} AS v) r) b) END "
+        f"FROM {normalized} n)"
+    )
+
+
 def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str, radius_km: float = HAVERSINE_RADIUS_KM) -> str:
     """The spherical distance as a DuckDB SQL expression, for checking queries."""
     h = (

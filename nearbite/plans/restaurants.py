@@ -408,7 +408,10 @@ def origin_review_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 # the jobs above return; the test suite compares each job with its statement.
 # ---------------------------------------------------------------------------
 
-_ORIGIN_DISTANCE_SQL = geodesic_sql(repr(ORIGIN_LAT), repr(ORIGIN_LON), "latitude", "longitude")
+# Statements that only compare distances with small radii use Vincenty alone,
+# as the jobs do; those reporting any distance carry the antipodal fallback.
+_ORIGIN_DISTANCE_SQL = geodesic_sql(repr(ORIGIN_LAT), repr(ORIGIN_LON), "latitude", "longitude", robust=False)
+_ORIGIN_DISTANCE_ROBUST_SQL = geodesic_sql(repr(ORIGIN_LAT), repr(ORIGIN_LON), "latitude", "longitude")
 _RESTAURANT_DISTANCES_CTE = f"""
 restaurant_rows AS (
     SELECT *, {_ORIGIN_DISTANCE_SQL} AS distance_km
@@ -439,7 +442,7 @@ NEARBY_RESTAURANTS_SQL = _nearby_ranked_sql(LOCAL_RADIUS_KM)
 NEARBY_RESTAURANTS_5KM_SQL = _nearby_ranked_sql(SMALL_RADIUS_KM)
 
 BUSINESS_DISTANCES_SQL = f"""
-SELECT business_id, latitude, longitude, {_ORIGIN_DISTANCE_SQL} AS distance_km FROM businesses
+SELECT business_id, latitude, longitude, {_ORIGIN_DISTANCE_ROBUST_SQL} AS distance_km FROM businesses
 """
 
 BUSINESS_HAVERSINE_DISTANCES_SQL = f"""
@@ -462,7 +465,8 @@ SELECT business_id, geodesic_km, haversine_km FROM d
 WHERE (geodesic_km < {LOCAL_RADIUS_KM!r}) <> (haversine_km < {LOCAL_RADIUS_KM!r})
 """
 
-_PAIR_DISTANCE_SQL = geodesic_sql("o.latitude", "o.longitude", "r.latitude", "r.longitude")
+_PAIR_DISTANCE_SQL = geodesic_sql("o.latitude", "o.longitude", "r.latitude", "r.longitude", robust=False)
+_PAIR_DISTANCE_ROBUST_SQL = geodesic_sql("o.latitude", "o.longitude", "r.latitude", "r.longitude")
 _DISTINCT_RESTAURANTS_CTE = """
 r AS (
     SELECT DISTINCT business_id, latitude, longitude FROM businesses
@@ -483,7 +487,7 @@ SELECT origin_id, business_id, distance_km FROM pairs WHERE distance_km < radius
 NEAREST_RESTAURANTS_PER_ORIGIN_SQL = f"""
 WITH {_DISTINCT_RESTAURANTS_CTE},
 pairs AS (
-    SELECT o.origin_id, r.business_id, {_PAIR_DISTANCE_SQL} AS distance_km FROM origins o, r
+    SELECT o.origin_id, r.business_id, {_PAIR_DISTANCE_ROBUST_SQL} AS distance_km FROM origins o, r
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY origin_id ORDER BY distance_km, business_id) AS rank
     FROM pairs WHERE distance_km IS NOT NULL
