@@ -507,7 +507,7 @@ def best_model_report(
 
 
 
-# Reference SQL (DuckDB, over views named after the input tables) stating what
+# Equivalent SQL (DuckDB, over views named after the input tables) stating what
 # the deterministic jobs above return; the test suite compares each job with it.
 
 _SPLIT_RATINGS_SQL = f"""

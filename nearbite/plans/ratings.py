@@ -329,7 +329,7 @@ def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the input tables) stating what
+# Equivalent SQL (DuckDB, over views named after the input tables) stating what
 # the jobs above return; the test suite compares each job with its statement.
 # ---------------------------------------------------------------------------
 

@@ -298,7 +298,7 @@ def new_user_stream_recommend(spark: SparkSession, tables_dir: str, output_dir:
     return read_committed(spark, f"{out}/recs", NEW_USER_RECS_SCHEMA)
 
 
-# Reference SQL (DuckDB, over views named after the input tables): once every
+# Equivalent SQL (DuckDB, over views named after the input tables): once every
 # arrived row is processed, the streaming tables equal these batch statements.
 
 LOCAL_RATINGS_STREAM_SQL = LOCAL_RATINGS_SQL

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nearbite.plans import ratings, restaurants
 from nearbite.plans.ratings import PROFILED_TABLES
-from reference import duckdb_rows
+from sqlcheck import duckdb_rows
 
 
 def _folders(data_root):
