@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearbite.plans.model import BASE_SETTINGS, ALSSettings, fit, prepare
+from nearbite.plans.model import BASE_SETTINGS, ALSSettings, Recommender, fit, prepare
 from nearbite.plans.serving import fold_in, top_k_among
 from nearbite.plans.restaurants import (
     LOCAL_RATINGS_SQL,
@@ -214,14 +214,71 @@ def monthly_counts_query(
     return _run(writer, trigger)
 
 
+def _latest_snapshot(spark: SparkSession, changes_path: str) -> int | None:
+    p, fs = _jvm_path(spark, f"{changes_path}/_snapshots")
+    if not fs.exists(p):
+        return None
+    done = [
+        int(s.getPath().getName().split("=")[1])
+        for s in fs.listStatus(p)
+        if s.getPath().getName().startswith("upto=")
+    ]
+    return max(done, default=None)
+
+
 def current_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The counts table: for each (business, month) the count from its latest batch."""
+    """The counts table: for each (business, month) the count from its latest batch.
+
+    Reads the newest compacted snapshot (if any) plus the batches after it;
+    the batch filter prunes older batch folders.
+    """
     changes = read_committed(spark, changes_path, COUNTS_SCHEMA)
+    upto = _latest_snapshot(spark, changes_path)
+    if upto is not None:
+        snapshot = spark.read.schema(COUNTS_SCHEMA).parquet(f"{changes_path}/_snapshots/upto={upto}")
+        changes = snapshot.withColumn("batch_id", F.lit(upto)).unionByName(
+            changes.where(F.col("batch_id") > upto)
+        )
     return changes.groupBy("business_id", "month").agg(
         F.max_by("reviews", "batch_id").alias("reviews")
     )
 
 
+def compact_counts(spark: SparkSession, changes_path: str) -> int | None:
+    """Store the current counts as a snapshot up to the newest committed batch.
+
+    Later reads start from the snapshot instead of every batch. Nothing is
+    deleted; old batch folders can be expired by the storage's retention.
+    Returns the batch id the snapshot covers (None when nothing is committed).
+    """
+    changes = read_committed(spark, changes_path, COUNTS_SCHEMA)
+    newest = changes.agg(F.max("batch_id")).first()[0]
+    if newest is None or newest == _latest_snapshot(spark, changes_path):
+        return newest
+    snapshot = (
+        changes.where(F.col("batch_id") <= newest)
+        .groupBy("business_id", "month")
+        .agg(F.max_by("reviews", "batch_id").alias("reviews"))
+    )
+    prior = _latest_snapshot(spark, changes_path)
+    if prior is not None:
+        older = spark.read.schema(COUNTS_SCHEMA).parquet(f"{changes_path}/_snapshots/upto={prior}")
+        recent = changes.where((F.col("batch_id") > prior) & (F.col("batch_id") <= newest))
+        snapshot = (
+            older.withColumn("batch_id", F.lit(prior))
+            .unionByName(recent)
+            .groupBy("business_id", "month")
+            .agg(F.max_by("reviews", "batch_id").alias("reviews"))
+        )
+    attempt = f"{changes_path}/_attempts/snapshot-{newest}-{uuid.uuid4().hex[:12]}"
+    snapshot.write.mode("errorifexists").parquet(attempt)
+    src, fs = _jvm_path(spark, attempt)
+    dst, _ = _jvm_path(spark, f"{changes_path}/_snapshots/upto={newest}")
+    fs.mkdirs(dst.getParent())
+    fs.rename(src, dst)
+    return newest
+
+
 def restaurant_review_counts_stream(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -250,11 +307,13 @@ def new_user_stream_query(
     settings: ALSSettings = BASE_SETTINGS,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    model_dir: str | None = None,
 ):
     """For each micro-batch of profiles, the top ``k`` nearby restaurants per user.
 
-    The factor model is fitted once on all local ratings when the query
-    starts. Each batch folds its users' nearby ratings into user factors with
+    The factor model is loaded from ``model_dir`` (as saved by
+    ``train_and_save_model``) or, without one, fitted once on all local
+    ratings when the query starts. Each batch folds its users' nearby ratings into user factors with
     the item factors held fixed (the ALS user step), then scores the nearby
     restaurants that have factors. When the candidate set is too large to
     broadcast, the batch instead refits with its ratings and uses MLlib's
@@ -262,8 +321,11 @@ def new_user_stream_query(
     """
     near_ids = nearby_restaurants(businesses).select("business_id").distinct()
     local = local_ratings(reviews, businesses)
-    base_prepared = prepare(local)
-    base = fit(base_prepared, settings, rows=base_prepared.rows)
+    if model_dir:
+        base = Recommender.load(spark, model_dir)
+    else:
+        base_prepared = prepare(local)
+        base = fit(base_prepared, settings, rows=base_prepared.rows)
     item_factors = base.model.itemFactors.select(F.col("id").alias("item_idx"), "features")
     candidates = base.items.join(item_factors, "item_idx").join(near_ids, "business_id", "left_semi").select(
         "business_id", "features"

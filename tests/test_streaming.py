@@ -91,3 +91,27 @@ def test_new_user_stream_recommends_nearby_restaurants(spark, small_dir, scratch
         assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 5
         scores = [r["score"] for r in sorted(rows, key=lambda r: r["rank"])]
         assert all(a >= b for a, b in zip(scores, scores[1:]))
+
+
+def test_compacted_counts_equal_the_change_log(spark, small_dir, scratch_dir):
+    from nearbite.streaming.jobs import compact_counts
+
+    t = Tables(spark, small_dir)
+    landing = f"{scratch_dir}/landing"
+    _land_in_parts(t.reviews, landing, 3)
+    changes, ckpt = f"{scratch_dir}/changes", f"{scratch_dir}/ckpt"
+    monthly_counts_query(spark, landing, t.businesses, changes, ckpt, lateness_days=10000,
+                         trigger={"once": True}, max_files_per_trigger=1)
+    before = _rows(current_counts(spark, changes))
+    assert compact_counts(spark, changes) == 0
+    assert _rows(current_counts(spark, changes)) == before
+    monthly_counts_query(spark, landing, t.businesses, changes, ckpt, lateness_days=10000, max_files_per_trigger=1)
+    after = _rows(current_counts(spark, changes))
+    compact_counts(spark, changes)
+    assert _rows(current_counts(spark, changes)) == after
+    rest = t.businesses.where(F.col("categories").contains("Restaurants")).select("business_id").distinct()
+    want = (
+        t.reviews.where(F.col("date").isNotNull()).join(rest, "business_id")
+        .groupBy("business_id", F.trunc("date", "month").alias("month")).agg(F.count(F.lit(1)).alias("reviews"))
+    )
+    assert after == _rows(want)
