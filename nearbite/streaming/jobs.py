@@ -7,9 +7,11 @@ checkpoint folder and writes through a sink that makes replays harmless:
   exactly-once output across restarts;
 * the monthly review count is a watermarked streaming aggregation in update
   mode; every micro-batch appends the changed counts, tagged with its batch
-  id, to a change log, and the current table is the latest count per key;
-* the new-user recommender refits per micro-batch and commits each batch's
-  output folder once, by renaming a finished attempt into place.
+  id, to a change log, and the current table is the latest count per key
+  (``compact_counts`` stores a snapshot so reads need not scan every batch);
+* the new-user recommender folds each micro-batch's users into a fixed
+  factor model and commits each batch's output folder once, by renaming a
+  finished attempt into place.
 
 The jobs run with ``availableNow`` triggers by default, so a call processes
 everything that has arrived and returns; a long-running deployment passes a
