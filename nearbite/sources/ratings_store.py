@@ -1,11 +1,13 @@
 """A persistent ratings store where a user's newest profile replaces their earlier ratings.
 
-The store is a folder of immutable versions ``v=000001, v=000002, ...``; each
-version holds two Parquet tables: ``users`` (user_id, newest submitted_at)
-and ``ratings`` (user_id, business_id, stars, submitted_at). A merge reads the
-latest version, combines it with a batch of profiles and commits the next
-version by renaming a finished attempt folder into place, so readers only
-ever see complete versions.
+Users are spread over a fixed number of buckets by a hash of ``user_id``.
+Each merge writes new data only for the buckets its profiles touch
+(``users`` with each user's newest submitted_at, and ``ratings``, both
+partitioned by bucket) and then commits a new version: a small manifest
+mapping every bucket to the folder holding its current data, renamed into
+place as ``v=000001, v=000002, ...``. Untouched buckets keep pointing at
+their earlier folders, so a merge costs in proportion to the users it
+touches, readers only ever see complete versions, and nothing is deleted.
 
 The merge is the same computation as "newest profile per user" over all
 profiles ever merged: a user's newest time is a maximum, and ratings of that
@@ -28,6 +30,7 @@ from nearbite.sources.tables import Tables
 
 USERS_SCHEMA = "user_id string, submitted_at timestamp"
 RATINGS_SCHEMA = "user_id string, business_id string, stars int, submitted_at timestamp"
+DEFAULT_BUCKETS = 64
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,6 +38,10 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+
+
 def latest_version(spark: SparkSession, store: str) -> int:
     """Number of the newest committed version, 0 for an empty store."""
     p, fs = _fs(spark, store)
@@ -48,52 +55,90 @@ def latest_version(spark: SparkSession, store: str) -> int:
     return max(versions, default=0)
 
 
+def _manifest(spark: SparkSession, store: str, version: int) -> dict[int, str]:
+    """Bucket -> data folder of a version (one row per bucket: bounded by the bucket count)."""
+    if version == 0:
+        return {}
+    rows = spark.read.parquet(f"{store}/v={version:06d}/manifest").collect()
+    return {r["bucket"]: r["folder"] for r in rows}
+
+
+def _read_buckets(spark: SparkSession, manifest: dict[int, str], buckets: set[int] | None):
+    by_folder: dict[str, list[int]] = {}
+    for b, folder in manifest.items():
+        if buckets is None or b in buckets:
+            by_folder.setdefault(folder, []).append(b)
+    users = spark.createDataFrame([], USERS_SCHEMA)
+    ratings = spark.createDataFrame([], RATINGS_SCHEMA)
+    for folder, owned in sorted(by_folder.items()):
+        keep = F.col("bucket").isin(owned)
+        users = users.unionByName(
+            spark.read.schema(USERS_SCHEMA + ", bucket int").parquet(f"{folder}/users").where(keep).drop("bucket")
+        )
+        ratings = ratings.unionByName(
+            spark.read.schema(RATINGS_SCHEMA + ", bucket int").parquet(f"{folder}/ratings").where(keep).drop("bucket")
+        )
+    return users, ratings
+
+
 def read_store(spark: SparkSession, store: str, version: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(users, ratings) of a version (default: the newest)."""
     v = latest_version(spark, store) if version is None else version
-    if v == 0:
-        return (spark.createDataFrame([], USERS_SCHEMA), spark.createDataFrame([], RATINGS_SCHEMA))
-    base = f"{store}/v={v:06d}"
-    return (
-        spark.read.schema(USERS_SCHEMA).parquet(f"{base}/users"),
-        spark.read.schema(RATINGS_SCHEMA).parquet(f"{base}/ratings"),
-    )
+    return _read_buckets(spark, _manifest(spark, store, v), None)
 
 
 def current_ratings(spark: SparkSession, store: str) -> DataFrame:
     return read_store(spark, store)[1]
 
 
-def merge_profiles(spark: SparkSession, store: str, profiles: DataFrame) -> int:
-    """Merge a batch of profile rows into the store; returns the committed version number."""
-    old_users, old_ratings = read_store(spark, store)
-    batch = profiles.where(F.col("user_id").isNotNull())
+def merge_profiles(
+    spark: SparkSession, store: str, profiles: DataFrame, buckets: int = DEFAULT_BUCKETS
+) -> int:
+    """Merge a batch of profile rows into the store; returns the committed version number.
+
+    ``buckets`` is fixed when the store is created; later merges must pass
+    the same value.
+    """
+    version = latest_version(spark, store)
+    manifest = _manifest(spark, store, version)
+    batch = profiles.where(F.col("user_id").isNotNull()).withColumn("bucket", _bucket(buckets))
+    touched = {r[0] for r in batch.select("bucket").distinct().collect()}
+    old_users, old_ratings = _read_buckets(spark, manifest, touched)
     batch_users = batch.groupBy("user_id").agg(F.max("submitted_at").alias("submitted_at"))
     users = (
         old_users.unionByName(batch_users)
         .groupBy("user_id")
         .agg(F.max("submitted_at").alias("submitted_at"))
     )
-    entries = profile_entries(batch).where(F.col("business_id").isNotNull()).select(
+    entries = profile_entries(batch.drop("bucket")).where(F.col("business_id").isNotNull()).select(
         "user_id", "business_id", truncate_stars("stars").alias("stars"), "submitted_at"
     )
-    candidates = old_ratings.unionByName(entries)
     newest = users.withColumnRenamed("submitted_at", "_newest")
     ratings = (
-        candidates.join(newest, "user_id")
+        old_ratings.unionByName(entries)
+        .join(newest, "user_id")
         .where(F.col("submitted_at") == F.col("_newest"))
         .groupBy("user_id", "business_id")
         .agg(F.max("stars").alias("stars"), F.max("submitted_at").alias("submitted_at"))
     )
-    version = latest_version(spark, store) + 1
-    attempt = f"{store}/_attempts/{version:06d}-{uuid.uuid4().hex[:12]}"
-    users.write.mode("errorifexists").parquet(f"{attempt}/users")
-    ratings.write.mode("errorifexists").parquet(f"{attempt}/ratings")
+    folder = f"{store}/data/{uuid.uuid4().hex}"
+    users.withColumn("bucket", _bucket(buckets)).write.mode("errorifexists").partitionBy("bucket").parquet(
+        f"{folder}/users"
+    )
+    ratings.withColumn("bucket", _bucket(buckets)).write.mode("errorifexists").partitionBy("bucket").parquet(
+        f"{folder}/ratings"
+    )
+    entries_out = [(b, f) for b, f in manifest.items() if b not in touched] + [(b, folder) for b in touched]
+    nxt = version + 1
+    attempt = f"{store}/_attempts/{nxt:06d}-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame(entries_out, "bucket int, folder string").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{attempt}/manifest")
     src, fs = _fs(spark, attempt)
-    dst, _ = _fs(spark, f"{store}/v={version:06d}")
+    dst, _ = _fs(spark, f"{store}/v={nxt:06d}")
     if not fs.rename(src, dst):
-        raise RuntimeError(f"version {version} of {store} was committed concurrently; merge again")
-    return version
+        raise RuntimeError(f"version {nxt} of {store} was committed concurrently; merge again")
+    return nxt
 
 
 def profile_ratings_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

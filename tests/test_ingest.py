@@ -152,3 +152,23 @@ def test_newer_empty_profile_removes_ratings(spark, scratch_dir):
     merge_profiles(spark, store, spark.createDataFrame(new, PROFILES_SCHEMA))
     merge_profiles(spark, store, spark.createDataFrame(old, PROFILES_SCHEMA))
     assert current_ratings(spark, store).count() == 0
+
+
+def test_merge_rewrites_only_touched_buckets(spark, small_dir, scratch_dir):
+    import datetime as dt
+
+    from nearbite.sources.ratings_store import _manifest, latest_version
+    from nearbite.sources.tables import PROFILES_SCHEMA
+
+    store = f"{scratch_dir}/store"
+    merge_profiles(spark, store, Tables(spark, small_dir).profiles, buckets=8)
+    before = _manifest(spark, store, latest_version(spark, store))
+    # Made-up profile of one new user.
+    one = spark.createDataFrame([("someone-new", dt.datetime(2019, 1, 1), [("b1", 4.0)])], PROFILES_SCHEMA)
+    merge_profiles(spark, store, one, buckets=8)
+    after = _manifest(spark, store, latest_version(spark, store))
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1
+    assert ("someone-new", "b1", 4) in {
+        (r["user_id"], r["business_id"], r["stars"]) for r in current_ratings(spark, store).collect()
+    }
