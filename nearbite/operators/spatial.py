@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,9 +171,19 @@ def nearest_k(
     plan does not grow with depth. Returns ``origin_key, rank, key_col,
     distance_col``.
     """
-    points = points.where(valid_coordinates("latitude", "longitude")).select(
-        key_col, "latitude", "longitude"
+    # Every level scans the points; keep them cached for the search.
+    points = (
+        points.where(valid_coordinates("latitude", "longitude"))
+        .select(key_col, "latitude", "longitude")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        return _search(origins, points, key_col, k, origin_key, distance_col, first_radius_km, growth)
+    finally:
+        points.unpersist()
+
+
+def _search(origins, points, key_col, k, origin_key, distance_col, first_radius_km, growth) -> DataFrame:
     start = origins.where(valid_coordinates("o_lat", "o_lon")).select(origin_key, "o_lat", "o_lon")
     total = start.count()
     pending = start
