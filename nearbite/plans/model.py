@@ -10,6 +10,7 @@ whose user or business has no factor are dropped from scoring and counted.
 from __future__ import annotations
 
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
@@ -82,22 +83,36 @@ class Recommender:
     users: DataFrame  # user_id, user_idx
     items: DataFrame  # business_id, item_idx
 
-    def save(self, path: str, overwrite: bool = True) -> None:
-        """Persist factors and both dictionaries under ``path``."""
-        writer = self.model.write()
-        if overwrite:
-            writer = writer.overwrite()
-        writer.save(f"{path}/als")
-        mode = "overwrite" if overwrite else "errorifexists"
-        self.users.select("user_id", "user_idx").write.mode(mode).parquet(f"{path}/users")
-        self.items.select("business_id", "item_idx").write.mode(mode).parquet(f"{path}/items")
+    def save(self, path: str) -> int:
+        """Save factors and both dictionaries as a new version under ``path``.
+
+        The version is written to a fresh folder and renamed into place as
+        ``path/v=N``; ``load`` reads the newest one, so saving again replaces
+        the served model without deleting the earlier versions. Returns N.
+        """
+        spark = self.users.sparkSession
+        version = _latest_model_version(spark, path) + 1
+        attempt = f"{path}/_attempts/{version:06d}-{uuid.uuid4().hex[:12]}"
+        self.model.write().save(f"{attempt}/als")
+        self.users.select("user_id", "user_idx").write.mode("errorifexists").parquet(f"{attempt}/users")
+        self.items.select("business_id", "item_idx").write.mode("errorifexists").parquet(f"{attempt}/items")
+        src, fs = _hadoop_path(spark, attempt)
+        dst, _ = _hadoop_path(spark, f"{path}/v={version:06d}")
+        if not fs.rename(src, dst):
+            raise RuntimeError(f"model version {version} at {path} was saved concurrently; save again")
+        return version
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Recommender:
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> Recommender:
+        """Load a saved version (default: the newest) of the model and its dictionaries."""
+        v = _latest_model_version(spark, path) if version is None else version
+        if v == 0:
+            raise FileNotFoundError(f"no saved model under {path}")
+        base = f"{path}/v={v:06d}"
         return cls(
-            ALSModel.load(f"{path}/als"),
-            spark.read.parquet(f"{path}/users"),
-            spark.read.parquet(f"{path}/items"),
+            ALSModel.load(f"{base}/als"),
+            spark.read.parquet(f"{base}/users"),
+            spark.read.parquet(f"{base}/items"),
         )
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -140,6 +155,19 @@ class Recommender:
         return users.unionByName(items)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _latest_model_version(spark: SparkSession, path: str) -> int:
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return 0
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return max((int(n[2:]) for n in names if n.startswith("v=")), default=0)
+
+
 @dataclass
 class PreparedRatings:
     """Ratings with non-null stars, a split flag and frequency-ranked integer ids."""
@@ -356,7 +384,9 @@ def train_and_save_model(
 ) -> DataFrame:
     """Fit on local ratings and save the model with both dictionaries.
 
-    Returns per side the dictionary size, the number of factor rows and the rank.
+    A save under an existing ``model_dir`` adds a newer version that serving
+    then loads. Returns per side the dictionary size, the number of factor
+    rows and the rank.
     """
     path = model_dir or scratch_path(spark, "model")
     prepared = local_prepared(spark, tables_dir)

@@ -13,6 +13,7 @@ from nearbite.sources.csv import name_part
 
 ORIGIN = (45.393220, -73.493000)
 
+# Test points with their expected distances:
 # (from, to, ellipsoidal km, spherical km with R = 6373 or None)
 DISTANCE_VECTORS = [
     (ORIGIN, ORIGIN, 0.0, 0.0),

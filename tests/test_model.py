@@ -199,3 +199,14 @@ def test_top_k_among_matches_numpy(spark, fitted):
         mine = sorted((r["rank"], r["business_id"]) for r in got if r["user_id"] == u["user_id"])
         assert [b for _, b in mine] == [b for _, b in scores]
     assert top_k_among(users, cands, 3, max_candidates=1) is None
+
+
+def test_saving_again_adds_a_newer_version(prepared, fitted, scratch_dir, spark):
+    from dataclasses import replace
+
+    path = f"{scratch_dir}/versions"
+    assert fitted.save(path) == 1
+    other = fit(prepared, replace(BASE_SETTINGS, rank=4))
+    assert other.save(path) == 2
+    assert Recommender.load(spark, path).model.rank == 4
+    assert Recommender.load(spark, path, version=1).model.rank == 10

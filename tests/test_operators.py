@@ -47,6 +47,7 @@ def _brute_pairs(spark, origins, points):
     return o, p
 
 
+# Made-up points and search origins around the meridian, the poles and the equator.
 POINTS = [
     ("p1", 45.40, -73.49), ("p2", 45.50, -73.60), ("p3", 10.0, -179.95), ("p4", 10.0, 179.95),
     ("p5", 89.95, -100.0), ("p6", 89.99, 80.0), ("p7", 0.0, 0.0), ("p8", -45.0, 106.0),

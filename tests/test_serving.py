@@ -18,6 +18,7 @@ from nearbite.plans.serving import (
     with_idempotency_key,
 )
 
+# Made-up top-k rows; keys chosen to show code-point ordering.
 TOP = [("u1", 1, "b", 3.5), ("u1", 2, "_k", 2.5), ("u1", 3, "Y", 1.5), ("u2", 1, "a", 1.0)]
 
 
