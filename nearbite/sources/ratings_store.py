@@ -122,12 +122,10 @@ def merge_profiles(
         .agg(F.max("stars").alias("stars"), F.max("submitted_at").alias("submitted_at"))
     )
     folder = f"{store}/data/{uuid.uuid4().hex}"
-    users.withColumn("bucket", _bucket(buckets)).write.mode("errorifexists").partitionBy("bucket").parquet(
-        f"{folder}/users"
-    )
-    ratings.withColumn("bucket", _bucket(buckets)).write.mode("errorifexists").partitionBy("bucket").parquet(
-        f"{folder}/ratings"
-    )
+    # One writer per bucket, so each bucket folder holds one file per table.
+    for name, table in (("users", users), ("ratings", ratings)):
+        bucketed = table.withColumn("bucket", _bucket(buckets)).repartition("bucket")
+        bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(f"{folder}/{name}")
     entries_out = [(b, f) for b, f in manifest.items() if b not in touched] + [(b, folder) for b in touched]
     nxt = version + 1
     attempt = f"{store}/_attempts/{nxt:06d}-{uuid.uuid4().hex[:12]}"
