@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "rating_pivot": ratings.rating_pivot,
     "user_rating_vectors": ratings.user_rating_vectors,
     "rating_histogram": ratings.rating_histogram,
+    "monthly_rating_trend": ratings.monthly_rating_trend,
     "ratings_summary": ratings.ratings_summary,
     "reviewer_summary": ratings.reviewer_summary,
     "orphan_reviews": ratings.orphan_reviews,

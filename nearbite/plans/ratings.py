@@ -274,6 +274,21 @@ def approx_reviewers_per_restaurant(
     )
 
 
+def monthly_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant and calendar month: review rows, rated rows and mean stars.
+
+    Reviews without a date are left out. One partial aggregation keyed by
+    (business, month), so a busy restaurant is combined on every mapper.
+    """
+    t = Tables(spark, tables_dir)
+    rr = restaurant_reviews(t.reviews, t.businesses).where(F.col("date").isNotNull())
+    return rr.groupBy("business_id", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("stars").alias("rated_reviews"),
+        F.avg("stars").alias("mean_stars"),
+    )
+
+
 STAR_VALUES = (1, 2, 3, 4, 5)
 
 
@@ -465,3 +480,10 @@ SELECT business_id,
        count(*) FILTER (WHERE stars = 5) AS stars_5
 FROM rr GROUP BY business_id
 """
+
+MONTHLY_RATING_TREND_SQL = f"""
+WITH {_RESTAURANT_REVIEWS_CTE}
+SELECT business_id, CAST(date_trunc('month', date) AS DATE) AS month,
+       count(*) AS reviews, count(stars) AS rated_reviews, avg(stars) AS mean_stars
+FROM rr WHERE date IS NOT NULL GROUP BY business_id, month
+"""
