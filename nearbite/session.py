@@ -28,9 +28,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder and register it with the SparkContext.
 
     The folder is ``spark.checkpoint.dir``. Where that is unset, the
-    SparkContext's checkpoint folder is used, and failing that a folder under
-    the SQL warehouse (the cluster's shared table storage), which is then
-    recorded in the session so later jobs agree.
+    SparkContext's checkpoint folder is used. Failing that, a local session gets a
+    folder under its SQL warehouse; a cluster raises, since executors could not
+    share a folder chosen here.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
@@ -38,6 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if current:
             return current
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_nearbite_checkpoints"
         spark.conf.set(CHECKPOINT_CONF, root)
