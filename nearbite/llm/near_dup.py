@@ -7,9 +7,10 @@ one bit: the bits in which two sketches differ tell how many samples differ,
 most precisely where similarity is high. Candidates that pass this test are
 confirmed on their full sets.
 
-Groups of copies may be huge, so a band's nodes are first compared with one
-node each, not with all. Only nodes that this leaves unconnected are
-then compared with the rest of their band, so no link between groups is lost.
+Groups of copies may be huge, so a node is first compared with the smallest
+nodes of its bands only. Bands whose nodes are then still in several groups are
+compared in full across groups, in blocks of bounded size that return one link
+for each node and group. So no connection is lost and no list of pairs is made.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import functools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,10 @@ from nearbite.session import scratch_path
 
 # 32 bands of 6 samples miss a pair of similarity 0.85 less than once in a million.
 BANDS, ROWS = 32, 6
+# Smallest nodes that each node is compared with at first.
+_HUBS = 3
+# Shingles in a block of a band: bounds the memory of a task.
+_BLOCK = 1_000_000
 _SAMPLES, _BITS = BANDS * ROWS, 1024
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -129,6 +135,30 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, shingles array<long>")
 
 
+def links_across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """One link ``a, b`` for each node outside the largest component and each other component that it has a link to."""
+    components, nodes = rows["component"].to_numpy(), rows["node"].to_numpy()
+    names, sizes = np.unique(components, return_counts=True)
+    links: list[tuple[int, int]] = []
+    if len(names) > 1:
+        sketches = np.array(rows["sketch"].tolist(), np.int64)
+        sets = [np.sort(s) for s in rows["shingles"]]
+        limit = most_differing_bits(percent / 100)
+        for k in np.flatnonzero(components != names[sizes.argmax()]):
+            others = np.flatnonzero(components != components[k])
+            near = others[np.bitwise_count(sketches[others] ^ sketches[k]).sum(axis=1) <= limit]
+            if not len(near):
+                continue
+            held = np.concatenate([sets[j] for j in near])
+            found = sets[k][np.minimum(np.searchsorted(sets[k], held), len(sets[k]) - 1)] == held
+            lengths = np.array([len(sets[j]) for j in near])
+            common = np.add.reduceat(found, np.cumsum(lengths) - lengths, dtype=np.int64)
+            linked = near[100 * common >= percent * (lengths + len(sets[k]) - common)]
+            _, first = np.unique(components[linked], return_index=True)
+            links += [(int(nodes[k]), int(nodes[j])) for j in linked[first]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -170,19 +200,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         return pairs.where(100 * common >= percent * union).select("a", "b")
 
     links_path = scratch_path(spark, "links")
-    stars = placed.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    nearest = placed.where("node != hub").groupBy("node").agg(F.array_sort(F.collect_set("hub")).alias("hubs"))
+    stars = nearest.select(F.explode(F.slice("hubs", 1, _HUBS)).alias("a"), F.col("node").alias("b"))
     confirmed(stars).write.parquet(links_path)
     groups = connected_components(spark.read.parquet(links_path))
 
-    # Bands whose nodes are still in several groups: compare across groups, each pair once.
     grouped = placed.select("band", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band")
-    open_nodes = grouped.join(split, "band", "left_semi").join(sketches, "node")
-    left = open_nodes.select("band", F.col("node").alias("a"), F.col("component").alias("group_a"), F.col("sketch").alias("sketch_a"))
-    right = open_nodes.select("band", F.col("node").alias("b"), F.col("component").alias("group_b"), F.col("sketch").alias("sketch_b"))
-    close = _differing(F.col("sketch_a"), F.col("sketch_b")) <= most_differing_bits(percent / 100)
-    across = left.join(right, (left["band"] == right["band"]) & (F.col("group_a") < F.col("group_b")) & close)
-    confirmed(across.select("a", "b").distinct()).write.mode("append").parquet(links_path)
+    mixed = grouped.join(split, "band", "left_semi").join(sketches, "node").join(sets, "node")
+    placed_in = mixed.join(
+        mixed.groupBy("band").agg(F.ceil(F.sum(F.size("shingles")) / _BLOCK).cast("int").alias("blocks")), "band"
+    ).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    copied = placed_in.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    copied = copied.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    across = copied.groupBy("band", "low", "high").applyInPandas(lambda rows: links_across(rows, percent), "a long, b long")
+    across.distinct().write.mode("append").parquet(links_path)
     groups = connected_components(spark.read.parquet(links_path))
     return _labelled(profiles.select("doc_id", "n_shingles", "node"), groups, "doc_id")
 
