@@ -29,13 +29,11 @@ from nearbite.llm import tables
 from nearbite.llm.components import connected_components
 from nearbite.session import scratch_path
 
-# 32 bands of 6 samples miss a pair of similarity 0.85 less than once in a million.
-BANDS, ROWS = 32, 6
 # Smallest nodes that each node is compared with at first.
 _HUBS = 3
 # Shingles in a block of a band: bounds the memory of a task.
 _BLOCK = 1_000_000
-_SAMPLES, _BITS = BANDS * ROWS, 1024
+_SAMPLES, _BITS = 192, 1024
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -76,9 +74,16 @@ def samples(found: np.ndarray) -> np.ndarray:
     return least
 
 
-def bands(least: np.ndarray) -> np.ndarray:
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in least.reshape(BANDS, ROWS).T:
+def band_size(similarity: float) -> int:
+    """The most samples a band can have if all bands together miss less than one in a million pairs this similar."""
+    return next(n for n in (6, 5, 4, 3, 2, 1) if n == 1 or (1 - similarity**n) ** (_SAMPLES // n) < 1e-6)
+
+
+def bands(least: np.ndarray, size: int) -> np.ndarray:
+    """A hash for every band of ``size`` samples."""
+    n = _SAMPLES // size
+    keys = np.arange(n, dtype=np.uint64)
+    for column in least[: n * size].reshape(n, size).T:
         keys = _mix(keys * np.uint64(3) + column)
     return keys.view(np.int64)
 
@@ -97,7 +102,7 @@ def most_differing_bits(similarity: float) -> int:
     return int(np.ceil(expected + 3 * (expected / 2) ** 0.5))
 
 
-def _profiles(docs: DataFrame, size: int) -> DataFrame:
+def _profiles(docs: DataFrame, size: int, in_band: int) -> DataFrame:
     """``doc_id, node, n_shingles, bands, sketch``; equal sets have equal nodes, empty ones null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +113,7 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
                 least = samples(found) if len(found) else None
                 nodes.append(_node(found) if len(found) else None)
                 sizes.append(len(found))
-                keys.append(None if least is None else bands(least))
+                keys.append(None if least is None else bands(least, in_band))
                 sketches.append(None if least is None else odd_sketch(least))
             longs = pa.list_(pa.int64())
             columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, longs), pa.array(sketches, longs)]
@@ -141,7 +146,7 @@ def links_across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     names, sizes = np.unique(components, return_counts=True)
     links: list[tuple[int, int]] = []
     if len(names) > 1:
-        sketches = np.array(rows["sketch"].tolist(), np.int64)
+        sketches = np.array(rows["sketch"].tolist(), np.int64).view(np.uint64)  # bits of signed values count differently
         sets = [np.sort(s) for s in rows["shingles"]]
         limit = most_differing_bits(percent / 100)
         for k in np.flatnonzero(components != names[sizes.argmax()]):
@@ -171,7 +176,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "minhash")
-    _profiles(docs, size).write.parquet(path)
+    _profiles(docs, size, band_size(percent / 100)).write.parquet(path)
     profiles = spark.read.parquet(path)
     keyed = profiles.where(F.col("node").isNotNull())
     in_band = keyed.select("node", F.explode("bands").alias("band")).distinct()

@@ -54,6 +54,7 @@ def count_tokens(
         "left_semi",
     )
     counted = unseen.select("content", "text").mapInArrow(_counter(spec), "content binary, n_tokens long")
+    counted = counted.dropDuplicates(["content"])  # repeated rows are encoded together
     counted.withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache_dir)
     return keyed.join(_stored(spark, cache_dir, version), "content", "left").select("doc_id", "n_bytes", "n_tokens")
 

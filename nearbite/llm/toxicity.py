@@ -120,16 +120,25 @@ def _dictionary(texts: list[str], size: int) -> bytes:
 
 
 def calibrate(model: CompressionModel, evidence: np.ndarray, toxic: np.ndarray) -> CompressionModel:
-    """Fit the logistic curve by Newton's method with a small penalty; classes keep their natural shares."""
+    """Fit the logistic curve by Newton's method with a small penalty; classes keep their natural shares.
+
+    More evidence never lowers a score: measures that would do so are left out.
+    """
     if not model.toxic or len(set(toxic.tolist())) < 2:
         return CompressionModel()
     centre, scale = evidence.mean(axis=0), evidence.std(axis=0) + 1e-9
-    x, w = np.column_stack([(evidence - centre) / scale, np.ones(len(evidence))]), np.zeros(evidence.shape[1] + 1)
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (toxic - p) - w
-        w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w)), slope)
-    return CompressionModel(model.toxic, model.ordinary, centre.tolist(), scale.tolist(), w.tolist())
+    x = np.column_stack([(evidence - centre) / scale, np.ones(len(evidence))])
+    used = np.ones(x.shape[1], bool)
+    while True:
+        part, w = x[:, used], np.zeros(used.sum())
+        for _ in range(25):
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            w += np.linalg.solve((part * (p * (1 - p))[:, None]).T @ part + np.eye(len(w)), part.T @ (toxic - p) - w)
+        weights = np.zeros(x.shape[1])
+        weights[used] = w
+        if (weights[:-1] >= 0).all():
+            return CompressionModel(model.toxic, model.ordinary, centre.tolist(), scale.tolist(), weights.tolist())
+        used[:-1] &= weights[:-1] > 0
 
 
 def fit(docs: DataFrame, labels: DataFrame, learnable: Column, per_class: int = 1500) -> CompressionModel:
