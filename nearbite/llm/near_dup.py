@@ -9,8 +9,8 @@ confirmed on their full sets.
 
 Groups of copies may be huge, so a node is first compared with the smallest
 nodes of its bands only. Bands whose nodes are then still in several groups are
-compared in full across groups, in blocks of bounded size that return one link
-for each node and group. So no connection is lost and no list of pairs is made.
+compared in full across groups, in blocks of bounded size that return only
+links that join groups. So no connection is lost and no list of pairs is made.
 """
 
 from __future__ import annotations
@@ -141,16 +141,17 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def links_across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """One link ``a, b`` for each node outside the largest component and each other component that it has a link to."""
-    components, nodes = rows["component"].to_numpy(), rows["node"].to_numpy()
-    names, sizes = np.unique(components, return_counts=True)
+    """Links ``a, b`` that join all components of these rows that have a link, and no more than that takes."""
+    nodes = rows["node"].to_numpy()
+    _, group, sizes = np.unique(rows["component"].to_numpy(), return_inverse=True, return_counts=True)
     links: list[tuple[int, int]] = []
-    if len(names) > 1:
-        sketches = np.array(rows["sketch"].tolist(), np.int64).view(np.uint64)  # bits of signed values count differently
+    if len(sizes) > 1:
+        # Bits of signed values would be counted differently.
+        sketches = np.array(rows["sketch"].tolist(), np.int64).view(np.uint64)
         sets = [np.sort(s) for s in rows["shingles"]]
         limit = most_differing_bits(percent / 100)
-        for k in np.flatnonzero(components != names[sizes.argmax()]):
-            others = np.flatnonzero(components != components[k])
+        for k in np.flatnonzero(group != sizes.argmax()):
+            others = np.flatnonzero(group != group[k])
             near = others[np.bitwise_count(sketches[others] ^ sketches[k]).sum(axis=1) <= limit]
             if not len(near):
                 continue
@@ -159,8 +160,9 @@ def links_across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
             lengths = np.array([len(sets[j]) for j in near])
             common = np.add.reduceat(found, np.cumsum(lengths) - lengths, dtype=np.int64)
             linked = near[100 * common >= percent * (lengths + len(sets[k]) - common)]
-            _, first = np.unique(components[linked], return_index=True)
+            joined, first = np.unique(group[linked], return_index=True)
             links += [(int(nodes[k]), int(nodes[j])) for j in linked[first]]
+            group[np.isin(group, joined)] = group[k]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
