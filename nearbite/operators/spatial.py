@@ -67,8 +67,9 @@ def cell_size_for(radius_km: float) -> float:
     return float(min(30.0, max(0.05, deg)))
 
 
-def _point_cells(points: DataFrame, cell_deg: float) -> DataFrame:
-    n_lon = int(math.ceil(360.0 / cell_deg))
+def _point_cells(points: DataFrame, n_lon: int) -> DataFrame:
+    """Add each point's cell in a grid of ``n_lon`` equal columns around the globe."""
+    cell_deg = 360.0 / n_lon
     lon_idx = F.floor((F.col("longitude") + 180.0) / cell_deg).cast("int")
     return points.select(
         "*",
@@ -77,7 +78,7 @@ def _point_cells(points: DataFrame, cell_deg: float) -> DataFrame:
     )
 
 
-def _origin_cells(origins: DataFrame, radius_col: str, cell_deg: float) -> DataFrame:
+def _origin_cells(origins: DataFrame, radius_col: str, n_lon: int) -> DataFrame:
     """Explode each origin into the grid cells its padded circle may touch.
 
     The per-origin cell list is built with JVM expressions; its size depends on
@@ -85,8 +86,7 @@ def _origin_cells(origins: DataFrame, radius_col: str, cell_deg: float) -> DataF
     themselves (a full circle takes the every-longitude branch), so an origin
     lists each cell once.
     """
-    n_lon = int(math.ceil(360.0 / cell_deg))
-    n_lat = int(math.ceil(180.0 / cell_deg))
+    cell_deg = 360.0 / n_lon
     # Degrees of latitude per km of geodesic at most, with a 1% margin.
     pad = 1.01 / math.radians(1.0) / MIN_MERIDIAN_RADIUS_KM
     lat = F.col("o_lat")
@@ -99,7 +99,7 @@ def _origin_cells(origins: DataFrame, radius_col: str, cell_deg: float) -> DataF
         F.least(F.lit(180.0), F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) * 1.01 + 1e-6)
     )
     cy_lo = F.floor((lat_lo + 90.0) / cell_deg).cast("int")
-    cy_hi = F.least(F.floor((lat_hi + 90.0) / cell_deg).cast("int"), F.lit(n_lat - 1))
+    cy_hi = F.floor((lat_hi + 90.0) / cell_deg).cast("int")
     cx_lo = F.floor((F.col("o_lon") - span + 180.0) / cell_deg).cast("int")
     cx_hi = F.floor((F.col("o_lon") + span + 180.0) / cell_deg).cast("int")
     all_lon = span >= 180.0
@@ -140,8 +140,10 @@ def radius_join(
     points = points.where(valid_coordinates("latitude", "longitude"))
     if cell_deg is None:
         cell_deg = 0.5
-    left = _origin_cells(origins, radius_col, cell_deg)
-    right = _point_cells(points, cell_deg)
+    # Whole columns only: a narrower last one would shift every range that wraps at ±180°.
+    n_lon = math.ceil(360.0 / cell_deg)
+    left = _origin_cells(origins, radius_col, n_lon)
+    right = _point_cells(points, n_lon)
     pairs = left.join(right, on=["_cy", "_cx"], how="inner").drop("_cy", "_cx")
     if max_radius_km is None:
         max_radius_km = origins.agg(F.max(radius_col)).first()[0] or 0.0
@@ -166,7 +168,7 @@ def nearest_k(
     radius. An origin is settled once its circle holds at least ``k`` points,
     since every point outside is farther than every point inside; the last
     level covers the whole ellipsoid. Each level keeps only the top ``k`` per
-    origin (a group limit applied before the shuffle) plus a per-origin count,
+    origin (a group limit applied before the shuffle)
     and checkpoints that small result, so no level is ever recomputed and the
     plan does not grow with depth. Returns ``origin_key, rank, key_col,
     distance_col``.
@@ -203,16 +205,14 @@ def _search(origins, points, key_col, k, origin_key, distance_col, first_radius_
                 Window.partitionBy(origin_key).orderBy(F.col(distance_col), F.col(key_col))
             ),
         ).where(F.col("rank") <= k)
-        counts = found.groupBy(origin_key).agg(F.count(F.lit(1)).alias("_n"))
         # At most k rows per origin still searching: small, and frozen so later
         # levels build on a stored table instead of recomputing this one.
-        best = freeze(ranked.join(counts, origin_key))
+        best = freeze(ranked)
         if last:
             settled.append(best)
             break
-        done_rows = best.where(F.col("_n") >= k)
-        settled.append(done_rows)
-        done = done_rows.select(origin_key).distinct()
+        done = best.where(F.col("rank") == k).select(origin_key)
+        settled.append(best.join(done, origin_key, "left_semi"))
         settled_count += done.count()
         if settled_count >= total:
             break

@@ -103,3 +103,12 @@ def test_matrix_sums_repeated_ratings(spark):
     assert cells == {(0, 0): (9, 2), (1, 1): (3, 1)}
     vec = {r["user_idx"]: (r["size"], r["indices"], r["values"]) for r in rating_vectors(indexed).collect()}
     assert vec == {0: (2, [0], [9.0]), 1: (2, [1], [3.0])}
+
+
+def test_nearest_neighbours_across_the_date_line(spark):
+    # Cells that do not divide 360 degrees evenly would hide the nearer point.
+    origin = spark.createDataFrame([(1, 0.0, 177.2)], "origin_id long, o_lat double, o_lon double")
+    rows = [("across", 0.0, -179.95), ("same side", 0.0, 174.33), ("pole", 90.0, 0.0)]
+    points = spark.createDataFrame(rows, "business_id string, latitude double, longitude double")
+    found = sorted((r["rank"], r["business_id"]) for r in nearest_k(origin, points, "business_id", 3).collect())
+    assert found == [(1, "across"), (2, "same side"), (3, "pole")]
