@@ -13,6 +13,7 @@ from nearbite.sources.csv import (
     parse_business_lines,
     read_csv,
     validate_reviews,
+    split_quoted_fields,
     write_csv,
 )
 from nearbite.sources.profiles import parse_profile_json, profile_ratings, quarantine_entries
@@ -91,6 +92,13 @@ def test_multiline_record_and_quarantine(spark):
     assert [(r["line_no"], r["field_count"]) for r in result.quarantine.collect()] == [(5, 2)]
 
 
+def test_long_fields_are_split(spark):
+    plain, quoted = "x" * 100_000, '"' + "y," * 50_000 + '"'
+    lines = spark.createDataFrame([(f"id,{plain},{quoted},last",), ('a,b,"' + "z" * 100_000,)], "line string")
+    got = [r[0] for r in lines.select(split_quoted_fields("line")).collect()]
+    assert got == [["id", plain, quoted, "last"], ["a", "b", '"' + "z" * 100_000]]
+
+
 def test_review_validation_collapses_copies(spark):
     rows = [("r1", "u", "b", 5), ("r1", "u", "b", 5), ("r2", "u", "b", None), ("r3", "u", "b", 6), ("r4", "u", "b", 1)]
     df = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars int")
@@ -101,11 +109,12 @@ def test_review_validation_collapses_copies(spark):
 
 def test_csv_round_trip_keeps_text_exact(spark, scratch_dir):
     # Made-up review texts with quotes, separators, line breaks, blanks, emoji and CJK.
-    texts = ['Said "hi",\nthen left', "a\r\nb\tc", "  padded  ", "", None, "😀 美味しい", '""', ",", "line\rreturn"]
+    texts = ["\\N", "null", 'Said "hi",\nthen left', "a\r\nb\tc", "  padded  ", "", None, "😀 美味しい", '""', ",", "line\rreturn"]
     rows = [(f"r{i}", "u", "b", 3, None, t, 0, None, 1) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, REVIEWS_SCHEMA)
-    write_csv(df, f"{scratch_dir}/out")
-    back = read_csv(spark, f"{scratch_dir}/out", REVIEWS_SCHEMA)
+    write_csv(df.limit(1), f"{scratch_dir}/out")
+    marker = write_csv(df, f"{scratch_dir}/out", mode="overwrite")
+    back = read_csv(spark, f"{scratch_dir}/out", REVIEWS_SCHEMA, marker)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
