@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,3 +68,25 @@ def freeze(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename folder ``source`` to ``target``; False if ``target`` exists, whose content then stays as it is.
+
+    A plain rename onto an existing folder would move ``source`` inside it and
+    report success, so two writers of one version would both believe they won.
+    """
+    jvm = spark._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    src, dst = hadoop.Path(source), hadoop.Path(target)
+    conf = spark._jsc.hadoopConfiguration()
+    dst.getFileSystem(conf).mkdirs(dst.getParent())
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = getattr(hadoop, "Options$Rename").NONE
+    try:
+        hadoop.FileContext.getFileContext(dst.getFileSystem(conf).getUri(), conf).rename(src, dst, options)
+    except Py4JJavaError as failed:
+        if failed.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            return False
+        raise
+    return True

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbite.functions.ratings import truncate_stars
-from nearbite.session import scratch_path
+from nearbite.session import rename_new, scratch_path
 from nearbite.sources.profiles import profile_entries
 from nearbite.sources.tables import Tables
 
@@ -96,11 +96,15 @@ def merge_profiles(
 ) -> int:
     """Merge a batch of profile rows into the store; returns the committed version number.
 
-    ``buckets`` is fixed when the store is created; later merges must pass
-    the same value.
+    ``buckets`` is fixed when the store is created and kept with it; a merge
+    with another value raises, since it would look for users in the wrong buckets.
     """
     version = latest_version(spark, store)
     manifest = _manifest(spark, store, version)
+    if version:
+        created_with = spark.read.parquet(f"{store}/v={version:06d}/buckets").first()["buckets"]
+        if created_with != buckets:
+            raise ValueError(f"{store} has {created_with} buckets, not {buckets}")
     batch = profiles.where(F.col("user_id").isNotNull()).withColumn("bucket", _bucket(buckets))
     touched = {r[0] for r in batch.select("bucket").distinct().collect()}
     old_users, old_ratings = _read_buckets(spark, manifest, touched)
@@ -132,19 +136,17 @@ def merge_profiles(
     spark.createDataFrame(entries_out, "bucket int, folder string").coalesce(1).write.mode(
         "errorifexists"
     ).parquet(f"{attempt}/manifest")
-    src, fs = _fs(spark, attempt)
-    dst, _ = _fs(spark, f"{store}/v={nxt:06d}")
-    if not fs.rename(src, dst):
+    spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{attempt}/buckets")
+    if not rename_new(spark, attempt, f"{store}/v={nxt:06d}"):
         raise RuntimeError(f"version {nxt} of {store} was committed concurrently; merge again")
     return nxt
 
 
 def profile_ratings_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Merge all profiles into a ratings store (twice: the second merge changes nothing)."""
+    """Merge all profiles into a ratings store and return the ratings it then holds."""
     t = Tables(spark, tables_dir)
     path = store or scratch_path(spark, "ratings_store")
     merge_profiles(spark, path, t.profiles)
-    merge_profiles(spark, path, t.profiles)
     return current_ratings(spark, path)
 
 

@@ -5,8 +5,7 @@ checkpoint folder and writes through a sink that makes replays harmless:
 
 * row streams append to a Parquet file sink, whose commit log gives
   exactly-once output across restarts;
-* the monthly review count is a watermarked streaming aggregation in update
-  mode; every micro-batch appends the changed counts, tagged with its batch
+* the monthly review count is a streaming aggregation in update mode; every micro-batch appends the changed counts, tagged with its batch
   id, to a change log, and the current table is the latest count per key
   (``compact_counts`` stores a snapshot so reads need not scan every batch);
 * the new-user recommender folds each micro-batch's users into a fixed
@@ -33,12 +32,10 @@ from nearbite.plans.restaurants import (
     nearby_restaurants,
     restaurants,
 )
-from nearbite.session import scratch_path
+from nearbite.session import rename_new, scratch_path
 from nearbite.sources.profiles import profile_ratings
 from nearbite.sources.tables import PROFILES_SCHEMA, REVIEWS_SCHEMA, Tables
 
-MONTHLY_LATENESS_DAYS = 400
-
 
 def _jvm_path(spark: SparkSession, path: str):
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -84,8 +81,8 @@ def commit_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
         return
     attempt = f"{root}/_attempts/{batch_id}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(attempt)
-    ap, _ = _jvm_path(spark, attempt)
-    fs.rename(ap, tp)
+    if not rename_new(spark, attempt, target):
+        raise RuntimeError(f"batch {batch_id} of {root} was committed by another query")
 
 
 def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -181,15 +178,13 @@ def monthly_counts_query(
     businesses: DataFrame,
     changes_path: str,
     checkpoint_path: str,
-    lateness_days: int = MONTHLY_LATENESS_DAYS,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
     """Running review counts per (restaurant, month) written to a change log.
 
-    The watermark trails the newest month by ``lateness_days`` plus one month,
-    so a review up to ``lateness_days`` late still updates its month, and state
-    for older months is dropped.
+    Reviews count however late they come, so there is no watermark. The state is
+    one row per restaurant and month, as many as the table that is kept.
     """
     rest_ids = restaurants(businesses).select("business_id").distinct()
     stream = read_stream(spark, reviews_path, REVIEWS_SCHEMA, max_files_per_trigger)
@@ -197,7 +192,6 @@ def monthly_counts_query(
         stream.where(F.col("date").isNotNull())
         .select("business_id", F.trunc("date", "month").cast("timestamp").alias("month_ts"))
         .join(rest_ids, "business_id")
-        .withWatermark("month_ts", f"{lateness_days + 31} days")
         .groupBy("business_id", "month_ts")
         .agg(F.count(F.lit(1)).alias("reviews"))
     )
@@ -274,10 +268,8 @@ def compact_counts(spark: SparkSession, changes_path: str) -> int | None:
         )
     attempt = f"{changes_path}/_attempts/snapshot-{newest}-{uuid.uuid4().hex[:12]}"
     snapshot.write.mode("errorifexists").parquet(attempt)
-    src, fs = _jvm_path(spark, attempt)
-    dst, _ = _jvm_path(spark, f"{changes_path}/_snapshots/upto={newest}")
-    fs.mkdirs(dst.getParent())
-    fs.rename(src, dst)
+    # Losing to another compaction is harmless: both snapshots hold the same counts.
+    rename_new(spark, attempt, f"{changes_path}/_snapshots/upto={newest}")
     return newest
 
 

@@ -57,9 +57,9 @@ def test_monthly_counts_with_late_rows_and_restart(spark, small_dir, scratch_dir
     older = t.reviews.where((F.col("date") < cut) | F.col("date").isNull())
     newer.coalesce(1).write.parquet(f"{landing}/a")
     changes, ckpt = f"{scratch_dir}/changes", f"{scratch_dir}/ckpt"
-    monthly_counts_query(spark, f"{landing}/*", t.businesses, changes, ckpt, lateness_days=10000)
+    monthly_counts_query(spark, f"{landing}/*", t.businesses, changes, ckpt)
     older.coalesce(1).write.parquet(f"{landing}/b")
-    monthly_counts_query(spark, f"{landing}/*", t.businesses, changes, ckpt, lateness_days=10000)
+    monthly_counts_query(spark, f"{landing}/*", t.businesses, changes, ckpt)
     got = current_counts(spark, changes)
     rest = t.businesses.where(F.col("categories").contains("Restaurants")).select("business_id").distinct()
     want = (
@@ -100,12 +100,12 @@ def test_compacted_counts_equal_the_change_log(spark, small_dir, scratch_dir):
     landing = f"{scratch_dir}/landing"
     _land_in_parts(t.reviews, landing, 3)
     changes, ckpt = f"{scratch_dir}/changes", f"{scratch_dir}/ckpt"
-    monthly_counts_query(spark, landing, t.businesses, changes, ckpt, lateness_days=10000,
+    monthly_counts_query(spark, landing, t.businesses, changes, ckpt,
                          trigger={"once": True}, max_files_per_trigger=1)
     before = _rows(current_counts(spark, changes))
     assert compact_counts(spark, changes) == 0
     assert _rows(current_counts(spark, changes)) == before
-    monthly_counts_query(spark, landing, t.businesses, changes, ckpt, lateness_days=10000, max_files_per_trigger=1)
+    monthly_counts_query(spark, landing, t.businesses, changes, ckpt, max_files_per_trigger=1)
     after = _rows(current_counts(spark, changes))
     compact_counts(spark, changes)
     assert _rows(current_counts(spark, changes)) == after
