@@ -48,7 +48,6 @@ JOBS: dict[str, Job] = {
     "encode_users_sorted": ratings.encode_users_sorted,
     "encode_businesses_by_frequency": ratings.encode_businesses_by_frequency,
     "rating_matrix": ratings.rating_matrix,
-    "rating_pivot": ratings.rating_pivot,
     "user_rating_vectors": ratings.user_rating_vectors,
     "rating_histogram": ratings.rating_histogram,
     "monthly_rating_trend": ratings.monthly_rating_trend,
@@ -76,7 +75,7 @@ JOBS: dict[str, Job] = {
     "recommend_new_user": serving.recommend_new_user,
     "recs_json_export": serving.recs_json_export,
     "recs_csv_export": serving.recs_csv_export,
-    "recs_publish": serving.publish_requests,
+    "recs_publish": serving.recs_publish,
     # Streams (run until caught up).
     "local_ratings_stream": streams.local_ratings_stream,
     "profile_stream_ingest": streams.profile_stream_ingest,

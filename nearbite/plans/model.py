@@ -23,7 +23,7 @@ from nearbite.operators.encode import frequency_dictionary
 from nearbite.operators.joins import keyed_join
 from nearbite.plans.ratings import SPLIT_BUCKET_SQL
 from nearbite.plans.restaurants import LOCAL_RATINGS_SQL, local_ratings
-from nearbite.session import freeze, scratch_path
+from nearbite.session import freeze, rename_new, scratch_path
 from nearbite.sources.tables import Tables
 
 
@@ -36,25 +36,22 @@ class ALSSettings:
     reg_param: float = 0.01
     nonnegative: bool = False
     seed: int = 42
-    # Factor blocks per side; None uses the cluster's default parallelism, so
-    # every core solves a block. Fixed counts make fits repeatable across runs.
-    user_blocks: int | None = None
-    item_blocks: int | None = None
+    # Factor blocks per side, each solved by one task. The starting factors are
+    # drawn per block, so these counts belong to the model like the seed: they
+    # never follow the cluster. Raise them when a block outgrows a task's memory.
+    user_blocks: int = 10
+    item_blocks: int = 10
     checkpoint_interval: int = 10
 
     def estimator(self) -> ALS:
-        from pyspark.sql import SparkSession
-
-        spark = SparkSession.getActiveSession()
-        default = max(1, spark.sparkContext.defaultParallelism) if spark else 10
         return ALS(
             rank=self.rank,
             maxIter=self.max_iter,
             regParam=self.reg_param,
             nonnegative=self.nonnegative,
             seed=self.seed,
-            numUserBlocks=self.user_blocks or default,
-            numItemBlocks=self.item_blocks or default,
+            numUserBlocks=self.user_blocks,
+            numItemBlocks=self.item_blocks,
             checkpointInterval=self.checkpoint_interval,
             implicitPrefs=False,
             userCol="user_idx",
@@ -73,6 +70,8 @@ GRID_RANKS = (12, 13, 14)
 GRID_ITERATIONS = (18, 19, 20)
 GRID_REGULARIZATION = (0.17, 0.18, 0.19)
 FOLDS = 3
+# Grid fits run side by side, so each needs fewer blocks than a fit of its own.
+GRID_BLOCKS = 2
 
 
 @dataclass
@@ -96,9 +95,7 @@ class Recommender:
         self.model.write().save(f"{attempt}/als")
         self.users.select("user_id", "user_idx").write.mode("errorifexists").parquet(f"{attempt}/users")
         self.items.select("business_id", "item_idx").write.mode("errorifexists").parquet(f"{attempt}/items")
-        src, fs = _hadoop_path(spark, attempt)
-        dst, _ = _hadoop_path(spark, f"{path}/v={version:06d}")
-        if not fs.rename(src, dst):
+        if not rename_new(spark, attempt, f"{path}/v={version:06d}"):
             raise RuntimeError(f"model version {version} at {path} was saved concurrently; save again")
         return version
 
@@ -115,12 +112,6 @@ class Recommender:
             spark.read.parquet(f"{base}/items"),
         )
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Score (user_id, business_id) rows; pairs without both factors are dropped."""
-        encoded = pairs.join(self.users, "user_id").join(self.items, "business_id")
-        scored = self.model.transform(encoded)
-        return scored.drop("user_idx", "item_idx")
-
     def top_k_all(self, k: int) -> DataFrame:
         """Top ``k`` businesses for every user with factors: user_id, rank, business_id, score."""
         return self._long_form(self.model.recommendForAllUsers(k))
@@ -226,6 +217,39 @@ def predictions(rec: Recommender, rows: DataFrame) -> DataFrame:
     return rec.model.transform(rows)
 
 
+# Ratings' worth of trust in an offset of zero: a business or user with few ratings stays near the mean.
+ITEM_SHRINKAGE, USER_SHRINKAGE = 25, 10
+
+
+def offset_predictions(prepared: PreparedRatings, settings: ALSSettings) -> DataFrame:
+    """Test rows with ``prediction`` = training mean + business offset + user offset + factor product.
+
+    Most users have one or two ratings, from which factors alone would have to
+    learn the general level as well. So the level is taken out first: offsets are
+    shrunken mean residuals, and the factors are fitted to what they leave.
+    Rows whose user or business has no training row are dropped.
+    """
+    train = prepared.train.select("user_idx", "item_idx", "stars")
+    mean = train.agg(F.avg("stars")).first()[0]
+    if mean is None:
+        return prepared.test.withColumn("prediction", F.lit(None).cast("double")).limit(0)
+
+    def offsets(rows: DataFrame, key: str, name: str, shrinkage: int) -> DataFrame:
+        return freeze(rows.groupBy(key).agg((F.sum("rest") / (F.count("rest") + shrinkage)).alias(name)))
+
+    rest = train.withColumn("rest", F.col("stars") - F.lit(mean))
+    items = offsets(rest, "item_idx", "item_offset", ITEM_SHRINKAGE)
+    rest = rest.join(items, "item_idx").withColumn("rest", F.col("rest") - F.col("item_offset"))
+    users = offsets(rest, "user_idx", "user_offset", USER_SHRINKAGE)
+    rest = rest.join(users, "user_idx").select(
+        "user_idx", "item_idx", (F.col("rest") - F.col("user_offset")).cast("float").alias("stars")
+    )
+    model = settings.estimator().fit(freeze(rest))
+    scored = model.transform(prepared.test).join(items, "item_idx").join(users, "user_idx")
+    level = F.lit(mean) + F.col("item_offset") + F.col("user_offset")
+    return scored.withColumn("prediction", level + F.col("prediction")).drop("item_offset", "user_offset")
+
+
 def rmse_table(scored: DataFrame, label: str = "stars", prediction: str = "prediction") -> DataFrame:
     """One row: scored count and root-mean-square error (null when nothing is scored)."""
     err = F.pow(F.col(label).cast("double") - F.col(prediction).cast("double"), 2)
@@ -234,13 +258,13 @@ def rmse_table(scored: DataFrame, label: str = "stars", prediction: str = "predi
     )
 
 
-def evaluation(prepared: PreparedRatings, rec: Recommender) -> DataFrame:
-    """train_rows, test_rows, scored_rows, dropped_rows and rmse of a fitted model."""
+def evaluation(prepared: PreparedRatings, scored_test: DataFrame) -> DataFrame:
+    """train_rows, test_rows, scored_rows, dropped_rows and rmse, given the scored test rows."""
     counts = prepared.rows.agg(
         F.count(F.when(F.col("is_train"), 1)).alias("train_rows"),
         F.count(F.when(~F.col("is_train"), 1)).alias("test_rows"),
     )
-    scored = rmse_table(predictions(rec, prepared.test))
+    scored = rmse_table(scored_test)
     row_c = counts.first()
     row_s = scored.first()
     spark = prepared.rows.sparkSession
@@ -277,12 +301,13 @@ def train_and_evaluate(
     rec = fit(prepared, settings)
     out = output_dir or scratch_path(spark, "train_and_evaluate")
     rec.top_k_all(k).write.mode("errorifexists").parquet(f"{out}/top_{k}")
-    return evaluation(prepared, rec)
+    return evaluation(prepared, predictions(rec, prepared.test))
 
 
 def train_and_evaluate_regularized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The train-and-evaluate job with 10 iterations and regularization 0.1."""
-    return train_and_evaluate(spark, tables_dir, REGULARIZED_SETTINGS)
+    """Held-out RMSE of mean and offsets plus factors, with 10 iterations and regularization 0.1."""
+    prepared = local_prepared(spark, tables_dir)
+    return evaluation(prepared, offset_predictions(prepared, REGULARIZED_SETTINGS))
 
 
 def mean_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,10 +445,10 @@ def recommend_from_saved(
 
 
 def grid_settings(
-    ranks=GRID_RANKS, iterations=GRID_ITERATIONS, regs=GRID_REGULARIZATION
+    ranks=GRID_RANKS, iterations=GRID_ITERATIONS, regs=GRID_REGULARIZATION, blocks: int = GRID_BLOCKS
 ) -> list[ALSSettings]:
     return [
-        replace(BASE_SETTINGS, rank=r, max_iter=i, reg_param=g)
+        replace(BASE_SETTINGS, rank=r, max_iter=i, reg_param=g, user_blocks=blocks, item_blocks=blocks)
         for r in ranks
         for i in iterations
         for g in regs
@@ -449,12 +474,6 @@ def cross_validate(
     left off. Fits run concurrently as separate Spark jobs.
     """
     spark = prepared.rows.sparkSession
-    # Concurrent fits share the cores: each gets an equal slice as its blocks.
-    blocks = max(1, spark.sparkContext.defaultParallelism // max(1, parallelism))
-    settings = [
-        replace(s, user_blocks=s.user_blocks or blocks, item_blocks=s.item_blocks or blocks)
-        for s in settings
-    ]
     train = freeze(prepared.train.withColumn("fold", fold_of()))
     done = _finished(spark, results_dir)
     todo = [(s, f) for s in settings for f in range(folds) if _result_name(s, f) not in done]

@@ -20,6 +20,7 @@ from nearbite.plans.restaurants import (
     local_ratings,
     nearby_restaurants,
     restaurant_reviews,
+    restaurants,
     write_table,
 )
 from nearbite.session import scratch_path
@@ -27,8 +28,6 @@ from nearbite.sources.profiles import profile_ratings
 from nearbite.sources.tables import Tables
 
 SAMPLE_ROWS = 10_000
-# Largest number of business columns a wide pivot may produce.
-MAX_PIVOT_COLUMNS = 10_000
 
 
 def indexed_restaurant_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -188,29 +187,6 @@ def user_rating_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_vectors(indexed_restaurant_reviews(t.reviews, t.businesses))
 
 
-def rating_pivot(
-    spark: SparkSession, tables_dir: str, max_columns: int = MAX_PIVOT_COLUMNS
-) -> DataFrame:
-    """Wide user-by-restaurant matrix: a row per user, a column per business, missing as 0.
-
-    The column list is the distinct restaurant ids; it is counted first and the
-    job refuses to build more than ``max_columns`` columns rather than drop any.
-    Use ``rating_matrix`` for large catalogs.
-    """
-    t = Tables(spark, tables_dir)
-    rr = restaurant_reviews(t.reviews, t.businesses).select("user_id", "business_id", "stars")
-    ids = rr.select("business_id").distinct()
-    n = ids.count()
-    if n > max_columns:
-        raise ValueError(
-            f"{n} businesses exceed the {max_columns}-column limit of a wide pivot; "
-            "use the coordinate-form rating matrix instead"
-        )
-    values = sorted(r[0] for r in ids.collect())
-    wide = rr.groupBy("user_id").pivot("business_id", values).agg(F.sum("stars"))
-    return wide.fillna(0, subset=values)
-
-
 def ratings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of restaurant ratings."""
     t = Tables(spark, tables_dir)
@@ -239,10 +215,8 @@ def reviewer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Businesses that have reviews but no directory entry, with their review counts."""
     t = Tables(spark, tables_dir)
-    orphans = keyed_join(
-        t.reviews.select("business_id"), t.businesses.select("business_id").distinct(), "business_id", "left_anti"
-    )
-    return orphans.groupBy("business_id").agg(F.count(F.lit(1)).alias("review_rows"))
+    counts = t.reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("review_rows"))
+    return counts.join(t.businesses.select("business_id"), "business_id", "left_anti")
 
 
 def requested_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,6 +228,15 @@ def requested_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("review_id", "user_id", "business_id", "stars")
 
 
+def _of_restaurants(per_business: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Rows of restaurants in a table already aggregated by business.
+
+    Joining after the aggregation means that a business with a large share of
+    all reviews is combined where they are read, never shuffled whole to one task.
+    """
+    return per_business.join(restaurants(businesses).select("business_id"), "business_id", "left_semi")
+
+
 def approx_distinct_reviewers(
     spark: SparkSession, tables_dir: str, rsd: float = 0.005
 ) -> DataFrame:
@@ -268,25 +251,25 @@ def approx_reviewers_per_restaurant(
 ) -> DataFrame:
     """Approximate distinct reviewers per restaurant (HyperLogLog++ per group)."""
     t = Tables(spark, tables_dir)
-    rr = restaurant_reviews(t.reviews, t.businesses)
-    return rr.groupBy("business_id").agg(
+    estimates = t.reviews.groupBy("business_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("long").alias("users_estimate")
     )
+    return _of_restaurants(estimates, t.businesses)
 
 
 def monthly_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restaurant and calendar month: review rows, rated rows and mean stars.
 
-    Reviews without a date are left out. One partial aggregation keyed by
-    (business, month), so a busy restaurant is combined on every mapper.
+    Reviews without a date are left out.
     """
     t = Tables(spark, tables_dir)
-    rr = restaurant_reviews(t.reviews, t.businesses).where(F.col("date").isNotNull())
-    return rr.groupBy("business_id", F.trunc("date", "month").alias("month")).agg(
+    dated = t.reviews.where(F.col("date").isNotNull())
+    months = dated.groupBy("business_id", F.trunc("date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("stars").alias("rated_reviews"),
         F.avg("stars").alias("mean_stars"),
     )
+    return _of_restaurants(months, t.businesses)
 
 
 STAR_VALUES = (1, 2, 3, 4, 5)
@@ -295,16 +278,11 @@ STAR_VALUES = (1, 2, 3, 4, 5)
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reviewed restaurant, how many reviews gave each star value 1 to 5.
 
-    A pivot over a fixed list of values, so the column count never depends on
-    the data; stars outside 1..5 and nulls are not counted.
+    Stars outside 1..5 and nulls are not counted.
     """
     t = Tables(spark, tables_dir)
-    rr = restaurant_reviews(t.reviews, t.businesses).select("business_id", "stars")
-    wide = rr.groupBy("business_id").pivot("stars", list(STAR_VALUES)).agg(F.count(F.lit(1)))
-    return wide.select(
-        "business_id",
-        *[F.coalesce(F.col(str(v)), F.lit(0)).cast("long").alias(f"stars_{v}") for v in STAR_VALUES],
-    )
+    counts = [F.count(F.when(F.col("stars") == v, 1)).alias(f"stars_{v}") for v in STAR_VALUES]
+    return _of_restaurants(t.reviews.groupBy("business_id").agg(*counts), t.businesses)
 
 
 PROFILED_TABLES = ("businesses", "reviews", "profiles", "rec_requests", "business_lines", "origins")

@@ -316,7 +316,7 @@ def local_ratings_job(spark: SparkSession, tables_dir: str, output_dir: str | No
     t = Tables(spark, tables_dir)
     out = output_dir or scratch_path(spark, "local_ratings")
     table = write_table(local_ratings(t.reviews, t.businesses), f"{out}/local_ratings")
-    write_csv(table, f"{out}/local_ratings_csv")
+    write_csv(table, f"{out}/local_ratings_csv", null_marker="")
     return table
 
 
@@ -329,8 +329,7 @@ def local_restaurant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.min("distance_km").alias("distance_km"))
     )
     stats = (
-        keyed_join(t.reviews.select("business_id", "user_id", "stars"), near.select("business_id"), "business_id", "left_semi")
-        .groupBy("business_id")
+        t.reviews.groupBy("business_id")
         .agg(
             F.count(F.lit(1)).alias("reviews"),
             F.count_distinct("user_id").alias("users"),
@@ -360,13 +359,7 @@ def top_rated_nearby(
         .groupBy("business_id")
         .agg(F.min("distance_km").alias("distance_km"))
     )
-    rated = keyed_join(
-        t.reviews.select("business_id", "stars").where(F.col("stars").isNotNull()),
-        near.select("business_id"),
-        "business_id",
-        "left_semi",
-    )
-    stats = rated.groupBy("business_id").agg(
+    stats = t.reviews.where(F.col("stars").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("rated_reviews"), F.avg("stars").alias("mean_stars")
     ).where(F.col("rated_reviews") >= min_rated)
     table = stats.join(near, "business_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import urlencode
 
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -25,6 +26,7 @@ from nearbite.plans.model import (
     evaluation,
     fit,
     local_prepared,
+    predictions,
     prepare,
 )
 from nearbite.plans.ratings import indexed_restaurant_reviews, rating_vectors
@@ -97,8 +99,8 @@ def recs_csv_export(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Every user's nested top-5 list as JSON text in a headed CSV folder, read back."""
     table = recs_json_array(export_model_top_k(spark, tables_dir))
     out = output_dir or scratch_path(spark, "recs_csv")
-    write_csv(table, out)
-    return read_csv(spark, out, "user_id string, recommendations string")
+    marker = write_csv(table, out, mode="overwrite")
+    return read_csv(spark, out, "user_id string, recommendations string", marker)
 
 
 def with_idempotency_key(bodies: DataFrame) -> DataFrame:
@@ -108,12 +110,8 @@ def with_idempotency_key(bodies: DataFrame) -> DataFrame:
     )
 
 
-def publish_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The requests to send: one per user with body and idempotency key."""
-    return with_idempotency_key(recs_json_bodies(export_model_top_k(spark, tables_dir)))
-
-
-# A sender takes (user_id, body, idempotency_key) and returns an HTTP-like status code.
+# A sender takes the query string (``user_id=...``, URL-encoded), the JSON body and
+# the idempotency key of one request, and returns an HTTP-like status code.
 Sender = Callable[[str, str, str], int]
 
 
@@ -149,7 +147,7 @@ def deliver(
                 while n < attempts:
                     n += 1
                     try:
-                        status = int(sender(user_id, body, key))
+                        status = int(sender(urlencode({"user_id": user_id}), body, key))
                     except Exception:
                         status = 0
                     if 200 <= status < 300:
@@ -172,26 +170,25 @@ def deliver(
     return status
 
 
-def file_sender_factory(folder: str) -> Callable[[], Sender]:
-    """A sender that writes each request as a file named by its idempotency key.
+def recs_publish(
+    spark: SparkSession,
+    tables_dir: str,
+    sender_factory: Callable[[], Sender] | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The requests to send, one per user with body and idempotency key, and their delivery.
 
-    Meant for local runs and tests: a repeated key rewrites the same file, so
-    retries stay idempotent.
+    The requests are stored under ``output_dir`` first, so a retry sends what the
+    first attempt sent. With a ``sender_factory`` each is delivered, every user's
+    status is stored as ``delivery``, and a refused request fails the job.
     """
-
-    def factory() -> Sender:
-        import os
-
-        os.makedirs(folder, exist_ok=True)
-
-        def send(user_id: str, body: str, key: str) -> int:
-            with open(os.path.join(folder, key + ".json"), "w", encoding="utf-8") as fh:
-                fh.write(body)
-            return 200
-
-        return send
-
-    return factory
+    out = output_dir or scratch_path(spark, "publish")
+    bodies = recs_json_bodies(export_model_top_k(spark, tables_dir))
+    with_idempotency_key(bodies).write.mode("errorifexists").parquet(f"{out}/requests")
+    requests = spark.read.parquet(f"{out}/requests")
+    if sender_factory is not None:
+        deliver(requests, sender_factory, f"{out}/delivery")
+    return requests
 
 
 # ---------------------------------------------------------------------------
@@ -222,7 +219,7 @@ def recommend_for_profiles(
         F.col("business_id").isNotNull() & F.col("stars").isNotNull()
     ).select("user_id").distinct()
     top = rec.top_k_for(profile_users, k)
-    return NewUserResult(recs_map(top), evaluation(prepared, rec), rec)
+    return NewUserResult(recs_map(top), evaluation(prepared, predictions(rec, prepared.test)), rec)
 
 
 def recommend_new_user(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from nearbite.plans.model import (
     BASE_SETTINGS,
-    REGULARIZED_SETTINGS,
     Recommender,
     cross_validate,
     evaluation,
@@ -18,8 +19,11 @@ from nearbite.plans.model import (
     predictions,
     prepare,
     rmse_table,
+    train_and_evaluate_regularized,
 )
 
+from nearbite.session import rename_new
+
 
 @pytest.fixture(scope="module")
 def prepared(spark, mid_dir):
@@ -59,7 +63,7 @@ def test_predictions_are_dot_products_and_rmse_matches(prepared, fitted):
     for r in scored:
         dot = float(f[("user", r["user_id"])] @ f[("business", r["business_id"])])
         assert r["prediction"] == pytest.approx(dot, rel=1e-4, abs=1e-4)
-    ev = evaluation(prepared, fitted).first()
+    ev = evaluation(prepared, predictions(fitted, prepared.test)).first()
     assert ev["scored_rows"] == len(scored)
     assert ev["dropped_rows"] == ev["test_rows"] - ev["scored_rows"]
     want = np.sqrt(np.mean([(r["stars"] - r["prediction"]) ** 2 for r in scored]))
@@ -110,16 +114,12 @@ def test_save_and_load_give_identical_predictions(prepared, fitted, scratch_dir,
     assert a == b
 
 
-def test_regularized_model_beats_mean_on_larger_data(spark, data_root):
-    import os
-
-    path = os.path.join(data_root, "sf0.1")
-    prep = local_prepared(spark, path)
-    rec = fit(prep, REGULARIZED_SETTINGS)
-    model_rmse = evaluation(prep, rec).first()["rmse"]
-    baseline = mean_baseline_rmse(spark, path).first()["rmse"]
-    assert model_rmse is not None and baseline is not None
-    print("regularized", model_rmse, "baseline", baseline)
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_regularized_model_beats_the_mean(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    model = train_and_evaluate_regularized(spark, path).first()
+    assert model["scored_rows"] > 0
+    assert model["rmse"] < mean_baseline_rmse(spark, path).first()["rmse"]
 
 
 def test_rmse_of_known_values(spark):
@@ -135,7 +135,7 @@ def test_cold_pairs_are_dropped_and_counted(spark):
     extra = spark.createDataFrame([("b1", "only_train", 4)], "business_id string, user_id string, stars int")
     prep = prepare(ratings, always_train=extra)
     rec = fit(prep, BASE_SETTINGS)
-    ev = evaluation(prep, rec).first()
+    ev = evaluation(prep, predictions(rec, prep.test)).first()
     assert ev["train_rows"] + ev["test_rows"] == 21
 
 
@@ -210,3 +210,12 @@ def test_saving_again_adds_a_newer_version(prepared, fitted, scratch_dir, spark)
     assert other.save(path) == 2
     assert Recommender.load(spark, path).model.rank == 4
     assert Recommender.load(spark, path, version=1).model.rank == 10
+
+
+def test_only_one_writer_of_a_version_wins(spark, scratch_dir):
+    for name in ("first", "second"):
+        spark.range(1).write.parquet(f"{scratch_dir}/{name}")
+    assert rename_new(spark, f"{scratch_dir}/first", f"{scratch_dir}/store/v=1")
+    files = sorted(os.listdir(f"{scratch_dir}/store/v=1"))
+    assert not rename_new(spark, f"{scratch_dir}/second", f"{scratch_dir}/store/v=1")
+    assert sorted(os.listdir(f"{scratch_dir}/store/v=1")) == files

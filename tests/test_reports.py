@@ -70,24 +70,6 @@ def test_table_profile_matches_duckdb(spark, small_dir):
     assert got[("reviews", "date")]["data_type"] == "date"
 
 
-def test_rating_pivot_matches_coordinate_matrix(spark, small_dir):
-    wide = ratings.rating_pivot(spark, small_dir)
-    _, cells = duckdb_rows(
-        small_dir,
-        """
-        SELECT user_id, business_id, sum(stars) FROM reviews
-        WHERE business_id IN (SELECT business_id FROM businesses WHERE contains(categories, 'Restaurants'))
-        GROUP BY user_id, business_id
-        """,
-    )
-    expect = {(u, b): (s or 0) for u, b, s in cells}
-    rows = wide.collect()
-    businesses = [c for c in wide.columns if c != "user_id"]
-    assert len(rows) == len({u for u, _ in expect})
-    for r in rows:
-        for b in businesses:
-            assert r[b] == expect.get((r["user_id"], b), 0)
-
 
 def test_cluster_labels_are_in_range(spark, small_dir):
     from nearbite.plans.serving import cluster_users
@@ -95,3 +77,27 @@ def test_cluster_labels_are_in_range(spark, small_dir):
     got = cluster_users(spark, small_dir, k=4).collect()
     assert got and all(0 <= r["cluster"] < 4 for r in got)
     assert len({r["user_id"] for r in got}) == len(got)
+
+
+HOT_KEY_JOBS = [
+    ratings.approx_reviewers_per_restaurant,
+    ratings.rating_histogram,
+    ratings.monthly_rating_trend,
+    ratings.orphan_reviews,
+    restaurants.local_restaurant_summary,
+]
+
+
+@pytest.mark.parametrize("job", HOT_KEY_JOBS, ids=lambda job: job.__name__)
+def test_reviews_are_combined_before_they_are_shuffled(spark, small_dir, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scans = [k for k, line in enumerate(plan) if "reviews.parquet" in line]
+    assert scans
+    for scan in scans:
+        exchange = max(k for k in range(scan) if "Exchange" in plan[k])
+        assert any("Aggregate" in line for line in plan[exchange:scan])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+from urllib.parse import parse_qs
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +14,9 @@ from nearbite.plans.serving import (
     DeliveryFailed,
     cluster_vectors,
     deliver,
-    file_sender_factory,
     recs_json_array,
     recs_json_bodies,
+    recs_publish,
     with_idempotency_key,
 )
 
@@ -31,6 +33,35 @@ def test_json_map_keys_in_code_point_order(spark):
     assert [x["business_id"] for x in arrays["u1"]] == ["b", "_k", "Y"]
 
 
+def file_sender_factory(folder):
+    """Senders that write each request to a file named by its idempotency key."""
+
+    def factory():
+        os.makedirs(folder, exist_ok=True)
+
+        def send(query, body, key):
+            with open(os.path.join(folder, key + ".json"), "w", encoding="utf-8") as file:
+                json.dump([query, json.loads(body)], file)
+            return 200
+
+        return send
+
+    return factory
+
+
+def test_publishing_sends_every_request_and_keeps_its_status(spark, small_dir, scratch_dir):
+    sent, out = f"{scratch_dir}/sent", f"{scratch_dir}/out"
+    requests = recs_publish(spark, small_dir, file_sender_factory(sent), out).collect()
+    assert requests
+    for r in requests:
+        assert r["idempotency_key"] == hashlib.md5(f"{r['user_id']}|{r['body']}".encode()).hexdigest()
+        with open(f"{sent}/{r['idempotency_key']}.json", encoding="utf-8") as file:
+            query, body = json.load(file)
+        assert parse_qs(query) == {"user_id": [r["user_id"]]} and body == json.loads(r["body"])
+    statuses = spark.read.parquet(f"{out}/delivery").collect()
+    assert {(s["user_id"], s["status"]) for s in statuses} == {(r["user_id"], 200) for r in requests}
+
+
 def test_delivery_is_idempotent_and_recorded(spark, scratch_dir):
     top = spark.createDataFrame(TOP, "user_id string, rank int, business_id string, score float")
     req = with_idempotency_key(recs_json_bodies(top))
