@@ -47,17 +47,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
 _SEEDS = _mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-@functools.lru_cache(maxsize=200_000)
-def _word_hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
-
-
 def shingles(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of the text's runs of ``size`` words, A-Z lower-cased; fewer words are one run."""
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_word_hash, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     size = min(size, len(words))
     runs = np.zeros(len(words) - size + 1, np.uint64)
     for k in range(size):
