@@ -32,9 +32,9 @@ _NEVER = 1 << 60
 # Stands for the end of a word; no byte maps to it.
 _END = "\n"
 # Words and their encodings come from pieces of text, so most are met again soon.
-_WORDS = 200_000
+_WORDS = 100_000
 # Remembered compatibility answers and pieces of text per worker: bounds on memory, not on results.
-_MEMORY = 600_000
+_MEMORY = 400_000
 
 
 class _Compatible(dict):
