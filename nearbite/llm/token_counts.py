@@ -44,6 +44,10 @@ def count_tokens(
     text = F.coalesce(F.col("text"), F.lit(""))
     digest = F.unhex(F.sha2(normalise(text), 256))
     keyed = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("content"))
+    # Digests are needed before and after the counting; stored, they are computed once.
+    keyed_path = scratch_path(spark, "digests")
+    keyed.write.parquet(keyed_path)
+    keyed = spark.read.parquet(keyed_path)
     one_each = keyed.groupBy("content").agg(F.min("doc_id").alias("first_id"))
     missing = one_each.join(_stored(spark, cache_dir, version), "content", "left_anti")
     texts = docs.select("doc_id", text.alias("text"), digest.alias("content"))
