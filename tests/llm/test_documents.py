@@ -164,3 +164,20 @@ def test_shingles_of_short_texts(text):
     n = len(text.split())
     runs = {tuple(text.split()[k : k + 3]) for k in range(max(1, n - 2))} if n else set()
     assert len(near_dup.shingles(text, 3)) == len(runs)
+
+
+def test_passages_inside_longer_lines_are_deleted(spark):
+    passage = words(60)
+    first, second = passage[: passage.index(" ", 150)], passage[passage.index(" ", 150) + 1 :]
+    rows = [
+        (1, f"{words(30)} {passage} {words(30)}"),
+        (2, f"own start {passage} own end\nnext line"),
+        (3, f"third {first}\n\n{second} ending"),
+        (4, f"own line\n{passage}"),
+        (5, f"fifth {' '.join(passage.split()[:49])} last"),
+    ]
+    got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.remove_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {
+        1: (rows[0][1], None), 2: ("own start own end\nnext line", [0]), 3: ("third\nending", [0, 1, 2]),
+        4: ("own line", [1]), 5: (rows[4][1], None),
+    }
