@@ -13,10 +13,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import urlencode
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearbite.plans.model import (
@@ -254,8 +255,8 @@ def recommend_new_user(
 # Fold-in: factors for arriving users without refitting the model.
 # ---------------------------------------------------------------------------
 
-# Largest candidate set scored from a broadcast factor matrix (rows x rank floats).
-MAX_BROADCAST_CANDIDATES = 1_000_000
+# Rows in a block of factors: blocks of users meet blocks of candidates in one matrix product.
+BLOCK_ROWS = 1024
 
 
 def fold_in(rec: Recommender, ratings: DataFrame, reg_param: float) -> DataFrame:
@@ -276,8 +277,6 @@ def fold_in(rec: Recommender, ratings: DataFrame, reg_param: float) -> DataFrame
     rank = rec.model.rank
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        import numpy as np
-
         y = np.stack(pdf["features"].to_numpy()).astype(np.float64)
         r = pdf["stars"].to_numpy(dtype=np.float64)
         a = y.T @ y + reg_param * len(r) * np.eye(rank)
@@ -287,52 +286,49 @@ def fold_in(rec: Recommender, ratings: DataFrame, reg_param: float) -> DataFrame
     return rated.groupBy("user_id").applyInPandas(solve, "user_id string, features array<float>")
 
 
-def top_k_among(
-    users: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    max_candidates: int = MAX_BROADCAST_CANDIDATES,
-) -> DataFrame | None:
-    """Top ``k`` candidates per user by factor dot product; None above ``max_candidates``.
+def _factor_blocks(rows: DataFrame, key: str, name: str, size: int) -> DataFrame:
+    """Rows ``key, features`` packed into arrays ``<name>_ids`` and ``<name>_factors`` of up to ``size`` rows."""
+
+    def pack(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), size):
+                part = pdf.iloc[start : start + size].sort_values(key)
+                factors = np.stack(part["features"].to_numpy()).astype(np.float32)
+                yield pd.DataFrame({f"{name}_ids": [part[key].tolist()], f"{name}_factors": [factors.tobytes()]})
+
+    return rows.select(key, "features").mapInPandas(pack, f"{name}_ids array<string>, {name}_factors binary")
+
+
+def top_k_among(users: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Top ``k`` candidates per user by factor dot product.
 
     ``users`` has user_id, features; ``candidates`` has business_id, features.
-    The candidate matrix is counted first and broadcast only under the bound;
-    scoring runs per batch of users on the executors. Ties go to the smaller
-    business id. Returns user_id, rank, business_id, score.
+    Each block of users is scored against each block of candidates on the
+    executors, and the best ``k`` of each pair are merged per user. Ties go to the
+    smaller business id. Returns user_id, rank, business_id, score.
     """
-    n = candidates.count()
-    if n > max_candidates:
-        return None
-    spark = users.sparkSession
-    rows = candidates.select("business_id", "features").orderBy("business_id").collect()
-    ids = [r["business_id"] for r in rows]
-    import numpy as np
-
-    matrix = np.array([r["features"] for r in rows], dtype=np.float32).reshape(len(rows), -1)
-    shared = spark.sparkContext.broadcast((ids, matrix))
 
     def score(batches):
-        cand_ids, m = shared.value
         for pdf in batches:
-            out_user, out_rank, out_id, out_score = [], [], [], []
-            if len(cand_ids):
-                x = np.stack(pdf["features"].to_numpy()).astype(np.float32)
-                scores = x @ m.T
-                for row, user in enumerate(pdf["user_id"]):
-                    # Sort by score descending, then by position (ids are sorted).
-                    order = np.lexsort((np.arange(len(cand_ids)), -scores[row]))[:k]
-                    for pos, j in enumerate(order):
-                        out_user.append(user)
-                        out_rank.append(pos + 1)
-                        out_id.append(cand_ids[j])
-                        out_score.append(float(scores[row, j]))
-            yield pd.DataFrame(
-                {"user_id": out_user, "rank": out_rank, "business_id": out_id, "score": out_score}
-            ).astype({"rank": "int32", "score": "float32"})
-
-    return users.select("user_id", "features").mapInPandas(
-        score, "user_id string, rank int, business_id string, score float"
+            for row in pdf.itertuples(index=False):
+                x = np.frombuffer(row.user_factors, np.float32).reshape(len(row.user_ids), -1)
+                y = np.frombuffer(row.item_factors, np.float32).reshape(len(row.item_ids), -1)
+                scores = x @ y.T
+                # A stable sort leaves ties in the order of ids, by which blocks are sorted.
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                yield pd.DataFrame({
+                    "user_id": np.repeat(np.asarray(row.user_ids, object), best.shape[1]),
+                    "business_id": np.asarray(row.item_ids, object)[best.ravel()],
+                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                })
+
+    pairs = _factor_blocks(users, "user_id", "user", block_rows).crossJoin(
+        _factor_blocks(candidates, "business_id", "item", block_rows)
     )
+    scored = pairs.mapInPandas(score, "user_id string, business_id string, score float")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "business_id")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("user_id", "rank", "business_id", "score")
 
 
 # ---------------------------------------------------------------------------

@@ -28,11 +28,11 @@ from nearbite.plans.model import BASE_SETTINGS, ALSSettings, Recommender, fit, p
 from nearbite.plans.serving import fold_in, top_k_among
 from nearbite.plans.restaurants import (
     LOCAL_RATINGS_SQL,
-    local_ratings,
     nearby_restaurants,
+    restaurant_reviews,
     restaurants,
 )
-from nearbite.session import rename_new, scratch_path
+from nearbite.session import freeze, rename_new, scratch_path
 from nearbite.sources.profiles import profile_ratings
 from nearbite.sources.tables import PROFILES_SCHEMA, REVIEWS_SCHEMA, Tables
 
@@ -306,37 +306,29 @@ def new_user_stream_query(
     """For each micro-batch of profiles, the top ``k`` nearby restaurants per user.
 
     The factor model is loaded from ``model_dir`` (as saved by
-    ``train_and_save_model``) or, without one, fitted once on all local
-    ratings when the query starts. Each batch folds its users' nearby ratings into user factors with
-    the item factors held fixed (the ALS user step), then scores the nearby
-    restaurants that have factors. When the candidate set is too large to
-    broadcast, the batch instead refits with its ratings and uses MLlib's
-    blocked top-k.
+    ``train_and_save_model``) or, without one, fitted once on the reviews of all
+    restaurants when the query starts. Each batch folds its users' ratings of
+    restaurants in the model, near or far, into user factors with the item factors
+    held fixed (the ALS user step), then scores the nearby restaurants that have factors.
     """
     near_ids = nearby_restaurants(businesses).select("business_id").distinct()
-    local = local_ratings(reviews, businesses)
     if model_dir:
         base = Recommender.load(spark, model_dir)
     else:
-        base_prepared = prepare(local)
+        base_prepared = prepare(restaurant_reviews(reviews, businesses))
         base = fit(base_prepared, settings, rows=base_prepared.rows)
     item_factors = base.model.itemFactors.select(F.col("id").alias("item_idx"), "features")
-    candidates = base.items.join(item_factors, "item_idx").join(near_ids, "business_id", "left_semi").select(
-        "business_id", "features"
+    candidates = freeze(
+        base.items.join(item_factors, "item_idx").join(near_ids, "business_id", "left_semi").select("business_id", "features")
     )
     stream = read_stream(spark, profiles_path, PROFILES_SCHEMA, max_files_per_trigger)
 
     def recommend(batch: DataFrame, batch_id: int) -> None:
-        ratings = profile_ratings(batch, with_time=True)
-        nearby_ratings = ratings.join(near_ids, "business_id", "left_semi").where(F.col("stars").isNotNull())
-        if nearby_ratings.isEmpty():
+        ratings = profile_ratings(batch, with_time=True).where(F.col("stars").isNotNull())
+        if ratings.isEmpty():
             return
-        users = nearby_ratings.groupBy("user_id").agg(F.max("submitted_at").alias("submitted_at"))
-        factors = fold_in(base, nearby_ratings.drop("submitted_at"), settings.reg_param)
-        top = top_k_among(factors, candidates, k)
-        if top is None:
-            prepared = prepare(local, always_train=nearby_ratings.drop("submitted_at"))
-            top = fit(prepared, settings).top_k_for(users.select("user_id"), k)
+        users = ratings.groupBy("user_id").agg(F.max("submitted_at").alias("submitted_at"))
+        top = top_k_among(fold_in(base, ratings.drop("submitted_at"), settings.reg_param), candidates, k)
         result = top.join(users, "user_id").select("user_id", "submitted_at", "rank", "business_id", "score")
         commit_batch_once(result, output_path, batch_id)
 

@@ -198,7 +198,8 @@ def test_top_k_among_matches_numpy(spark, fitted):
         scores = sorted(((-float(x @ f), b) for b, f in cand_rows))[:3]
         mine = sorted((r["rank"], r["business_id"]) for r in got if r["user_id"] == u["user_id"])
         assert [b for _, b in mine] == [b for _, b in scores]
-    assert top_k_among(users, cands, 3, max_candidates=1) is None
+    in_blocks = top_k_among(users, cands, 3, block_rows=2).select("user_id", "rank", "business_id").collect()
+    assert sorted(in_blocks) == sorted((r["user_id"], r["rank"], r["business_id"]) for r in got)
 
 
 def test_saving_again_adds_a_newer_version(prepared, fitted, scratch_dir, spark):

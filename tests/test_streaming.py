@@ -93,6 +93,28 @@ def test_new_user_stream_recommends_nearby_restaurants(spark, small_dir, scratch
         assert all(a >= b for a, b in zip(scores, scores[1:]))
 
 
+def test_new_user_stream_answers_users_who_only_rated_far_restaurants(spark, small_dir, scratch_dir):
+    from nearbite.plans.restaurants import nearby_restaurants, restaurant_reviews
+    from nearbite.sources.tables import PROFILES_SCHEMA
+    from nearbite.streaming.jobs import NEW_USER_RECS_SCHEMA, new_user_stream_query, read_committed
+
+    t = Tables(spark, small_dir)
+    near = nearby_restaurants(t.businesses).select("business_id")
+    rated = restaurant_reviews(t.reviews, t.businesses).where("stars is not null")
+    far = rated.join(near, "business_id", "left_anti").first()["business_id"]
+    # The user is made up for the test.
+    profile = t.profiles.limit(1).select(
+        *(F.lit("far-away").alias(c) if c == "user_id"
+          else F.from_json(F.lit(f'[{{"business_id": "{far}", "stars": 5}}]'), PROFILES_SCHEMA[c].dataType).alias(c) if c == "reviews"
+          else F.col(c) for c in PROFILES_SCHEMA.fieldNames())
+    )
+    landing = f"{scratch_dir}/landing"
+    profile.write.parquet(landing)
+    new_user_stream_query(spark, landing, t.reviews, t.businesses, f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    got = read_committed(spark, f"{scratch_dir}/out", NEW_USER_RECS_SCHEMA).collect()
+    assert sorted(r["rank"] for r in got) == [1, 2, 3, 4, 5] and {r["user_id"] for r in got} == {"far-away"}
+
+
 def test_compacted_counts_equal_the_change_log(spark, small_dir, scratch_dir):
     from nearbite.streaming.jobs import compact_counts
 
