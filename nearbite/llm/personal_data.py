@@ -1,8 +1,8 @@
 """Personal data in texts: formats that can be checked, and identifiers met in the same contexts.
 
 Emails, IP addresses, card and phone numbers are found by their formats. These
-seeds show in which contexts the corpus writes identifiers: after which two
-words, and behind which letters. Contexts and the identifiers in them form a
+seeds show in which contexts the corpus writes identifiers: after and before
+which two words, and behind which letters. Contexts and the identifiers in them form a
 graph. Over some rounds contexts are rated by their identifiers and identifiers
 by their contexts, starting from the seeds; well-rated contexts then reveal
 identifiers in other formats.
@@ -26,18 +26,37 @@ FORMATS = {
 }
 # Words with a digit, which is what identifiers in unknown formats look like.
 _CODE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Characters to each side of a match in which its neighbouring words are looked for.
+_SIDE = 80
 # Texts without this can't hold the kind.
 _NEEDS = {"email": "@", "phone": "+"}
 
 
 def found(text: Column, pattern: str) -> Column:
-    """All matches as structs of ``start`` and ``end`` in code points, ``value`` and the text ``before`` it."""
+    """All matches as structs of ``start`` and ``end`` in code points, ``value``, and some text to its ``left`` and ``right``."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    matches = F.filter(pieces, lambda p: p["value"].isNotNull())
+
+    def with_sides(all_pieces: Column) -> Column:
+        def sides(p: Column, k: Column) -> Column:
+            # Neighbouring matches are words of the text too.
+            at = {step: F.get(all_pieces, k + step) for step in (-2, -1, 1, 2)}
+            left = [at[-2]["value"], at[-1]["before"], at[-1]["value"], p["before"]]
+            right = [at[1]["before"], at[1]["value"], at[2]["before"], at[2]["value"]]
+            return F.struct(
+                F.length(p["before"]).alias("gap"),
+                p["value"].alias("value"),
+                F.right(F.concat_ws("", *(F.right(x, F.lit(_SIDE)) for x in left)), F.lit(_SIDE)).alias("left"),
+                F.left(F.concat_ws("", *(F.left(x, F.lit(_SIDE)) for x in right)), F.lit(_SIDE)).alias("right"),
+            )
+
+        return F.filter(F.transform(all_pieces, sides), lambda p: p["value"].isNotNull())
+
+    # The array of one binds the pieces to a name, so that they are computed once.
+    matches = F.get(F.transform(F.array(pieces), with_sides), F.lit(0))
     ends = F.aggregate(
         matches,
         F.array(F.lit(0)),
-        lambda ends, m: F.array_append(ends, F.element_at(ends, -1) + F.length(m["before"]) + F.length(m["value"])),
+        lambda ends, m: F.array_append(ends, F.element_at(ends, -1) + m["gap"] + F.length(m["value"])),
     )
     return F.transform(
         F.arrays_zip(matches.alias("m"), F.slice(ends, 2, F.size(matches)).alias("end")),
@@ -45,7 +64,8 @@ def found(text: Column, pattern: str) -> Column:
             (x["end"] - F.length(x["m"]["value"])).alias("start"),
             x["end"].alias("end"),
             x["m"]["value"].alias("value"),
-            x["m"]["before"].alias("before"),
+            x["m"]["left"].alias("left"),
+            x["m"]["right"].alias("right"),
         ),
     )
 
@@ -69,11 +89,21 @@ def _valid(kind: str, value: Column) -> Column:
     return F.length(digits).between(8, 15) if kind == "phone" else F.lit(True)
 
 
+def _around(m: Column) -> list[Column]:
+    """The contexts ``after`` and ``next``: two words to the left and two to the right of a match."""
+    left = F.rtrim(F.regexp_replace(m["left"], r"\s++", " "))
+    right = F.ltrim(F.regexp_replace(F.regexp_replace(m["right"], r"^\S++", ""), r"\s++", " "))
+    return [
+        F.concat(F.lit("after "), F.substring_index(left, " ", -2)).alias("after"),
+        F.concat(F.lit("next "), F.substring_index(right, " ", 2)).alias("next"),
+    ]
+
+
 def _spans(text: Column, kind: str) -> Column:
     valid = F.filter(found(text, FORMATS[kind]), lambda m: _valid(kind, m["value"]))
-    spans = F.transform(valid, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+    spans = F.transform(valid, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), *_around(m)))
     may = F.contains(text, F.lit(_NEEDS[kind])) if kind in _NEEDS else text.rlike("[0-9]")
-    return F.when(may, spans).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int>>"))
+    return F.when(may, spans).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,value:string,after:string,next:string>>"))
 
 
 def _codes(text: Column) -> Column:
@@ -83,7 +113,7 @@ def _codes(text: Column) -> Column:
         lambda m: F.struct(
             m["start"].alias("start"),
             F.regexp_replace(m["value"], "[^A-Za-z0-9]++$", "").alias("value"),
-            F.concat(F.lit("after "), F.substring_index(F.rtrim(F.regexp_replace(F.right(m["before"], F.lit(80)), r"\s++", " ")), " ", -2)).alias("after"),
+            *_around(m),
             F.concat(F.lit("behind "), F.regexp_extract(m["value"], "^[^0-9]*+", 0)).alias("behind"),
         ),
     )
@@ -127,14 +157,17 @@ def personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     base = F.concat(*(_spans(text, kind) for kind in FORMATS))
     codes = F.when(text.rlike("[0-9]"), _codes(text))
-    docs.select("doc_id", F.xxhash64(text).alias("digest"), base.alias("base"), codes.alias("codes")).write.parquet(path)
-    read = spark.read.parquet(path)
+    docs.select("doc_id", F.xxhash64(text).alias("digest"), base.alias("seeds"), codes.alias("codes")).write.parquet(path)
+    base = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    read = spark.read.parquet(path).withColumn("base", base)
 
     overlapping = F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("c.start")))
     mentions = read.select("doc_id", "digest", "base", F.explode("codes").alias("c")).distinct()
     mentions = mentions.withColumn("end", F.col("c.start") + F.length("c.value")).withColumn("kind", F.get(overlapping, F.lit(0))["kind"])
-    contexts = F.explode(F.array("c.after", "c.behind")).alias("context")
-    new = discover(mentions.select("c.value", contexts, "kind").where("context != 'behind '"))
+    # Known identifiers teach as a whole, with blanks or without digits too.
+    seeds = read.select(F.explode("seeds").alias("s")).select("s.value", F.explode(F.array("s.after", "s.next")).alias("context"), "s.kind")
+    contexts = F.explode(F.array("c.after", "c.next", "c.behind")).alias("context")
+    new = discover(mentions.select("c.value", contexts, "kind").unionByName(seeds).where("context not in ('behind ', 'next ')"))
     placed = mentions.where("kind is null").withColumn("value", F.col("c.value")).drop("kind").join(new, "value")
     more = placed.groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("d")).agg(
         F.collect_set(F.struct("kind", F.col("c.start").alias("start"), "end")).alias("more")

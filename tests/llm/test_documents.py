@@ -181,3 +181,15 @@ def test_passages_inside_longer_lines_are_deleted(spark):
         1: (rows[0][1], None), 2: ("own start own end\nnext line", [0]), 3: ("third\nending", [0, 1, 2]),
         4: ("own line", [1]), 5: (rows[4][1], None),
     }
+
+
+def test_identifiers_with_blanks_or_without_digits_teach_contexts(spark):
+    phones = [f"+1 (555) 010-01{k}" for k in range(10, 22)]
+    mails = [f"{name}@mail.example" for name in VOCABULARY[:12]]
+    rows = [(k, f"{words(5)} 77 please call {p} {words(4)}") for k, p in enumerate(phones)]
+    rows += [(20 + k, f"{words(5)} {m}, wrote this {words(4)}") for k, m in enumerate(mails)]
+    rows += [(50, f"{words(5)} please call EXT-9876-XZ {words(4)}"), (51, f"{words(5)} user-48151623 wrote this {words(4)}")]
+    texts = dict(rows)
+    spans = personal_data.personal_data(frame(spark, rows)).where("size(spans) > size(base)").collect()
+    found = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"] : s["end"]]) for s in r["spans"]] for r in spans}
+    assert found == {50: [("phone", "EXT-9876-XZ")], 51: [("email", "user-48151623")]}
