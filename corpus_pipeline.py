@@ -28,9 +28,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    gone = near_dup.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(gone.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left_anti")
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    Documents are told apart by id and text, so an id that different texts share, or
+    none at all, does no harm. Of rows equal in both one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    keyed = docs.withColumn("_key", key)
+    path = scratch_path(spark, "near-duplicates")
+    groups = near_dup.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("_key"))
+    groups.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1").write.parquet(path)
+    found = spark.read.parquet(path)
+    single = keyed.join(found.select("_key").hint("shuffle_hash"), "_key", "left_anti")
+    repeated = keyed.join(found.where("kept").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from nearbite.llm import decontaminate, line_dedup, near_dup, personal_data, toxicity, warc
 
 SCHEMA = "doc_id long, text string, node string, digest string, removed_lines string"
@@ -193,3 +194,11 @@ def test_identifiers_with_blanks_or_without_digits_teach_contexts(spark):
     spans = personal_data.personal_data(frame(spark, rows)).where("size(spans) > size(base)").collect()
     found = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"] : s["end"]]) for s in r["spans"]] for r in spans}
     assert found == {50: [("phone", "EXT-9876-XZ")], 51: [("email", "user-48151623")]}
+
+
+def test_pipeline_tells_documents_with_one_id_apart(spark):
+    text, other, third = words(100), words(100), words(100)
+    rows = [(1, text), (2, f"{text} more"), (2, other), (None, f"{text} again"), (None, third), (3, words(90)), (4, None)]
+    rows += [rows[5], rows[5]]
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows), "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[5], rows[6]], key=str)
