@@ -126,7 +126,8 @@ def _near_in_block(cell: pa.Table) -> pa.Table:
             query, word = index.near([turn(w) for w in part], halves)
             pairs = pd.DataFrame({"word": part[query], "near": names[word], "near_n": counts[word]})
             if not forwards:  # pairs with equal first halves are found forwards
-                pairs = pairs[[v[: len(w) // 2] != w[: len(w) // 2] for w, v in zip(pairs["word"], pairs["near"], strict=True)]]
+                differ = [v[: len(w) // 2] != w[: len(w) // 2] for w, v in zip(pairs["word"], pairs["near"], strict=True)]
+                pairs = pairs[np.array(differ, bool)]
             best = pairs.sort_values(["near_n", "near"], ascending=[False, True]).groupby("word", as_index=False)
             found = best.agg(n_near=("near", "size"), near=("near", "first"), near_n=("near_n", "first"))
             out.append(pa.Table.from_pandas(found, _FOUND, preserve_index=False))

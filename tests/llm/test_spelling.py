@@ -46,6 +46,8 @@ def test_near_words_equal_brute_force(spark, block_letters):
     counts |= {"x" * 300: 7, "x" * 301: 70, "ÿÿÿÿÿÿ": 5}
     vocabulary = spark.createDataFrame(list(counts.items()), "word string, n long")
     assert rows(spelling.variant_forms(vocabulary, block_letters)) == expected_forms(counts)
+    lonely = spark.createDataFrame([("unlike", 9), ("others", 5)], "word string, n long")
+    assert rows(spelling.variant_forms(lonely)) == expected_forms({"unlike": 9, "others": 5})
 
 
 def test_words_of_odd_texts(spark):
