@@ -4,8 +4,12 @@ A sample proposes phrases that may be frequent. A pass over all texts then
 counts these and their border: every phrase whose own parts, one word shorter, were
 proposed. If a phrase of the border turns out frequent, longer ones around it were
 not looked at yet, so the pass is repeated for just those, until none is left.
-The proposals travel as a bitmap of fixed size. A phrase that it holds by accident is
-only counted in vain, so counts are exact and complete however full it gets.
+
+These passes count hashes, packed into arrays, since most phrases of the border are
+rare. Equal hashes can only raise a count, so no frequent phrase is lost. A last pass
+counts the phrases themselves whose hash was frequent. Between passes sets of hashes
+travel as bitmaps of fixed size. A phrase that one holds by accident is only counted
+in vain, so results are exact and complete however full it gets.
 """
 
 from __future__ import annotations
@@ -30,11 +34,13 @@ COVERED = 80
 SCALE = 2_000_000
 # One text in so many is sampled; phrases that the sample has twice are proposed.
 SAMPLE, SAMPLE_COUNT = 8, 2
-FILTER_BITS = 27
-_COUNTED = "lang string, phrase string, words int, hash long, n long, listed boolean"
+# Hashes that a task gathers before it sends them on, and bytes of text whose hashes one task merges.
+GATHERED, MERGED_BYTES = 4_000_000, 32_000_000
 _CLASS = np.zeros(256, np.uint8)  # 0: part of a word, 1: between words, 2: between pieces of text
 _CLASS[[0x20, 0x09]] = 1
 _CLASS[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = 2
+# A hash's upper 32 bits choose two of a bitmap's 2**27 bits: directly, and after this multiplication.
+_BITMAP_BITS, _SPREAD = 27, 1540483477
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -42,77 +48,145 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _holds(bitmap: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
-    if bitmap is None:
-        return np.zeros(len(hashes), bool)
+def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    upper = hashes >> np.uint64(32)
     found = np.ones(len(hashes), bool)
-    for bits in (hashes, hashes >> np.uint64(FILTER_BITS)):
-        place = bits & np.uint64((1 << FILTER_BITS) - 1)
+    for bits in (upper, upper * np.uint64(_SPREAD) & np.uint64(0xFFFFFFFF)):
+        place = bits >> np.uint64(32 - _BITMAP_BITS)
         found &= (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
     return found
 
 
-def _phrases(lang: str, data: np.ndarray, texts: np.ndarray, listed, before) -> Iterator[pa.RecordBatch]:
-    """Counts in one group of texts: phrases whose parts ``listed`` holds and ``before`` didn't; all without ``listed``."""
-    data = words.LOWER[data]
-    kind = _CLASS[data]
-    starts, codes, vocabulary = words.cut(data, kind == 0, texts)
-    if not len(starts):
-        return
-    breaks = (kind == 2).astype(np.int64)
-    borders = texts[1:-1]
-    pieces = np.cumsum(breaks)[starts] + np.searchsorted(borders, starts, "right")
-    seed = xxhash.xxh3_64_intdigest(lang)
-    single = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in vocabulary.to_pylist()), np.uint64, len(vocabulary))[codes]
-
-    def batch(places: np.ndarray, n: np.ndarray, hashes: np.ndarray, size: int) -> pa.RecordBatch:
-        parts = [vocabulary.take(pa.array(codes[places + k])) for k in range(size)]
-        names = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if parts else pa.array([""] * len(places))
-        columns = [
-            pa.array([lang]).take(pa.array(np.zeros(len(places), np.int64))), names.cast(pa.string()),
-            pa.array(np.full(len(places), size), pa.int32()), pa.array(hashes.view(np.int64)), pa.array(n, pa.int64()), pa.array(_holds(listed, hashes)),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "hash", "n", "listed"])
-
-    if before is None:
-        yield batch(np.zeros(1, np.int64), np.array([len(codes)]), np.zeros(1, np.uint64), 0)
-    hashes, fresh = single, np.full(len(single), before is None)
-    for size in range(1, LONGEST + 1):
-        if size > 1:
-            now = _holds(listed, hashes) if listed is not None else np.ones(len(hashes), bool)
-            old = _holds(before, hashes)
-            fresh = now[:-1] & now[1:] & ~(old[:-1] & old[1:]) & (pieces[size - 1 :] == pieces[: len(pieces) - size + 1])
-            hashes = _mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[size - 1 :])
-        places = np.flatnonzero(fresh)
-        if len(places):
-            distinct, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
-            yield batch(places[first], n, distinct, size)
-
-
-def _count(texts: DataFrame, listed: Broadcast | None = None, before: Broadcast | None = None) -> DataFrame:
-    """Occurrences per language of the phrases that are due; the empty phrase counts all words."""
+def _bitmap(found: DataFrame, earlier: bytes | None = None) -> bytes:
+    """The 16 MB bitmap of all ``hash`` in ``found`` and of ``earlier``; executors put its words together."""
+    bits = ("upper", f"(upper * {_SPREAD}L) & 4294967295L")
+    places = found.select(F.expr("shiftrightunsigned(hash, 32)").alias("upper"))
+    places = places.select(F.explode(F.array(*(F.shiftright(F.expr(b), 32 - _BITMAP_BITS) for b in bits))).alias("place"))
+    rows = places.groupBy(F.shiftright("place", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("bits")).toArrow()
+    bitmap = np.frombuffer(earlier, np.uint64).copy() if earlier else np.zeros(1 << (_BITMAP_BITS - 6), np.uint64)
+    bitmap[rows["at"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
+    return bitmap.tobytes()
+
+
+class _Words:
+    """The words of a group of texts in one language, and hashes of the phrases that start at each."""
+
+    def __init__(self, lang: str, data: np.ndarray, texts: np.ndarray):
+        data = words.LOWER[data]
+        kind = _CLASS[data]
+        starts, self.codes, self.vocabulary = words.cut(data, kind == 0, texts)
+        self.pieces = np.cumsum(kind == 2)[starts] + np.searchsorted(texts[1:-1], starts, "right")
+        seed = xxhash.xxh3_64_intdigest(lang)
+        distinct = (xxhash.xxh3_64_intdigest(w, seed) for w in self.vocabulary.to_pylist())
+        self.single = np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.codes]
+
+    def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each number of words: hashes by first word, and whether the phrase stays within a piece of text."""
+        hashes = self.single
+        for size in range(1, LONGEST + 1):
+            if size > 1:
+                hashes = _mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.single[size - 1 :])
+            yield size, hashes, self.pieces[size - 1 :] == self.pieces[: len(hashes)]
+
+
+def _groups(batch: pa.RecordBatch) -> Iterator[tuple[str, _Words]]:
+    for lang in pc.unique(batch["lang"]).to_pylist():
+        for _, data, texts in words.groups(batch["text"].filter(pc.equal(batch["lang"], lang))):
+            found = _Words(lang, data, texts)
+            if len(found.codes):
+                yield lang, found
+
+
+def _read(bitmap: Broadcast | None) -> np.ndarray | None:
+    return None if bitmap is None else np.frombuffer(bitmap.value, np.uint64)
+
+
+def _merge(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    joined, n = np.concatenate(hashes), np.concatenate(counts)
+    order = np.argsort(joined)
+    joined = joined[order]
+    first = np.flatnonzero(np.concatenate([[True], joined[1:] != joined[:-1]]))
+    return joined[first], np.add.reduceat(n[order], first)
+
+
+def _frequent_hashes(texts: DataFrame, parts: int, min_count: int, listed: Broadcast | None = None, before: Broadcast | None = None) -> DataFrame:
+    """``words, hash, listed`` of phrases with at least ``min_count`` occurrences, rarely some with fewer.
+
+    Counts those whose parts ``listed`` holds and ``before`` didn't, or all without ``listed``.
+    Hashes are cut to 32 bits more than it takes to number the ``parts``, a power of two.
+    """
+    part_bits = parts.bit_length() - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmaps = [b and np.frombuffer(b.value, np.uint64) for b in (listed, before)]
+        new, old = _read(listed), _read(before)
+        gathered: dict[int, list] = {size: [] for size in range(1, LONGEST + 1)}
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            for size, found in gathered.items():
+                if found:
+                    hashes, n = _merge(*zip(*found, strict=True))
+                    cuts = np.searchsorted(hashes, np.arange(1, parts, dtype=np.uint64) << np.uint64(32))
+                    rows = [(p, h.astype("<u4").tobytes(), c.astype("<u4").tobytes()) for p, (h, c) in enumerate(zip(np.split(hashes, cuts), np.split(n, cuts), strict=True)) if len(h)]
+                    columns = [pa.array([size] * len(rows), pa.int32()), *map(pa.array, zip(*rows, strict=True))]
+                    columns[1] = columns[1].cast(pa.int32())
+                    yield pa.RecordBatch.from_arrays(columns, ["words", "part", "hashes", "counts"])
+                    found.clear()
+
+        held = 0
         for batch in batches:
-            for lang in pc.unique(batch["lang"]).to_pylist():
-                same = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for _, data, places in words.groups(same):
-                    yield from _phrases(lang, data, places, *bitmaps)
-
-    found = texts.mapInArrow(count, _COUNTED).groupBy("lang", "phrase")
-    return found.agg(*(F.first(c).alias(c) for c in ("words", "hash")), F.sum("n").alias("n"), F.first("listed").alias("listed"))
-
-
-def _bitmap(phrases: DataFrame, earlier: bytes | None = None) -> bytes:
-    """A Bloom filter of the phrases' hashes and of ``earlier``; at most 16 MB, put together by the executors."""
-    mask = (1 << FILTER_BITS) - 1
-    places = phrases.select(F.explode(F.array(*(F.expr(f"shiftrightunsigned(hash, {s}) & {mask}L") for s in (0, FILTER_BITS)))).alias("place"))
-    filled = places.groupBy(F.shiftright("place", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("bits"))
-    rows = filled.toArrow()
-    bitmap = np.frombuffer(earlier, np.uint64).copy() if earlier else np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bitmap[rows["at"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
-    return bitmap.tobytes()
+            for _, group in _groups(batch):
+                in_new = in_old = None
+                for size, hashes, whole in group.phrases():
+                    due = whole if size > 1 or before is None else np.zeros(len(hashes), bool)
+                    if size > 1 and new is not None:
+                        due = due & in_new[:-1] & in_new[1:]
+                        if old is not None:
+                            due &= ~(in_old[:-1] & in_old[1:])
+                    if size < LONGEST:
+                        in_new = None if new is None else _holds(new, hashes)
+                        in_old = None if old is None else _holds(old, hashes)
+                    if due.any():
+                        distinct, n = np.unique(hashes[due] >> np.uint64(32 - part_bits), return_counts=True)
+                        gathered[size].append((distinct, n))
+                        held += len(distinct)
+                if held > GATHERED:
+                    yield from packed()
+                    held = 0
+        yield from packed()
+
+    def merge(rows: pa.Table) -> pa.Table:
+        size, part = rows["words"][0].as_py(), rows["part"][0].as_py()
+        hashes, n = _merge(*([np.frombuffer(b, "<u4").astype(kind) for b in rows[c].to_pylist()] for c, kind in (("hashes", np.uint32), ("counts", np.int64))))
+        frequent = (hashes[n >= min_count].astype(np.uint64) | np.uint64(part << 32)) << np.uint64(32 - part_bits)
+        known = np.zeros(len(frequent), bool) if listed is None else _holds(_read(listed), frequent)
+        return pa.table({"words": pa.array(np.full(len(frequent), size, np.int32)), "hash": frequent.view(np.int64), "listed": known})
+
+    arrays = texts.mapInArrow(count, "words int, part int, hashes binary, counts binary")
+    return arrays.groupBy("words", "part").applyInArrow(merge, "words int, hash long, listed boolean")
+
+
+def _counts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+    """``lang, phrase, words, n`` of the phrases whose hash ``frequent`` holds; the empty phrase counts all words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = _read(frequent)
+
+        def batch(lang: str, names: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
+            rows = len(names)
+            columns = [pa.array([lang] * rows, pa.string()), names.cast(pa.string()), pa.array([size] * rows, pa.int32()), pa.array(n, pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+
+        for rows in batches:
+            for lang, group in _groups(rows):
+                yield batch(lang, pa.array([""]), 0, np.array([len(group.codes)]))
+                for size, hashes, whole in group.phrases():
+                    places = np.flatnonzero(whole & _holds(bitmap, hashes))
+                    _, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
+                    parts = [group.vocabulary.take(pa.array(group.codes[places[first] + k])) for k in range(size)]
+                    yield batch(lang, pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())), size, n)
+
+    found = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
+    return found.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: int = SAMPLE) -> DataFrame:
@@ -122,19 +196,24 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: int =
     ``.,;:!?`` or a line's end. Each language is counted by itself, a null one as
     ``und``. The empty phrase has the number of all words. Null texts hold none.
     """
-    spark = docs.sparkSession
+    spark, share = docs.sparkSession, docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    proposed = _count(texts.where(F.pmod(F.xxhash64("text"), F.lit(sample)) == 0)).where(F.col("n") >= SAMPLE_COUNT)
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts = 1 << (size // MERGED_BYTES).bit_length()
+    proposed = _frequent_hashes(texts.where(F.pmod(F.xxhash64("text"), F.lit(sample)) == 0), parts, SAMPLE_COUNT)
     listed, before, passes = _bitmap(proposed), None, []
     while True:
-        shared = [b and spark.sparkContext.broadcast(b) for b in (listed, before)]
-        path = scratch_path(spark, "phrases")
-        _count(texts, *shared).where((F.col("n") >= min_count) | (F.col("words") == 0)).write.parquet(path)
+        path = scratch_path(spark, "phrase-hashes")
+        _frequent_hashes(texts, parts, min_count, share(listed), before and share(before)).write.parquet(path)
         passes.append(spark.read.parquet(path))
-        missed = passes[-1].where(~F.col("listed") & F.col("words").between(1, LONGEST - 1))
+        missed = passes[-1].where(~F.col("listed") & (F.col("words") < LONGEST))
         if missed.isEmpty():
-            return reduce(DataFrame.union, passes).select("lang", "phrase", "words", "n")
+            break
         listed, before = _bitmap(missed, listed), listed
+    path = scratch_path(spark, "phrases")
+    counted = _counts(texts, share(_bitmap(reduce(DataFrame.union, passes))))
+    counted.where((F.col("n") >= min_count) | (F.col("words") == 0)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, sample: int = SAMPLE) -> DataFrame:
