@@ -67,7 +67,7 @@ def cell_size_for(radius_km: float) -> float:
     return float(min(30.0, max(0.05, deg)))
 
 
-def _point_cells(points: DataFrame, n_lon: int) -> DataFrame:
+def point_cells(points: DataFrame, n_lon: int) -> DataFrame:
     """Add each point's cell in a grid of ``n_lon`` equal columns around the globe."""
     cell_deg = 360.0 / n_lon
     lon_idx = F.floor((F.col("longitude") + 180.0) / cell_deg).cast("int")
@@ -78,7 +78,7 @@ def _point_cells(points: DataFrame, n_lon: int) -> DataFrame:
     )
 
 
-def _origin_cells(origins: DataFrame, radius_col: str, n_lon: int) -> DataFrame:
+def circle_cells(origins: DataFrame, radius_col: str, n_lon: int) -> DataFrame:
     """Explode each origin into the grid cells its padded circle may touch.
 
     The per-origin cell list is built with JVM expressions; its size depends on
@@ -142,8 +142,8 @@ def radius_join(
         cell_deg = 0.5
     # Whole columns only: a narrower last one would shift every range that wraps at ±180°.
     n_lon = math.ceil(360.0 / cell_deg)
-    left = _origin_cells(origins, radius_col, n_lon)
-    right = _point_cells(points, n_lon)
+    left = circle_cells(origins, radius_col, n_lon)
+    right = point_cells(points, n_lon)
     pairs = left.join(right, on=["_cy", "_cx"], how="inner").drop("_cy", "_cx")
     if max_radius_km is None:
         max_radius_km = origins.agg(F.max(radius_col)).first()[0] or 0.0

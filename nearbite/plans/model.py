@@ -10,6 +10,7 @@ whose user or business has no factor are dropped from scoring and counted.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
@@ -121,6 +122,26 @@ class Recommender:
         subset = users.select("user_id").distinct().join(self.users, "user_id").select("user_idx")
         return self._long_form(self.model.recommendForUserSubset(subset, k))
 
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Top ``n`` for every row of ``request_id, user_id, n``: with rank, business_id, score.
+
+        Users without factors get no rows. Requests are grouped by size, each group up
+        to four times as long as the one before. So a very long list is worked out only for
+        those who ask for one, and once per user however often they ask.
+        """
+        trained = self.users.join(self.model.userFactors, F.col("user_idx") == F.col("id"), "left_semi").select("user_id")
+        limit = self.model.itemFactors.count()
+        known = requests.join(trained, "user_id", "left_semi").withColumn("n", F.least("n", F.lit(limit)).cast("int"))
+        known = freeze(known.withColumn("size", F.greatest(F.lit(2), F.ceil(F.log("n") / math.log(4)))))
+        answers = known.sparkSession.createDataFrame([], "request_id bigint, user_id string, rank int, business_id string, score float")
+        for (size,) in sorted(known.select("size").distinct().collect()):  # at most 16 sizes
+            group = known.where(F.col("size") == size)
+            lists = self.top_k_for(group, min(4**size, limit)).groupBy("user_id")
+            nested = lists.agg(F.array_sort(F.collect_list(F.struct("rank", "business_id", "score"))).alias("recs"))
+            picked = group.join(nested, "user_id").select("request_id", "user_id", F.inline(F.expr("slice(recs, 1, n)")))
+            answers = answers.unionByName(picked)
+        return answers
+
     def _long_form(self, nested: DataFrame) -> DataFrame:
         flat = nested.select("user_idx", F.posexplode("recommendations").alias("pos", "rec"))
         flat = flat.select(
@@ -371,37 +392,16 @@ def top_k_all_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
 
 
 def recommend_requested_users(spark: SparkSession, tables_dir: str, default_k: int = 5) -> DataFrame:
-    """Answer each request with its user's top k (k null means ``default_k``).
-
-    Lists are computed once per requesting user at the largest k asked for
-    (one scalar read on the driver), then each request takes its prefix. The
-    join is many requests to one list row per user, so a user who asks often
-    is never multiplied against other users.
-    """
+    """Answer each request with its user's top k (k null means ``default_k``)."""
     t = Tables(spark, tables_dir)
-    prepared = local_prepared(spark, tables_dir)
-    rec = fit(prepared, BASE_SETTINGS)
-    requests = t.rec_requests.select(
-        "request_id", "user_id", F.coalesce("k", F.lit(default_k)).alias("n")
-    ).where(F.col("user_id").isNotNull() & (F.col("n") > 0))
-    trained_users = prepared.train.select("user_id").distinct()
-    requests = requests.join(trained_users, "user_id", "left_semi")
-    max_n = requests.agg(F.max("n")).first()[0]
-    if max_n is None:
-        return spark.createDataFrame(
-            [], "request_id bigint, user_id string, rank int, business_id string, score float"
-        )
-    lists = rec.top_k_for(requests.select("user_id"), int(max_n))
-    nested = lists.groupBy("user_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "business_id", "score"))).alias("recs")
-    )
-    answered = requests.join(nested, "user_id").select(
-        "request_id", "user_id", F.posexplode(F.expr("slice(recs, 1, n)")).alias("pos", "r")
-    )
-    return answered.select(
-        "request_id", "user_id", F.col("r.rank").alias("rank"),
-        F.col("r.business_id").alias("business_id"), F.col("r.score").alias("score"),
-    )
+    rec = fit(local_prepared(spark, tables_dir), BASE_SETTINGS)
+    return rec.answer(sized_requests(t.rec_requests, default_k))
+
+
+def sized_requests(requests: DataFrame, default_k: int = 5) -> DataFrame:
+    """``request_id, user_id, n``: requests for ``n`` > 0 businesses, ``default_k`` where ``k`` is null."""
+    sized = requests.select("request_id", "user_id", F.coalesce("k", F.lit(default_k)).alias("n"))
+    return sized.where("n > 0")
 
 
 def train_and_save_model(

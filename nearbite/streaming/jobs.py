@@ -61,7 +61,7 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(stream_source(spark, path))
 
 
-def _run(writer, trigger: dict | None):
+def run_query(writer, trigger: dict | None):
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
     query.awaitTermination()
     return query
@@ -119,7 +119,7 @@ def local_ratings_stream_query(
         .option("path", output_path)
         .outputMode("append")
     )
-    return _run(writer, trigger)
+    return run_query(writer, trigger)
 
 
 def local_ratings_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -154,7 +154,7 @@ def profile_stream_query(
         .option("path", output_path)
         .outputMode("append")
     )
-    return _run(writer, trigger)
+    return run_query(writer, trigger)
 
 
 def profile_stream_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -207,7 +207,7 @@ def monthly_counts_query(
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(upsert)
     )
-    return _run(writer, trigger)
+    return run_query(writer, trigger)
 
 
 def _latest_snapshot(spark: SparkSession, changes_path: str) -> int | None:
@@ -333,7 +333,7 @@ def new_user_stream_query(
         commit_batch_once(result, output_path, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(recommend)
-    return _run(writer, trigger)
+    return run_query(writer, trigger)
 
 
 def new_user_stream_recommend(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
