@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearbite.plans import model, ratings, restaurants, serving
+from nearbite.plans import backtest, directory, discovery, model, ratings, restaurants, serving, tastes
 from nearbite.sources import csv, profiles, ratings_store
 from nearbite.streaming import jobs as streams
 
@@ -28,6 +28,7 @@ JOBS: dict[str, Job] = {
     "funnel_counts": restaurants.funnel_counts,
     "local_ratings": restaurants.local_ratings_job,
     "local_restaurant_summary": restaurants.local_restaurant_summary,
+    "directory_refresh": directory.directory_refresh,
     "top_rated_nearby": restaurants.top_rated_nearby,
     "origin_review_demand": restaurants.origin_review_demand,
     # Ingest.
@@ -70,8 +71,13 @@ JOBS: dict[str, Job] = {
     "train_and_save_model": model.train_and_save_model,
     "als_grid_search": model.als_grid_search,
     "best_model_report": model.best_model_report,
+    "yearly_backtest": backtest.yearly_backtest,
+    "ranking_evaluation": backtest.ranking_evaluation,
     # Serving.
     "cluster_users": serving.cluster_users,
+    "cluster_taste_profile": tastes.cluster_taste_profile,
+    "similar_restaurants": discovery.similar_restaurants,
+    "recommend_around_users": discovery.recommend_around_users,
     "recommend_new_user": serving.recommend_new_user,
     "recs_json_export": serving.recs_json_export,
     "recs_csv_export": serving.recs_csv_export,

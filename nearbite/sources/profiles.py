@@ -9,10 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from nearbite.functions.ratings import truncate_stars
+from nearbite.session import scratch_path
 from nearbite.sources.tables import PROFILES_SCHEMA, Tables
 
+# Stands between the JSON documents of a file (RFC 7464), which can't hold it themselves.
+DOCUMENT_SEPARATOR = "\x1e"
+
 
 def parse_profile_json(lines: DataFrame, column: str = "value") -> DataFrame:
     """Parse JSON profile documents (one per row) with the declared schema."""
@@ -20,6 +25,33 @@ def parse_profile_json(lines: DataFrame, column: str = "value") -> DataFrame:
     return parsed.select("p.*")
 
 
+def read_profile_documents(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Profiles from files of multi-line JSON documents, and the broken documents with their text unchanged.
+
+    A file holds one document or several with record separators between them, so
+    large files are still read in parallel. Broken is what isn't one complete JSON object
+    with the declared types; blank documents are skipped.
+    """
+    texts = spark.read.option("lineSep", DOCUMENT_SEPARATOR).text(path).where("trim(BOTH ' \t\r\n' FROM value) != ''")
+    declared = StructType([*PROFILES_SCHEMA, StructField("broken", StringType())])
+    profile = F.from_json("value", declared, {"columnNameOfCorruptRecord": "broken"})
+    # In brackets, text after the object's end breaks the list or makes it longer.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<string>")) == 1
+    parsed = texts.select("value", profile.alias("p"), F.coalesce(alone, F.lit(False)).alias("alone"))
+    whole = F.col("alone") & F.col("p").isNotNull() & F.col("p.broken").isNull()
+    return parsed.where(whole).select("p.*").drop("broken"), parsed.where(~whole).select(F.col("value").alias("document"))
+
+
+def profile_json_ingest(spark: SparkSession, documents_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rating rows from the profile documents in a folder; writes them and the ``quarantine`` of broken ones."""
+    out = output_dir or scratch_path(spark, "profile_json")
+    profiles, broken = read_profile_documents(spark, documents_dir)
+    broken.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    entries = profile_entries(profiles).select("business_id", "user_id", truncate_stars("stars").alias("stars"))
+    entries.write.mode("errorifexists").parquet(f"{out}/ratings")
+    return spark.read.parquet(f"{out}/ratings")
+
+
 def profile_entries(profiles: DataFrame) -> DataFrame:
     """One row per list entry: user_id, submitted_at, business_id, stars (double, as sent).
 

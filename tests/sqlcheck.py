@@ -12,12 +12,14 @@ import duckdb
 TABLES = ("businesses", "reviews", "profiles", "rec_requests", "business_lines", "origins")
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(tables_dir: str, sql: str, **views: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, path in views.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     cols = list(rel.columns)
     return cols, rel.fetchall()
@@ -53,9 +55,9 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(df, tables_dir: str, sql: str) -> int:
-    """Assert the Spark DataFrame and the SQL give the same multiset of rows."""
-    cols, expected = duckdb_rows(tables_dir, sql)
+def assert_same_rows(df, tables_dir: str, sql: str, **views: str) -> int:
+    """Assert the Spark DataFrame and the SQL, which may read more ``views`` by path, give the same multiset of rows."""
+    cols, expected = duckdb_rows(tables_dir, sql, **views)
     assert sorted(df.columns) == sorted(cols), (df.columns, cols)
     got = [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
     want = [tuple(_norm(v) for v in row) for row in expected]
