@@ -1,7 +1,8 @@
 """Removal of passages that a corpus repeats, wherever in a line they start or end.
 
 A passage is a run of at least ``min_words`` consecutive words. Its first
-occurrence, in order of document id and place, stays; later ones are deleted.
+occurrence, in order of document id and place, stays; later ones are deleted. In the
+same document a later one starts after the first ``min_words`` words of the first.
 Winnowing finds them without comparing every run with every other: each stretch
 of ``min_words`` words contributes the smallest hash of its shorter word groups
 as a fingerprint, so equal stretches are bound to share one. Only stretches whose
@@ -28,6 +29,8 @@ from nearbite.session import scratch_path
 MIN_WORDS = 50
 # Fewer words than this of a line next to repeated whole lines are equal by chance, such as its first "The".
 MIN_PART = 5
+# Keys up to this size go to the texts; beyond it the texts are shuffled to them.
+BROADCAST_BYTES = 64_000_000
 _WORD = re.compile(r"\S+")
 _BASE = 0x9E3779B97F4A7C15
 _EVERYTHING = -1
@@ -67,13 +70,20 @@ def _hashes(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _picked(text: str, min_words: int) -> np.ndarray:
-    """Fingerprints of a text, once for each place that has them."""
+    """Fingerprints of a text; one that it has at several places comes twice."""
     groups, _, least = _hashes(text, min_words)
     if not len(least):
         return least
     size = len(groups) - len(least) + 1
     padded = np.pad(least, size - 1, constant_values=np.iinfo(np.int64).min)
-    return groups[groups == _extreme(padded, size, np.maximum)]
+    prints, places = np.unique(groups[groups == _extreme(padded, size, np.maximum)], return_counts=True)
+    return np.repeat(prints, np.minimum(places, 2))
+
+
+def _sized(keys: DataFrame, numbers: str) -> DataFrame:
+    """``keys``, a stored table with an array ``numbers``, broadcast to all texts if its measured size allows it."""
+    size = keys.agg(F.sum(8 * F.size(numbers) + 64)).first()[0] or 0
+    return F.broadcast(keys) if size <= BROADCAST_BYTES else keys.hint("shuffle_hash")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -85,9 +95,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            bodies = [xxhash.xxh3_64_intdigest(" ".join(text.split())) - (1 << 63) for text in texts]
-            picked = pa.array([_picked(text, min_words) for text in texts], pa.list_(pa.int64()))
+            texts = batch["text"]
+            bodies = [xxhash.xxh3_64_intdigest(" ".join(text.as_py().split())) - (1 << 63) for text in texts]
+            picked = pa.array([_picked(text.as_py(), min_words) for text in texts], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["digest"], pa.array(bodies, pa.int64()), picked], ["doc_id", "digest", "body", "picked"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,16 +123,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     picked = firsts.select("first", F.explode("picked").alias("print"))
     shared = picked.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print")
     hits = picked.join(shared, "print", "left_semi").groupBy("first").agg(F.collect_set("print").alias("prints"))
-    hits = hits.select(F.col("first.doc_id").alias("id"), F.col("first.digest").alias("d"), "prints")
+    hits_path = scratch_path(spark, "shared-prints")
+    hits.select(F.col("first.doc_id").alias("id"), F.col("first.digest").alias("d"), "prints").write.parquet(hits_path)
+    hits = _sized(spark.read.parquet(hits_path), "prints")
 
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("d"))
-    around = keyed.join(hits.hint("shuffle_hash"), same).select("doc_id", "digest", "text", "prints")
+    around = keyed.join(hits, same).select("doc_id", "digest", "text", "prints")
     found_path = scratch_path(spark, "stretches")
     around.mapInArrow(stretches, f"doc_id {kind}, digest long, content long, start int").write.parquet(found_path)
     # Rows equal in id and text give the same places.
     found = spark.read.parquet(found_path).withColumn("place", F.struct("doc_id", "digest", "start"))
     original = found.groupBy("content").agg(F.min("place").alias("original"), F.max("place").alias("last")).where("last > original")
-    later = found.join(original.drop("last"), "content").where("place > original")
+    overlaps = F.col("doc_id").eqNullSafe(F.col("original.doc_id")) & (F.col("digest") == F.col("original.digest")) & (F.col("start") < F.col("original.start") + min_words)
+    later = found.join(original.drop("last"), "content").where((F.col("place") > F.col("original")) & ~overlaps)
     starts = later.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_set("start")).alias("starts"))
     return starts.unionByName(copies.select("doc_id", "digest", F.array(F.lit(_EVERYTHING)).alias("starts")))
 
@@ -184,9 +197,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         return pd.DataFrame(cut, columns=["text", "lines"])
 
     docs = docs.drop("removed_lines")
-    repeats = repeated_passages(docs, min_words).withColumnsRenamed({"doc_id": "_id", "digest": "_digest", "starts": "_starts"})
+    path = scratch_path(docs.sparkSession, "repeats")
+    repeated_passages(docs, min_words).withColumnsRenamed({"doc_id": "_id", "digest": "_digest", "starts": "_starts"}).write.parquet(path)
+    repeats = _sized(docs.sparkSession.read.parquet(path), "_starts")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_digest"))
-    joined = docs.join(repeats.hint("shuffle_hash"), same, "left").drop("_id", "_digest")
+    joined = docs.join(repeats, same, "left").drop("_id", "_digest")
     cut = joined.withColumn("_cut", without(F.when(F.col("_starts").isNotNull(), F.col("text")), "_starts"))
     text = F.when(F.col("_starts").isNull(), F.col("text")).otherwise(F.col("_cut.text"))
     return cut.withColumn("text", text).withColumn("removed_lines", F.col("_cut.lines")).drop("_cut", "_starts")

@@ -103,8 +103,8 @@ def _profiles(docs: DataFrame, size: int, in_band: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, sizes, keys, sketches = [], [], [], []
-            for text in batch["text"].to_pylist():
-                found = shingles(text, size)
+            for text in batch["text"]:
+                found = shingles(text.as_py(), size)
                 least = samples(found) if len(found) else None
                 nodes.append(_node(found) if len(found) else None)
                 sizes.append(len(found))

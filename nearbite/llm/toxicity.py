@@ -59,7 +59,8 @@ class CompressionModel:
         ordinary, toxic = (c.compress for c in self._compressors())
         data = plain(text).encode()
         windows = [data[k : k + WINDOW] for k in range(0, max(1, len(data) - STEP), STEP)]
-        saved = np.array([len(ordinary(w)) - len(toxic(w)) for w in windows])
+        # What the ordinary dictionary saves is no evidence: ordinary text counts like text that neither helps.
+        saved = np.maximum([len(ordinary(w)) - len(toxic(w)) for w in windows], 0)
         clear = np.maximum(saved - 2, 0)
         best = np.sort(saved)[-2:]
         return [float(best[-1]), float(best.sum()), float(np.log1p(100 * clear.mean())), float(np.log1p(clear.sum()))]
@@ -96,7 +97,15 @@ def train_dictionaries(toxic: list[str], ordinary: list[str], size: int = 4096)
             held |= {*_grams(shortest[gram])}
     if not chosen:
         return CompressionModel()
-    return CompressionModel("".join(reversed(chosen)).encode()[-size:], _dictionary([t[:3000] for t in ordinary], size))
+    return CompressionModel("".join(reversed(chosen)).encode()[-size:], _dictionary([_spread(t) for t in ordinary], size))
+
+
+def _spread(text: str, pieces: int = 10, length: int = 300) -> str:
+    """The text, or if it is longer than that many pieces, pieces at even distances from its start to its end."""
+    if len(text) <= pieces * length:
+        return text
+    starts = (k * (len(text) - length) // (pieces - 1) for k in range(pieces))
+    return " ".join(text[start : start + length] for start in starts)
 
 
 def _grams(text: str) -> Iterator[str]:
@@ -179,7 +188,7 @@ def score(docs: DataFrame, model: CompressionModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            evidence = np.array([model.evidence(t) for t in batch["text"].to_pylist()]).reshape(-1, 4)
+            evidence = np.array([model.evidence(t.as_py()) for t in batch["text"]]).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(evidence))], [*batch.schema.names, "toxicity"])
 
     kinds = ", ".join([*(f"`{name}` {kind}" for name, kind in docs.dtypes), "toxicity double"])

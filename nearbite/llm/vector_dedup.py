@@ -130,7 +130,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
 
     forests = {}
     for size, total in nodes.groupBy("group.size").count().collect():  # a row per vector length
-        sample = nodes.where(F.col("group.size") == size).orderBy("node").limit(SAMPLE).select("vector").collect()
+        # Node ids are hashes. The last one of the sample is found first, so that only its vectors reach the driver.
+        sized = nodes.where(F.col("group.size") == size)
+        last = sized.select("node").orderBy("node").limit(SAMPLE).agg(F.max("node")).first()[0]
+        sample = sized.where(F.col("node") <= last).select("vector").collect()
         forests[size] = fit_forest(unit([r[0] for r in sample]), total)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

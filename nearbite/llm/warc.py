@@ -60,10 +60,21 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     return joined.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
 
 
-def train_dictionary(pages: DataFrame, samples: int = 1000, sample_chars: int = 8192, size: int = 65536) -> bytes:
-    """A dictionary from the starts of ``samples`` pages, chosen by a hash; empty if they are too few to train on."""
-    chosen = pages.where("length(html) > 0").orderBy(F.xxhash64("url", "page_id")).limit(samples)
-    texts = [row[0].encode() for row in chosen.select(F.substring("html", 1, sample_chars)).collect()]
+def dictionary_samples(pages: DataFrame, samples: int = 1000, sample_chars: int = 8192) -> DataFrame:
+    """``piece``: a part from anywhere in each of ``samples`` pages, both chosen by a hash of url and id.
+
+    The hashes are chosen first, so that no more than ``samples`` pieces leave the executors.
+    """
+    hashed = pages.where("length(html) > 0").select(F.xxhash64("url", "page_id").alias("hash"), "html")
+    last = hashed.select("hash").distinct().orderBy("hash").limit(samples).agg(F.max("hash")).first()[0]
+    start = F.pmod("hash", F.greatest(F.length("html") - sample_chars, F.lit(0)) + 1).cast("int") + 1
+    chosen = hashed.where(F.col("hash") <= last).select("hash", F.col("html").substr(start, F.lit(sample_chars)).alias("piece"))
+    return chosen.groupBy("hash").agg(F.min("piece").alias("piece")).select("piece")
+
+
+def train_dictionary(pages: DataFrame, size: int = 65536) -> bytes:
+    """A dictionary from pieces of pages; empty if they are too few to train on."""
+    texts = [row[0].encode() for row in dictionary_samples(pages).collect()]
     try:
         return zstandard.train_dictionary(size, texts, k=1024, d=8).as_bytes()
     except (zstandard.ZstdError, ValueError):

@@ -58,33 +58,46 @@ def test_line_dedup_matches_brute_force(spark):
     rows = [(k, "\n".join(rng.choice([*lines, "", words(6)]) for _ in range(rng.randint(1, 12)))) for k in range(120)]
     rows += [(200, None), (201, ""), (202, "\n\n"), (203, words(30_000)), (204, rows[0][1])]
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(frame(spark, rows), min_words=20).collect()}
-    seen, expected = set(), {}
+    first, expected = {}, {}
     for doc_id, text in rows:
-        numbered = [(k, line) for k, line in enumerate((text or "").split("\n")) if line.strip()]
-        gone = set()
-        for a in range(len(numbered)):
-            for b in range(a, len(numbered)):
-                run = tuple(line for _, line in numbered[a : b + 1])
-                if sum(len(line.split()) for line in run) >= 20:
-                    if run in seen:
-                        gone.update(range(numbered[a][0], numbered[b][0] + 1))
-                    seen.add(run)
-        expected[doc_id] = text and "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
+        lines = (text or "").split("\n")
+        at = [0]
+        for line in lines:
+            at.append(at[-1] + len(line.split()))
+        found, gone, inside = (text or "").split(), set(), set()
+        for start in range(len(found) - 19):
+            origin = first.setdefault(tuple(found[start : start + 20]), (doc_id, start))
+            if origin[0] != doc_id or start >= origin[1] + 20:
+                gone.update(range(start, start + 20))
+                inside.update(range(start + 1, start + 20))
+        kept = [line for k, line in enumerate(lines) if (not gone >= {*range(at[k], at[k + 1])} if line.strip() else at[k] not in inside)]
+        expected[doc_id] = text and "\n".join(kept)
     assert got == expected
     assert line_dedup.remove_repeated_lines(frame(spark, []).limit(0)).count() == 0
 
 
+def test_first_occurrence_of_a_self_repeating_passage_stays(spark):
+    line = "ten words of a line that comes eight times over"
+    rows = [(1, "start " + "na " * 60 + "end"), (2, "\n".join([line] * 8)), (3, "go " * 120), (4, "\n".join([line] * 8))]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: rows[1][1], 3: "go " * 49 + "go", 4: ""}
+
+
 def test_benchmark_passages_are_found_despite_exchanged_words(spark):
     items = [words(30) for _ in range(5)]
     changed = items[1].split()
     changed[10] = changed[20] = "exchanged"
+    inserted = items[2].split()
+    inserted[10:10], inserted[21:21] = ["one"], ["more"]
+    thirds = [w if k % 3 else "exchanged" for k, w in enumerate(items[3].split())]
     rows = [(k, words(200)) for k in range(20)]
     rows += [(50, f"{words(50)} {items[0].upper()}, {words(9)}"), (51, f"{words(5)} {' '.join(changed)}"), (52, None), (53, ""), (50, words(20))]
+    rows += [(54, f"{words(40)} {' '.join(inserted)} {words(5)}"), (55, f"{words(7)} {' '.join(thirds)}"), (56, " ".join(items[4].split()[:12]))]
     benchmark = spark.createDataFrame([*enumerate(items), (9, None), (8, "too short"), (7, items[0])], "item_id long, text string")
     found = decontaminate.contaminated(frame(spark, rows), benchmark).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found} == {(50, 0), (51, 1)}
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(50, 0), (51, 1), (54, 2), (55, 3)}
     clean = decontaminate.without_contaminated(frame(spark, rows), benchmark)
-    assert sorted(r["doc_id"] for r in clean.collect()) == [*range(20), 50, 52, 53]
+    assert sorted(r["doc_id"] for r in clean.collect()) == [*range(20), 50, 52, 53, 56]
     assert decontaminate.contaminated(frame(spark, rows), benchmark.limit(0)).count() == 0
 
 
@@ -132,6 +145,9 @@ def test_toxicity_separates_held_out_documents(spark):
     held = {r["doc_id"]: r["toxicity"] >= 0.5 for r in scored if r["doc_id"] in {k for k, _ in labels} and r["doc_id"] % 7 == 0}
     assert sum(held[k] == bool(dict(labels)[k]) for k in held) >= 0.85 * len(held)
     assert not any(r["toxicity"] >= 0.5 for r in scored if r["doc_id"] in (900, 901))
+    ordinary = sorted(r["toxicity"] for r in scored if r["doc_id"] in {k for k, toxic in labels if not toxic})
+    bare = frame(spark, [(0, None), (1, ""), (2, "12 345 " * 50), (3, "日本語の文章 " * 20)])
+    assert max(r["toxicity"] for r in toxicity.score(bare, model).collect()) <= ordinary[len(ordinary) // 2]
     unlabelled = toxicity.fit(docs, marks.limit(0), _learnable())
     assert {r["toxicity"] for r in toxicity.score(docs, unlabelled).collect()} == {0.0}
 
