@@ -21,8 +21,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without the passages that an earlier document has; ``n_chars`` follows the text."""
-    cleaned = line_dedup.remove_repeated_lines(docs)
+    """Texts without the passages that an earlier document has; ``n_chars`` follows the text.
+
+    Documents that lose all their words go.
+    """
+    cleaned = line_dedup.remove_repeated_lines(docs).where(F.col("removed_lines").isNull() | F.col("text").rlike(r"\S"))
     changed = F.when(F.col("removed_lines").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", changed).select(*docs.columns)
 
