@@ -87,7 +87,9 @@ def _sized(keys: DataFrame, numbers: str) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, digest, starts``: at which words repeated stretches of ``min_words`` words start, -1 if all are.
+    """``doc_id, digest, starts``: where repeated stretches of ``min_words`` words start, -1 if all words are repeats.
+
+    Of each run of overlapping stretches, ``starts`` has the first word of the first and of the last one.
 
     ``digest`` is ``xxhash64`` of the text. Rows equal in both count as one document.
     """
@@ -136,7 +138,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     original = found.groupBy("content").agg(F.min("place").alias("original"), F.max("place").alias("last")).where("last > original")
     overlaps = F.col("doc_id").eqNullSafe(F.col("original.doc_id")) & (F.col("digest") == F.col("original.digest")) & (F.col("start") < F.col("original.start") + min_words)
     later = found.join(original.drop("last"), "content").where((F.col("place") > F.col("original")) & ~overlaps)
-    starts = later.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_set("start")).alias("starts"))
+    every = later.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_set("start")).alias("every"))
+    firsts = F.filter("every", lambda x, k: (k == 0) | (x - F.get("every", k - 1) >= min_words))
+    lasts = F.filter("every", lambda x, k: (k == F.size("every") - 1) | (F.get("every", k + 1) - x >= min_words))
+    starts = every.select("doc_id", "digest", F.flatten(F.zip_with(firsts, lasts, lambda a, b: F.array(a, b))).alias("starts"))
     return starts.unionByName(copies.select("doc_id", "digest", F.array(F.lit(_EVERYTHING)).alias("starts")))
 
 
@@ -144,12 +149,7 @@ def _runs(starts: list[int], lines: list[int], n: int, min_words: int) -> list[t
     """Words ``(first, end)`` to delete; ``lines`` has the first word of each line that isn't blank, and ``n``."""
     if starts[0] == _EVERYTHING:
         return [(0, n)]
-    runs: list[list[int]] = []
-    for start in starts:
-        if runs and start < runs[-1][1]:
-            runs[-1][1] = start + min_words
-        else:
-            runs.append([start, start + min_words])
+    runs = [[first, last + min_words] for first, last in zip(starts[::2], starts[1::2], strict=True)]
     for run in runs:
         first, end = run
         opening, closing = lines[bisect_left(lines, first)], lines[bisect_right(lines, end) - 1]
