@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearbite.plans import backtest, directory, discovery, model, ratings, restaurants, serving, tastes
+from nearbite.plans import backtest, directory, discovery, keywords, model, newcomers, ratings, restaurants, serving, tastes
 from nearbite.sources import csv, profiles, ratings_store
 from nearbite.streaming import jobs as streams
 
@@ -78,6 +78,8 @@ JOBS: dict[str, Job] = {
     "cluster_taste_profile": tastes.cluster_taste_profile,
     "similar_restaurants": discovery.similar_restaurants,
     "recommend_around_users": discovery.recommend_around_users,
+    "introduce_new_restaurants": newcomers.introduce_new_restaurants,
+    "restaurant_keywords": keywords.restaurant_keywords,
     "recommend_new_user": serving.recommend_new_user,
     "recs_json_export": serving.recs_json_export,
     "recs_csv_export": serving.recs_csv_export,

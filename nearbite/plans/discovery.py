@@ -44,7 +44,7 @@ CELL_DEG = 0.2
 MAX_RADIUS_KM = 100.0
 
 
-def _places(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+def places(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     """Points on the WGS-84 ellipsoid in space, in km from its centre."""
     lat, lon = np.radians(lat), np.radians(lon)
     flat = WGS84_F * (2 - WGS84_F)
@@ -52,7 +52,7 @@ def _places(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     return np.stack([normal * np.cos(lat) * np.cos(lon), normal * np.cos(lat) * np.sin(lon), normal * (1 - flat) * np.sin(lat)], axis=1)
 
 
-def _surface_km(chord: np.ndarray) -> np.ndarray:
+def surface_km(chord: np.ndarray) -> np.ndarray:
     """Length along the ellipsoid of a straight line through it: within a millimetre at 20 km, 3 cm at 100 km."""
     return chord + chord**3 / (24 * 6367.0**2)
 
@@ -78,11 +78,11 @@ def best_around(users: DataFrame, candidates: DataFrame, radius_km: float, k: in
             near, around = near.sort_by("user_id"), around.sort_by("business_id")
             names, items = near["user_id"].to_numpy(), around["business_id"].to_numpy()
             x, y = matrix(near["features"]), matrix(around["features"])
-            home = _places(near["latitude"].to_numpy(), near["longitude"].to_numpy())
-            place = _places(around["o_lat"].to_numpy(), around["o_lon"].to_numpy())
+            home = places(near["latitude"].to_numpy(), near["longitude"].to_numpy())
+            place = places(around["o_lat"].to_numpy(), around["o_lon"].to_numpy())
             for at in range(0, len(names), 500):
                 part = slice(at, at + 500)
-                km = _surface_km(np.sqrt(sum((home[part, axis, None] - place[:, axis]) ** 2 for axis in range(3))))
+                km = surface_km(np.sqrt(sum((home[part, axis, None] - place[:, axis]) ** 2 for axis in range(3))))
                 scores = np.where(km < radius_km, (x[part] @ y.T).astype(np.float32), -np.inf)
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
                 row, column = np.repeat(np.arange(len(scores)), best.shape[1]), best.ravel()

@@ -1,153 +1,49 @@
-"""A persistent ratings store where a user's newest profile replaces their earlier ratings.
-
-Users are spread over a fixed number of buckets by a hash of ``user_id``.
-Each merge writes new data only for the buckets its profiles touch
-(``users`` with each user's newest submitted_at, and ``ratings``, both
-partitioned by bucket) and then commits a new version: a small manifest
-mapping every bucket to the folder holding its current data, renamed into
-place as ``v=000001, v=000002, ...``. Untouched buckets keep pointing at
-their earlier folders, so a merge costs in proportion to the users it
-touches, readers only ever see complete versions, and nothing is deleted.
-
-The merge is the same computation as "newest profile per user" over all
-profiles ever merged: a user's newest time is a maximum, and ratings of that
-time are combined with a maximum, so batches may arrive in any order and
-re-merging the same batch changes nothing. Keeping each user's newest time
-separately means an empty newest profile still hides older ratings.
+"""Current ratings of profile users, where a user's newest profile replaces their earlier ratings.
+
+A store is a folder with two Parquet tables: ``users`` with the time of each
+user's newest profile, and ``ratings``. A merge reads one store and writes the
+next one to a new folder. A user's newest time is a maximum, and ratings of that
+time are combined with a maximum, so profiles may arrive in any order and
+merging them again changes nothing. An empty newest profile hides older
+ratings too, since its time stays in ``users``.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbite.functions.ratings import truncate_stars
-from nearbite.session import rename_new, scratch_path
+from nearbite.session import scratch_path
 from nearbite.sources.profiles import profile_entries
 from nearbite.sources.tables import Tables
 
-USERS_SCHEMA = "user_id string, submitted_at timestamp"
-RATINGS_SCHEMA = "user_id string, business_id string, stars int, submitted_at timestamp"
-DEFAULT_BUCKETS = 64
-
-
-def _fs(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-
-
-def latest_version(spark: SparkSession, store: str) -> int:
-    """Number of the newest committed version, 0 for an empty store."""
-    p, fs = _fs(spark, store)
-    if not fs.exists(p):
-        return 0
-    versions = [
-        int(s.getPath().getName()[2:])
-        for s in fs.listStatus(p)
-        if s.getPath().getName().startswith("v=")
-    ]
-    return max(versions, default=0)
-
 
-def _manifest(spark: SparkSession, store: str, version: int) -> dict[int, str]:
-    """Bucket -> data folder of a version (one row per bucket: bounded by the bucket count)."""
-    if version == 0:
-        return {}
-    rows = spark.read.parquet(f"{store}/v={version:06d}/manifest").collect()
-    return {r["bucket"]: r["folder"] for r in rows}
+def merge_profiles(profiles: DataFrame, store: str, previous: str | None = None) -> DataFrame:
+    """Merge ``profiles`` with the store ``previous``, if any, into the new folder ``store``; returns its ratings.
 
-
-def _read_buckets(spark: SparkSession, manifest: dict[int, str], buckets: set[int] | None):
-    by_folder: dict[str, list[int]] = {}
-    for b, folder in manifest.items():
-        if buckets is None or b in buckets:
-            by_folder.setdefault(folder, []).append(b)
-    users = spark.createDataFrame([], USERS_SCHEMA)
-    ratings = spark.createDataFrame([], RATINGS_SCHEMA)
-    for folder, owned in sorted(by_folder.items()):
-        keep = F.col("bucket").isin(owned)
-        users = users.unionByName(
-            spark.read.schema(USERS_SCHEMA + ", bucket int").parquet(f"{folder}/users").where(keep).drop("bucket")
-        )
-        ratings = ratings.unionByName(
-            spark.read.schema(RATINGS_SCHEMA + ", bucket int").parquet(f"{folder}/ratings").where(keep).drop("bucket")
-        )
-    return users, ratings
-
-
-def read_store(spark: SparkSession, store: str, version: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """(users, ratings) of a version (default: the newest)."""
-    v = latest_version(spark, store) if version is None else version
-    return _read_buckets(spark, _manifest(spark, store, v), None)
-
-
-def current_ratings(spark: SparkSession, store: str) -> DataFrame:
-    return read_store(spark, store)[1]
-
-
-def merge_profiles(
-    spark: SparkSession, store: str, profiles: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> int:
-    """Merge a batch of profile rows into the store; returns the committed version number.
-
-    ``buckets`` is fixed when the store is created and kept with it; a merge
-    with another value raises, since it would look for users in the wrong buckets.
+    Profiles without a user and entries without a business are left out.
     """
-    version = latest_version(spark, store)
-    manifest = _manifest(spark, store, version)
-    if version:
-        created_with = spark.read.parquet(f"{store}/v={version:06d}/buckets").first()["buckets"]
-        if created_with != buckets:
-            raise ValueError(f"{store} has {created_with} buckets, not {buckets}")
-    batch = profiles.where(F.col("user_id").isNotNull()).withColumn("bucket", _bucket(buckets))
-    touched = {r[0] for r in batch.select("bucket").distinct().collect()}
-    old_users, old_ratings = _read_buckets(spark, manifest, touched)
-    batch_users = batch.groupBy("user_id").agg(F.max("submitted_at").alias("submitted_at"))
-    users = (
-        old_users.unionByName(batch_users)
-        .groupBy("user_id")
-        .agg(F.max("submitted_at").alias("submitted_at"))
-    )
-    entries = profile_entries(batch.drop("bucket")).where(F.col("business_id").isNotNull()).select(
-        "user_id", "business_id", truncate_stars("stars").alias("stars"), "submitted_at"
-    )
-    newest = users.withColumnRenamed("submitted_at", "_newest")
-    ratings = (
-        old_ratings.unionByName(entries)
-        .join(newest, "user_id")
-        .where(F.col("submitted_at") == F.col("_newest"))
-        .groupBy("user_id", "business_id")
-        .agg(F.max("stars").alias("stars"), F.max("submitted_at").alias("submitted_at"))
-    )
-    folder = f"{store}/data/{uuid.uuid4().hex}"
-    # One writer per bucket, so each bucket folder holds one file per table.
-    for name, table in (("users", users), ("ratings", ratings)):
-        bucketed = table.withColumn("bucket", _bucket(buckets)).repartition("bucket")
-        bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(f"{folder}/{name}")
-    entries_out = [(b, f) for b, f in manifest.items() if b not in touched] + [(b, folder) for b in touched]
-    nxt = version + 1
-    attempt = f"{store}/_attempts/{nxt:06d}-{uuid.uuid4().hex[:12]}"
-    spark.createDataFrame(entries_out, "bucket int, folder string").coalesce(1).write.mode(
-        "errorifexists"
-    ).parquet(f"{attempt}/manifest")
-    spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{attempt}/buckets")
-    if not rename_new(spark, attempt, f"{store}/v={nxt:06d}"):
-        raise RuntimeError(f"version {nxt} of {store} was committed concurrently; merge again")
-    return nxt
-
-
-def profile_ratings_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Merge all profiles into a ratings store and return the ratings it then holds."""
-    t = Tables(spark, tables_dir)
-    path = store or scratch_path(spark, "ratings_store")
-    merge_profiles(spark, path, t.profiles)
-    return current_ratings(spark, path)
+    spark = profiles.sparkSession
+    times = profiles.where("user_id IS NOT NULL").select("user_id", "submitted_at")
+    entries = profile_entries(profiles).where("user_id IS NOT NULL AND business_id IS NOT NULL")
+    ratings = entries.select("user_id", "business_id", truncate_stars("stars").alias("stars"), "submitted_at")
+    if previous:
+        times = times.unionByName(spark.read.parquet(f"{previous}/users"))
+        ratings = ratings.unionByName(spark.read.parquet(f"{previous}/ratings"))
+    newest = times.groupBy("user_id").agg(F.max("submitted_at").alias("submitted_at"))
+    newest.write.mode("errorifexists").parquet(f"{store}/users")
+    current = ratings.join(spark.read.parquet(f"{store}/users"), ["user_id", "submitted_at"], "left_semi")
+    merged = current.groupBy("user_id", "business_id").agg(F.max("stars").alias("stars"), F.max("submitted_at").alias("submitted_at"))
+    merged.write.mode("errorifexists").parquet(f"{store}/ratings")
+    return spark.read.parquet(f"{store}/ratings")
+
+
+def profile_ratings_merge(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, previous_dir: str | None = None
+) -> DataFrame:
+    """Merge all profiles into the ratings of an earlier merge, if any, and return the current ones."""
+    return merge_profiles(Tables(spark, tables_dir).profiles, output_dir or scratch_path(spark, "ratings_store"), previous_dir)
 
 
 PROFILE_RATINGS_MERGE_SQL = """

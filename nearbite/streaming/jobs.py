@@ -6,8 +6,7 @@ checkpoint folder and writes through a sink that makes replays harmless:
 * row streams append to a Parquet file sink, whose commit log gives
   exactly-once output across restarts;
 * the monthly review count is a streaming aggregation in update mode; every micro-batch appends the changed counts, tagged with its batch
-  id, to a change log, and the current table is the latest count per key
-  (``compact_counts`` stores a snapshot so reads need not scan every batch);
+  id, to a change log, and the current table is the latest count per key;
 * the new-user recommender folds each micro-batch's users into a fixed
   factor model and commits each batch's output folder once, by renaming a
   finished attempt into place.
@@ -210,67 +209,10 @@ def monthly_counts_query(
     return run_query(writer, trigger)
 
 
-def _latest_snapshot(spark: SparkSession, changes_path: str) -> int | None:
-    p, fs = _jvm_path(spark, f"{changes_path}/_snapshots")
-    if not fs.exists(p):
-        return None
-    done = [
-        int(s.getPath().getName().split("=")[1])
-        for s in fs.listStatus(p)
-        if s.getPath().getName().startswith("upto=")
-    ]
-    return max(done, default=None)
-
-
 def current_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The counts table: for each (business, month) the count from its latest batch.
-
-    Reads the newest compacted snapshot (if any) plus the batches after it;
-    the batch filter prunes older batch folders.
-    """
+    """The counts table: for each (business, month) the count from its latest batch."""
     changes = read_committed(spark, changes_path, COUNTS_SCHEMA)
-    upto = _latest_snapshot(spark, changes_path)
-    if upto is not None:
-        snapshot = spark.read.schema(COUNTS_SCHEMA).parquet(f"{changes_path}/_snapshots/upto={upto}")
-        changes = snapshot.withColumn("batch_id", F.lit(upto)).unionByName(
-            changes.where(F.col("batch_id") > upto)
-        )
-    return changes.groupBy("business_id", "month").agg(
-        F.max_by("reviews", "batch_id").alias("reviews")
-    )
-
-
-def compact_counts(spark: SparkSession, changes_path: str) -> int | None:
-    """Store the current counts as a snapshot up to the newest committed batch.
-
-    Later reads start from the snapshot instead of every batch. Nothing is
-    deleted; old batch folders can be expired by the storage's retention.
-    Returns the batch id the snapshot covers (None when nothing is committed).
-    """
-    changes = read_committed(spark, changes_path, COUNTS_SCHEMA)
-    newest = changes.agg(F.max("batch_id")).first()[0]
-    if newest is None or newest == _latest_snapshot(spark, changes_path):
-        return newest
-    snapshot = (
-        changes.where(F.col("batch_id") <= newest)
-        .groupBy("business_id", "month")
-        .agg(F.max_by("reviews", "batch_id").alias("reviews"))
-    )
-    prior = _latest_snapshot(spark, changes_path)
-    if prior is not None:
-        older = spark.read.schema(COUNTS_SCHEMA).parquet(f"{changes_path}/_snapshots/upto={prior}")
-        recent = changes.where((F.col("batch_id") > prior) & (F.col("batch_id") <= newest))
-        snapshot = (
-            older.withColumn("batch_id", F.lit(prior))
-            .unionByName(recent)
-            .groupBy("business_id", "month")
-            .agg(F.max_by("reviews", "batch_id").alias("reviews"))
-        )
-    attempt = f"{changes_path}/_attempts/snapshot-{newest}-{uuid.uuid4().hex[:12]}"
-    snapshot.write.mode("errorifexists").parquet(attempt)
-    # Losing to another compaction is harmless: both snapshots hold the same counts.
-    rename_new(spark, attempt, f"{changes_path}/_snapshots/upto={newest}")
-    return newest
+    return changes.groupBy("business_id", "month").agg(F.max_by("reviews", "batch_id").alias("reviews"))
 
 
 def restaurant_review_counts_stream(

@@ -17,7 +17,7 @@ from nearbite.sources.csv import (
     write_csv,
 )
 from nearbite.sources.profiles import parse_profile_json, profile_ratings, quarantine_entries
-from nearbite.sources.ratings_store import current_ratings, merge_profiles
+from nearbite.sources.ratings_store import merge_profiles
 from nearbite.sources.tables import REVIEWS_SCHEMA, Tables
 
 
@@ -140,15 +140,15 @@ def test_ratings_store_is_order_independent_and_idempotent(spark, small_dir, scr
     cut = times[len(times) // 2]
     early = profiles.where(F.col("submitted_at") < cut)
     late = profiles.where(F.col("submitted_at") >= cut)
-    merge_profiles(spark, f"{scratch_dir}/a", profiles)
-    merge_profiles(spark, f"{scratch_dir}/b", late)
-    merge_profiles(spark, f"{scratch_dir}/b", early)
-    merge_profiles(spark, f"{scratch_dir}/b", early)
+    merge_profiles(late, f"{scratch_dir}/late")
+    merge_profiles(early, f"{scratch_dir}/both", f"{scratch_dir}/late")
 
-    def rows(path):
-        return sorted(map(tuple, current_ratings(spark, path).collect()), key=repr)
+    def rows(ratings):
+        return sorted(map(tuple, ratings.collect()), key=repr)
 
-    assert rows(f"{scratch_dir}/a") == rows(f"{scratch_dir}/b")
+    expected = rows(merge_profiles(profiles, f"{scratch_dir}/at-once"))
+    assert expected and rows(spark.read.parquet(f"{scratch_dir}/both/ratings")) == expected
+    assert rows(merge_profiles(early, f"{scratch_dir}/again", f"{scratch_dir}/both")) == expected
 
 
 def test_newer_empty_profile_removes_ratings(spark, scratch_dir):
@@ -157,27 +157,6 @@ def test_newer_empty_profile_removes_ratings(spark, scratch_dir):
 
     old = [("u", dt.datetime(2018, 1, 1), [("b1", 4.0), ("b2", 3.0)])]
     new = [("u", dt.datetime(2018, 2, 1), [])]
-    store = f"{scratch_dir}/store"
-    merge_profiles(spark, store, spark.createDataFrame(new, PROFILES_SCHEMA))
-    merge_profiles(spark, store, spark.createDataFrame(old, PROFILES_SCHEMA))
-    assert current_ratings(spark, store).count() == 0
-
-
-def test_merge_rewrites_only_touched_buckets(spark, small_dir, scratch_dir):
-    import datetime as dt
-
-    from nearbite.sources.ratings_store import _manifest, latest_version
-    from nearbite.sources.tables import PROFILES_SCHEMA
-
-    store = f"{scratch_dir}/store"
-    merge_profiles(spark, store, Tables(spark, small_dir).profiles, buckets=8)
-    before = _manifest(spark, store, latest_version(spark, store))
-    # Made-up profile of one new user.
-    one = spark.createDataFrame([("someone-new", dt.datetime(2019, 1, 1), [("b1", 4.0)])], PROFILES_SCHEMA)
-    merge_profiles(spark, store, one, buckets=8)
-    after = _manifest(spark, store, latest_version(spark, store))
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert len(changed) == 1
-    assert ("someone-new", "b1", 4) in {
-        (r["user_id"], r["business_id"], r["stars"]) for r in current_ratings(spark, store).collect()
-    }
+    merge_profiles(spark.createDataFrame(new, PROFILES_SCHEMA), f"{scratch_dir}/new")
+    merged = merge_profiles(spark.createDataFrame(old, PROFILES_SCHEMA), f"{scratch_dir}/merged", f"{scratch_dir}/new")
+    assert merged.count() == 0

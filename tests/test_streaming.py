@@ -115,22 +115,18 @@ def test_new_user_stream_answers_users_who_only_rated_far_restaurants(spark, sma
     assert sorted(r["rank"] for r in got) == [1, 2, 3, 4, 5] and {r["user_id"] for r in got} == {"far-away"}
 
 
-def test_compacted_counts_equal_the_change_log(spark, small_dir, scratch_dir):
-    from nearbite.streaming.jobs import compact_counts
-
+def test_counts_continue_after_a_restart(spark, small_dir, scratch_dir):
     t = Tables(spark, small_dir)
     landing = f"{scratch_dir}/landing"
-    _land_in_parts(t.reviews, landing, 3)
+    late = F.pmod(F.xxhash64("review_id"), F.lit(3)) == 0
+    t.reviews.where(~late).write.parquet(landing)
     changes, ckpt = f"{scratch_dir}/changes", f"{scratch_dir}/ckpt"
-    monthly_counts_query(spark, landing, t.businesses, changes, ckpt,
-                         trigger={"once": True}, max_files_per_trigger=1)
+    monthly_counts_query(spark, landing, t.businesses, changes, ckpt)
     before = _rows(current_counts(spark, changes))
-    assert compact_counts(spark, changes) == 0
-    assert _rows(current_counts(spark, changes)) == before
+    t.reviews.where(late).write.mode("append").parquet(landing)
     monthly_counts_query(spark, landing, t.businesses, changes, ckpt, max_files_per_trigger=1)
     after = _rows(current_counts(spark, changes))
-    compact_counts(spark, changes)
-    assert _rows(current_counts(spark, changes)) == after
+    assert before and before != after
     rest = t.businesses.where(F.col("categories").contains("Restaurants")).select("business_id").distinct()
     want = (
         t.reviews.where(F.col("date").isNotNull()).join(rest, "business_id")
