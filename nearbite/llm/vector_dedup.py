@@ -1,16 +1,18 @@
 """Near-duplicate vectors with a forest of random-projection trees.
 
-Each tree splits space at the median along random directions, again and again.
-Vectors close to a split go to both sides, so neighbours part only if they lie
-on both sides of that overlap; several trees make it all but certain that some
-leaf holds both. The forest is fitted on a bounded sample and all vectors are
-sent through it. Within leaves, cosines are exact. Large leaves are compared in
-blocks, so no task holds a whole one.
+Each tree splits space near the median along random directions, again and again.
+Vectors in a narrow band around a split go to both sides, and several trees make
+it all but certain that some leaf holds both of two neighbours. The band is the
+narrower the deeper the trees get, so leaves and the copies of a vector stay about
+as many however large the table is. Trees grow in rounds: leaves that are still
+large are split again by a sample of their own rows. Within leaves, cosines are
+exact. Leaves that can't be split are compared in blocks, so no task holds a whole one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import pickle
 
 import numpy as np
 import pandas as pd
@@ -20,52 +22,103 @@ from pyspark.sql import functions as F
 
 from nearbite.llm import tables
 from nearbite.llm.components import connected_components
+from nearbite.operators.blocks import meet
 from nearbite.session import scratch_path
 
-TREES, SPILL, SAMPLE, LEAF, BLOCK = 3, 0.05, 20_000, 5_000, 1_500
+# COPIES: leaves of one tree that hold a vector, on average. SAMPLE: rows that decide over the splits of one leaf.
+TREES, COPIES, LEAF, SAMPLE, BLOCK = 6, 2.0, 1_000, 2_000, 1_500
+# A node whose vectors spread less than this many times as far as linked ones may lie apart isn't split.
+TIGHT = 2.5
 
-# A node is a leaf number, or (direction, threshold, node below, node above).
-Node = int | tuple
+# A node is a leaf (number, whether it is still too large), or (direction, from, to, node below, node above).
+Node = tuple
 
 
-def fit_forest(sample: np.ndarray, expected: int, trees: int = TREES, leaf: int = LEAF, seed: int = 7) -> list[Node]:
-    """Trees over unit vectors whose leaves should get ``leaf`` of ``expected`` vectors, as far as the sample can tell."""
-    rng, counter = np.random.default_rng(seed), iter(range(1 << 62))
+def overlap_of(rows: int, leaf: int = LEAF) -> float:
+    """The share of a node's vectors that goes to both sides, so that ``rows`` vectors have ``COPIES`` copies in the end."""
+    return COPIES ** (1 / max(1, math.ceil(math.log2(max(2.0, COPIES * rows / leaf))))) - 1
 
-    def grow(inside: np.ndarray) -> Node:
-        if len(inside) < 64 or len(inside) * expected <= leaf * len(sample):
-            return next(counter)
-        direction = rng.normal(size=sample.shape[1])
-        direction /= np.linalg.norm(direction)
-        along = sample[inside] @ direction
-        middle = float(np.median(along))
-        below, above = inside[along <= middle + SPILL], inside[along >= middle - SPILL]
-        if max(len(below), len(above)) > 0.9 * len(inside):  # one tight cluster: splitting would only copy it
-            return next(counter)
-        return direction, middle, grow(below), grow(above)
 
-    return [grow(np.arange(len(sample))) for _ in range(trees)]
+def fit_tree(sample: np.ndarray, inside: int, overlap: float, least: float, seed: int, leaf: int = LEAF) -> Node:
+    """A tree for ``inside`` unit vectors, of which ``sample`` is a part, with leaves of up to ``leaf`` as far as the sample can tell."""
+    rng, numbers = np.random.default_rng(seed), iter(range(1 << 62))
+    reach = math.sqrt(max(0.0, 2 - 2 * least) / sample.shape[1])
 
+    def grow(members: np.ndarray, expected: float, root: bool = False) -> Node:
+        if expected <= leaf or len(members) < 64:
+            return next(numbers), expected > leaf and not root
+        directions = rng.normal(size=(4, sample.shape[1]))
+        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        projected = sample[members] @ directions.T
+        widest = int(projected.std(axis=0).argmax())
+        along = projected[:, widest]
+        if along.std() < TIGHT * reach:
+            return next(numbers), False
+        low, high = np.quantile(along, (0.5 - overlap / 2, 0.5 + overlap / 2))
+        below, above = members[along <= high], members[along >= low]
+        sides = [grow(side, expected * len(side) / len(members)) for side in (below, above)]
+        return directions[widest], float(low), float(high), *sides
 
-def leaves_of(forest: list[Node], vectors: np.ndarray) -> list[list[int]]:
-    """The leaves that hold each vector, in ascending order."""
-    found: list[list[int]] = [[] for _ in vectors]
+    return grow(np.arange(len(sample)), inside, root=True)
 
-    def descend(node: Node, inside: np.ndarray) -> None:
-        if not len(inside):
-            return
-        if isinstance(node, int):
-            for k in inside.tolist():
-                found[k].append(node)
-            return
-        direction, middle, below, above = node
-        along = vectors[inside] @ direction
-        descend(below, inside[along <= middle + SPILL])
-        descend(above, inside[along >= middle - SPILL])
 
-    for tree in forest:
-        descend(tree, np.arange(len(vectors)))
-    return [sorted(f) for f in found]
+def leaves_of(tree: Node, vectors: np.ndarray) -> list[tuple[int, int, bool]]:
+    """``(row, leaf, too large)`` for every leaf that holds a row of ``vectors``."""
+    found: list[tuple[int, int, bool]] = []
+
+    def descend(node: Node, rows: np.ndarray) -> None:
+        if len(node) == 2:
+            found.extend((row, *node) for row in rows.tolist())
+        elif len(rows):
+            direction, low, high, below, above = node
+            along = vectors[rows] @ direction
+            descend(below, rows[along <= high])
+            descend(above, rows[along >= low])
+
+    descend(tree, np.arange(len(vectors)))
+    return found
+
+
+def place_in_leaves(nodes: DataFrame, least: float, leaf: int = LEAF, trees: int = TREES) -> DataFrame:
+    """``node, leaf`` for the rows ``node, group, vector`` of ``nodes``; leaves hold vectors of one group.
+
+    A group that fits into one leaf needs only one tree.
+    """
+    spark = nodes.sparkSession
+
+    def stored(rows: DataFrame) -> DataFrame:
+        path = scratch_path(spark, "leaves")
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        first = rows.sort_values("node").iloc[0]
+        tree = fit_tree(unit(rows["vector"].tolist()), int(first["inside"]), overlap_of(int(first["n"]), leaf), least, int(first["leaf"]) % (1 << 63), leaf)
+        return pd.DataFrame({"leaf": [first["leaf"]], "tree": [pickle.dumps(tree)]})
+
+    def route(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        placed = leaves_of(pickle.loads(fitted["tree"][0].as_py()), unit(rows["vector"].to_pylist())) if len(rows) and len(fitted) else []
+        at, part, large = zip(*placed, strict=True) if placed else ((), (), ())
+        kept = rows.select(["node", "leaf", "n"]).take(pa.array(at, pa.int64()))
+        return kept.append_column("part", pa.array(part, pa.int64())).append_column("large", pa.array(large, pa.bool_()))
+
+    sizes = nodes.groupBy("group").agg(F.count("*").alias("n"))
+    tree = F.explode(F.sequence(F.lit(1), F.when(F.col("n") > leaf, trees).otherwise(1)))
+    start = nodes.join(sizes, "group").select("node", "group", "n", tree.alias("tree"))
+    placed = stored(start.select("node", F.xxhash64("group", "tree").alias("leaf"), "n", (F.col("n") > leaf).alias("large")))
+    done = [placed.where("not large").select("node", "leaf")]
+    while not (growing := placed.where("large")).isEmpty():
+        inside = growing.groupBy("leaf").agg(F.count("*").alias("inside"))
+        rows = growing.select("node", "leaf", "n").join(nodes.select("node", "vector"), "node")
+        chance = F.pmod(F.xxhash64("node", "leaf"), F.lit(1 << 30)) * F.col("inside") < F.lit(SAMPLE << 30)
+        fitted = stored(rows.join(inside, "leaf").where(chance).groupBy("leaf").applyInPandas(fit, "leaf long, tree binary"))
+        routed = meet(rows, fitted, ["leaf"], "node", "leaf", route, "node long, leaf long, n long, part long, large boolean")
+        placed = stored(routed.select("node", F.xxhash64("leaf", "part").alias("leaf"), "n", "large"))
+        done.append(placed.where("not large").select("node", "leaf"))
+    everywhere = done[0]
+    for more in done[1:]:
+        everywhere = everywhere.unionByName(more)
+    return everywhere
 
 
 def unit(vectors: list) -> np.ndarray:
@@ -107,7 +160,7 @@ def compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     return out[(out["links"] > 0) | (out["hub"] != out["node"])]
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, leaf: int = LEAF, trees: int = TREES) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
 
     Vectors with the same label and a cosine of ``least`` or more are linked.
@@ -115,6 +168,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     smallest ``vec_id`` reachable, ``kept`` whether that is the row's own. Rows with
     a null label or vector, a null or non-finite component, or only zeros are linked
     with nothing. Vectors of different lengths are not compared. Other columns are ignored.
+    Groups of up to ``leaf`` vectors are compared in full, larger ones in ``trees`` trees.
     """
     spark, path = vectors.sparkSession, scratch_path(vectors.sparkSession, "vectors")
     vector = F.col("embedding").cast("array<double>")
@@ -128,30 +182,14 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     nodes.write.parquet(nodes_path)
     nodes = spark.read.parquet(nodes_path)
 
-    forests = {}
-    for size, total in nodes.groupBy("group.size").count().collect():  # a row per vector length
-        # Node ids are hashes. The last one of the sample is found first, so that only its vectors reach the driver.
-        sized = nodes.where(F.col("group.size") == size)
-        last = sized.select("node").orderBy("node").limit(SAMPLE).agg(F.max("node")).first()[0]
-        sample = sized.where(F.col("node") <= last).select("vector").collect()
-        forests[size] = fit_forest(unit([r[0] for r in sample]), total)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: list = [None] * batch.num_rows
-            for size in set(sizes := batch["size"].to_pylist()):
-                at = [k for k, s in enumerate(sizes) if s == size]
-                for k, leaves in zip(at, leaves_of(forests[size], unit(batch["vector"].take(pa.array(at)).to_pylist())), strict=True):
-                    found[k] = leaves
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.list_(pa.int64()))], ["node", "leaves"])
-
-    routed = nodes.select("node", F.col("group.size").alias("size"), "vector").mapInArrow(route, "node long, leaves array<long>")
-    placed = nodes.join(routed, "node").withColumn("leaf", F.explode("leaves"))
-    blocks = placed.groupBy("group", "leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    split = placed.join(blocks, ["group", "leaf"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    placed = place_in_leaves(nodes, least, leaf, trees)
+    leaves = placed.groupBy("node").agg(F.collect_set("leaf").alias("leaves"))
+    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("inside")).where("inside > 1")
+    placed = nodes.select("node", "vector", "copies").join(leaves, "node").withColumn("leaf", F.explode("leaves"))
+    split = placed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     split = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     split = split.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    found = split.groupBy("group", "leaf", "low", "high").applyInPandas(lambda rows: compare(rows, least), "node long, links long, hub long")
+    found = split.groupBy("leaf", "low", "high").applyInPandas(lambda rows: compare(rows, least), "node long, links long, hub long")
     found_path = scratch_path(spark, "vector-links")
     found.write.parquet(found_path)
     found = spark.read.parquet(found_path)

@@ -38,12 +38,25 @@ def test_links_match_all_cosines(spark):
     assert vector_dedup.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_neighbours_meet_in_some_leaf():
+def test_trees_that_grow_in_rounds_find_the_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SAMPLE", 300)  # too few to split 3000 vectors into leaves of 60 at once
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(1500, 32))
+    near = base + rng.uniform(0.02, 0.25, size=(1500, 1)) * rng.normal(size=base.shape)
+    rows = [(k, v, 1, None) for k, v in enumerate([*base.tolist(), *near.tolist()])]
+    links = {r["vec_id"]: r["n_links"] for r in vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), leaf=60).collect()}
+    units = vector_dedup.unit([np.float32(r[1]).tolist() for r in rows])
+    expected = ((units @ units.T) >= 0.98).sum(axis=1) - 1
+    assert len(links) == len(rows) and all(links[k] <= n for k, n in enumerate(expected))
+    assert sum(links.values()) >= 0.99 * expected.sum() > 1000
+
+
+def test_leaves_and_copies_stay_level_as_the_table_grows():
     rng = np.random.default_rng(5)
-    x = vector_dedup.unit(rng.normal(size=(4000, 64)).tolist())
-    y = vector_dedup.unit((x + 0.02 * rng.normal(size=x.shape)).tolist())
-    forest = vector_dedup.fit_forest(x, len(x), leaf=300)
-    a, b = vector_dedup.leaves_of(forest, x), vector_dedup.leaves_of(forest, y)
-    close = (x * y).sum(axis=1) >= 0.98
-    assert close.sum() > 1000 and len({n for f in a for n in f}) > 20
-    assert all(set(f) & set(g) for f, g, c in zip(a, b, close, strict=True) if c)
+    for n in (8_000, 128_000):
+        x = vector_dedup.unit(rng.normal(size=(n, 32)))
+        tree = vector_dedup.fit_tree(x, n, vector_dedup.overlap_of(n), 0.98, seed=1)
+        leaves = np.array([leaf for _, leaf, large in vector_dedup.leaves_of(tree, x) if not large])
+        assert 1.4 * n < len(leaves) < 2.4 * n
+        sizes = np.bincount(leaves)
+        assert 400 < sizes.mean() and sizes.max() <= vector_dedup.LEAF
