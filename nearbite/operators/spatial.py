@@ -14,9 +14,10 @@ have fewer than k matches, so no origin is ever paired with every point.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearbite.session import freeze
@@ -61,6 +62,18 @@ def with_distance(
     return points.withColumn(distance_col, dist)
 
 
+# Grids by their number of columns around the globe, with cells of 0.05 to 30 degrees.
+GRIDS = (7200, 1800, 450, 90, 12)
+
+
+def _grid_for(radius_km: Column) -> Column:
+    """The finest grid whose cells are at least as high as the radius."""
+    grid = F.lit(GRIDS[-1])
+    for columns in reversed(GRIDS[:-1]):
+        grid = F.when(radius_km <= 360.0 / columns * 111.0, columns).otherwise(grid)
+    return grid
+
+
 def cell_size_for(radius_km: float) -> float:
     """Grid cell edge in degrees for searching circles of about ``radius_km``."""
     deg = radius_km / 111.0
@@ -130,7 +143,8 @@ def radius_join(
     ``origins`` has ``o_lat``, ``o_lon`` and ``radius_col``; ``points`` has
     ``latitude``, ``longitude``. Null radii and invalid coordinates never match.
     ``max_radius_km`` (read from the origins when not given) decides whether
-    the antipodal fallback of the distance is needed.
+    the antipodal fallback of the distance is needed. Unless ``cell_deg`` is given,
+    each origin is looked up in cells that fit its own radius.
     """
     origins = origins.where(
         F.col(radius_col).isNotNull()
@@ -138,13 +152,14 @@ def radius_join(
         & (F.col(radius_col) > 0)
     )
     points = points.where(valid_coordinates("latitude", "longitude"))
-    if cell_deg is None:
-        cell_deg = 0.5
     # Whole columns only: a narrower last one would shift every range that wraps at ±180°.
-    n_lon = math.ceil(360.0 / cell_deg)
-    left = circle_cells(origins, radius_col, n_lon)
-    right = point_cells(points, n_lon)
-    pairs = left.join(right, on=["_cy", "_cx"], how="inner").drop("_cy", "_cx")
+    grid = _grid_for(F.col(radius_col)) if cell_deg is None else F.lit(math.ceil(360.0 / cell_deg))
+    origins = origins.withColumn("_grid", grid)
+    used = [r[0] for r in origins.select("_grid").distinct().collect()] or [GRIDS[0]]  # at most one row per grid
+    left = [circle_cells(origins.where(F.col("_grid") == n), radius_col, n) for n in used]
+    right = [point_cells(points, n).withColumn("_grid", F.lit(n)) for n in used]
+    pairs = reduce(DataFrame.unionByName, left).join(reduce(DataFrame.unionByName, right), ["_grid", "_cy", "_cx"])
+    pairs = pairs.drop("_grid", "_cy", "_cx")
     if max_radius_km is None:
         max_radius_km = origins.agg(F.max(radius_col)).first()[0] or 0.0
     robust = max_radius_km >= ROBUST_ABOVE_KM

@@ -9,6 +9,7 @@ whose user or business has no factor are dropped from scoring and counted.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import uuid
@@ -455,8 +456,10 @@ def grid_settings(
     ]
 
 
-def _result_name(s: ALSSettings, fold: int) -> str:
-    return f"rank={s.rank}_iter={s.max_iter}_reg={s.reg_param}_fold={fold}"
+def _result_name(s: ALSSettings, fold: int, data: str) -> str:
+    """A folder name that is another one for other training rows or any other setting."""
+    digest = hashlib.md5(f"{data} {json.dumps(asdict(s), sort_keys=True)}".encode()).hexdigest()
+    return f"rank={s.rank}_iter={s.max_iter}_reg={s.reg_param}_fold={fold}_{digest[:16]}"
 
 
 def cross_validate(
@@ -470,13 +473,16 @@ def cross_validate(
 
     Training rows fall in fold ``hash mod folds``. A fit trains on the other
     folds and scores the held-out fold's rows that have both factors. Results
-    already in ``results_dir`` are reused, so a stopped run resumes where it
-    left off. Fits run concurrently as separate Spark jobs.
+    of the same rows and settings in ``results_dir`` are reused, so a stopped run
+    resumes where it left off. Fits run concurrently as separate Spark jobs.
     """
     spark = prepared.rows.sparkSession
     train = freeze(prepared.train.withColumn("fold", fold_of()))
     done = _finished(spark, results_dir)
-    todo = [(s, f) for s in settings for f in range(folds) if _result_name(s, f) not in done]
+    row_hash = F.xxhash64("user_id", "business_id", "stars", "fold").cast("decimal(38,0)")
+    data = str(tuple(train.agg(F.count("*"), F.sum(row_hash)).first()))
+    names = {(s, f): _result_name(s, f, data) for s in settings for f in range(folds)}
+    todo = [fit_on for fit_on, name in names.items() if name not in done]
 
     def run(item):
         s, f = item
@@ -485,22 +491,15 @@ def cross_validate(
         result = {**asdict(s), "fold": f, "rmse": row["rmse"], "scored_rows": row["scored_rows"]}
         spark.createDataFrame([(json.dumps(result),)], "value string").coalesce(1).write.mode(
             "errorifexists"
-        ).text(f"{results_dir}/{_result_name(s, f)}")
+        ).text(f"{results_dir}/{names[item]}")
         return result
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(run, todo))
-    results = spark.read.json(f"{results_dir}/*", schema=(
+    results = spark.read.json([f"{results_dir}/{name}" for name in names.values()], schema=(
         "rank int, max_iter int, reg_param double, fold int, rmse double, scored_rows bigint"
     ))
-    wanted = spark.createDataFrame(
-        [(s.rank, s.max_iter, s.reg_param) for s in settings], "rank int, max_iter int, reg_param double"
-    )
-    return (
-        results.join(wanted, ["rank", "max_iter", "reg_param"], "left_semi")
-        .groupBy("rank", "max_iter", "reg_param")
-        .agg(F.avg("rmse").alias("mean_rmse"))
-    )
+    return results.groupBy("rank", "max_iter", "reg_param").agg(F.avg("rmse").alias("mean_rmse"))
 
 
 def _finished(spark: SparkSession, results_dir: str) -> set[str]:

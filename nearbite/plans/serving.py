@@ -16,9 +16,10 @@ from urllib.parse import urlencode
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from nearbite.plans.model import (
     BASE_SETTINGS,
@@ -336,20 +337,26 @@ def top_k_among(users: DataFrame, candidates: DataFrame, k: int, block_rows: int
 # ---------------------------------------------------------------------------
 
 
-@F.udf(VectorUDT())
-def _sparse_vector(size, indices, values):
-    return SparseVector(size, list(indices), list(values))
+def sparse_vectors(vectors: DataFrame) -> DataFrame:
+    """``user_idx, features`` with MLlib vectors from the columns size, indices and values.
+
+    The columns are stored in the layout that vectors have in tables and read back as
+    vectors, so no row passes through Python.
+    """
+    kind = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+    layout = F.struct(F.lit(0).alias("type"), "size", "indices", "values").cast(kind)
+    path = scratch_path(vectors.sparkSession, "vectors")
+    vectors.select(F.col("user_idx").cast("int"), layout.alias("features")).write.parquet(path)
+    schema = StructType().add("user_idx", IntegerType()).add("features", VectorUDT())
+    return vectors.sparkSession.read.schema(schema).parquet(path)
 
 
 def cluster_vectors(vectors: DataFrame, k: int = 9, seed: int = 42, max_iter: int = 20) -> DataFrame:
     """K-means (k-means|| init, fixed seed) over (size, indices, values) rating vectors.
 
-    The sparse vector is assembled once per user; distances and centre updates
-    run in MLlib.
+    Distances and centre updates run in MLlib.
     """
-    features = vectors.select(
-        "user_idx", _sparse_vector("size", "indices", "values").alias("features")
-    )
+    features = sparse_vectors(vectors)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(features)
     return model.transform(features).select("user_idx", F.col("prediction").cast("int").alias("cluster"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -168,6 +169,19 @@ def test_cross_validation_resumes(spark, prepared, scratch_dir):
     assert len(both) == 2
     k = next(iter(first))
     assert both[k] == pytest.approx(first[k])
+    # Other ratings in the same folder are fitted anew.
+    fewer = replace(prepared, rows=prepared.rows.where("user_idx % 2 = 0"))
+    other = {tuple(r[:3]): r["mean_rmse"] for r in cross_validate(fewer, settings[:1], out).collect()}
+    assert other[k] != pytest.approx(first[k])
+
+
+def test_sparse_vectors_keep_their_values(spark):
+    from nearbite.plans.serving import sparse_vectors
+
+    rows = [(1, 5, [0, 3], [1.0, 2.5]), (2, 5, [], [])]
+    table = spark.createDataFrame(rows, "user_idx int, size int, indices array<int>, values array<double>")
+    got = {r["user_idx"]: r["features"].toArray().tolist() for r in sparse_vectors(table).collect()}
+    assert got == {1: [1.0, 0.0, 0.0, 2.5, 0.0], 2: [0.0] * 5}
 
 
 def test_fold_in_reproduces_trained_user_factors(prepared, fitted):
