@@ -7,8 +7,8 @@ Many origins: both sides are keyed by grid cells. Each origin lists the cells
 its padded circle can touch (wrapping at ±180° and covering every longitude
 near a pole); each point gets its one cell. An equi-join on the cell replaces
 a cross join, and the exact distance is checked after it. Nearest neighbours
-widen the searched radius level by level, keeping only origins that still
-have fewer than k matches, so no origin is ever paired with every point.
+first find out from the number of points per cell how far each origin has to
+look, and then run one such join.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from nearbite.functions.geo import (
     ROBUST_ABOVE_KM,
     bounding_box,
     geodesic_km,
+    haversine_km,
     valid_coordinates,
 )
 
@@ -74,13 +74,7 @@ def _grid_for(radius_km: Column) -> Column:
     return grid
 
 
-def cell_size_for(radius_km: float) -> float:
-    """Grid cell edge in degrees for searching circles of about ``radius_km``."""
-    deg = radius_km / 111.0
-    return float(min(30.0, max(0.05, deg)))
-
-
-def point_cells(points: DataFrame, n_lon: int) -> DataFrame:
+def point_cells(points: DataFrame, n_lon: int | Column) -> DataFrame:
     """Add each point's cell in a grid of ``n_lon`` equal columns around the globe."""
     cell_deg = 360.0 / n_lon
     lon_idx = F.floor((F.col("longitude") + 180.0) / cell_deg).cast("int")
@@ -91,7 +85,7 @@ def point_cells(points: DataFrame, n_lon: int) -> DataFrame:
     )
 
 
-def circle_cells(origins: DataFrame, radius_col: str, n_lon: int) -> DataFrame:
+def circle_cells(origins: DataFrame, radius_col: str, n_lon: int | Column) -> DataFrame:
     """Explode each origin into the grid cells its padded circle may touch.
 
     The per-origin cell list is built with JVM expressions; its size depends on
@@ -167,6 +161,59 @@ def radius_join(
     return pairs.withColumn(distance_col, dist).where(F.col(distance_col) < F.col(radius_col))
 
 
+# Grids in which points are counted: columns around the globe, cells of 30 degrees down to about 800 m.
+COUNT_GRIDS = tuple(12 * 4**n for n in range(7))
+# Near the poles, where columns narrow, no finer grid than this is used.
+POLAR_GRID = COUNT_GRIDS[2]
+# A little more than a degree of latitude or longitude is long anywhere.
+DEGREE_KM = 112.0
+EVERYWHERE_KM = HALF_MERIDIAN_KM + 1.0
+
+
+def _far_enough(circles: DataFrame, counts: DataFrame, k: int, origin_key: str) -> DataFrame:
+    """Per origin a radius within which ``counts`` prove ``k`` points, from circles ``_radius`` over grids ``_grid``.
+
+    Cells are taken by the farthest that any of their points can be, until they hold
+    ``k`` points. Origins whose circles hold fewer have no row.
+    """
+    polar = F.abs("o_lat") + F.col("_radius") / 100.0 > 80.0
+    circles = circles.withColumn("_grid", F.when(polar, F.least("_grid", F.lit(POLAR_GRID))).otherwise(F.col("_grid")))
+    cells = circle_cells(circles.distinct(), "_radius", F.col("_grid")).join(counts, ["_grid", "_cy", "_cx"])
+    edge = 360.0 / F.col("_grid")
+    # Points on the north pole itself are in a row of cells of their own beyond it.
+    centre = [F.least((F.col("_cy") + 0.5) * edge - 90.0, F.lit(90.0)), (F.col("_cx") + 0.5) * edge - 180.0]
+    # From the centre half an edge north or south and half an edge east or west reach every point of a cell.
+    farthest = haversine_km("o_lat", "o_lon", *centre) * 1.01 + edge * DEGREE_KM
+    nearer = Window.partitionBy(origin_key, "_grid", "_radius").orderBy("_farthest").rowsBetween(Window.unboundedPreceding, 0)
+    summed = cells.withColumn("_farthest", farthest).withColumn("_within", F.sum("_points").over(nearer))
+    return summed.where(F.col("_within") >= k).groupBy(origin_key, "o_lat", "o_lon").agg(F.min("_farthest").alias("_radius"))
+
+
+def search_radii(origins: DataFrame, points: DataFrame, k: int, origin_key: str = "origin_id") -> DataFrame:
+    """``origin_key, o_lat, o_lon, _radius``: for every origin a radius in km that holds its ``k`` nearest points.
+
+    Only counts of points per cell are looked at. The cells around an origin give a first
+    radius on the finest grid that has enough points there; smaller cells within
+    this radius then narrow it to little more than the distance of the k-th point. An
+    origin near a city thus isn't compared with all of it. With fewer than ``k`` points in
+    all, the radius covers the globe.
+    """
+    grids = F.explode(F.array(*map(F.lit, COUNT_GRIDS))).alias("_grid")
+    cells = point_cells(points.select("latitude", "longitude", grids), F.col("_grid"))
+    counts = freeze(cells.groupBy("_grid", "_cy", "_cx").agg(F.count("*").alias("_points")))
+    around = F.when(F.col("_grid") == COUNT_GRIDS[0], EVERYWHERE_KM).otherwise(360.0 / F.col("_grid") * 100.0)
+    first = _far_enough(origins.select("*", grids).withColumn("_radius", around), counts, k, origin_key)
+    # Cells of at least a fifteenth of the radius: a circle touches some hundreds of them at most.
+    finer = F.lit(COUNT_GRIDS[0])
+    for columns in COUNT_GRIDS[1:]:
+        finer = F.when(F.col("_radius") <= 15 * DEGREE_KM * 360.0 / columns, columns).otherwise(finer)
+    first = freeze(first)
+    second = _far_enough(first.withColumn("_grid", finer), counts, k, origin_key)
+    both = first.unionByName(second).groupBy(origin_key).agg(F.min("_radius").alias("_radius"))
+    radius = F.least(F.coalesce("_radius", F.lit(EVERYWHERE_KM)), F.lit(EVERYWHERE_KM))
+    return origins.join(both, origin_key, "left").withColumn("_radius", radius)
+
+
 def nearest_k(
     origins: DataFrame,
     points: DataFrame,
@@ -174,70 +221,18 @@ def nearest_k(
     k: int,
     origin_key: str = "origin_id",
     distance_col: str = "distance_km",
-    first_radius_km: float = 5.0,
-    growth: float = 8.0,
 ) -> DataFrame:
     """The ``k`` nearest points for every origin, ranked 1..k (ties by ``key_col``).
 
-    ``points`` must hold one row per ``key_col``. Searches circles of growing
-    radius. An origin is settled once its circle holds at least ``k`` points,
-    since every point outside is farther than every point inside; the last
-    level covers the whole ellipsoid. Each level keeps only the top ``k`` per
-    origin (a group limit applied before the shuffle)
-    and checkpoints that small result, so no level is ever recomputed and the
-    plan does not grow with depth. Returns ``origin_key, rank, key_col,
-    distance_col``.
+    ``points`` must hold one row per ``key_col``, ``origins`` one per ``origin_key``.
+    Each origin is joined once with the points in the cells that its own search radius
+    touches. Origins and points without valid coordinates are left out. Returns
+    ``origin_key, rank, key_col, distance_col``.
     """
-    # Every level scans the points; keep them cached for the search.
-    points = (
-        points.where(valid_coordinates("latitude", "longitude"))
-        .select(key_col, "latitude", "longitude")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        return _search(origins, points, key_col, k, origin_key, distance_col, first_radius_km, growth)
-    finally:
-        points.unpersist()
-
-
-def _search(origins, points, key_col, k, origin_key, distance_col, first_radius_km, growth) -> DataFrame:
-    start = origins.where(valid_coordinates("o_lat", "o_lon")).select(origin_key, "o_lat", "o_lon")
-    total = start.count()
-    pending = start
-    settled: list[DataFrame] = []
-    settled_count = 0
-    radius = first_radius_km
-    while total:
-        last = radius > HALF_MERIDIAN_KM
-        r = HALF_MERIDIAN_KM + 1.0 if last else radius
-        level = pending.withColumn("_radius", F.lit(float(r)))
-        found = radius_join(
-            level, points, "_radius", distance_col, cell_deg=cell_size_for(r), max_radius_km=r
-        ).select(origin_key, key_col, distance_col)
-        ranked = found.withColumn(
-            "rank",
-            F.row_number().over(
-                Window.partitionBy(origin_key).orderBy(F.col(distance_col), F.col(key_col))
-            ),
-        ).where(F.col("rank") <= k)
-        # At most k rows per origin still searching: small, and frozen so later
-        # levels build on a stored table instead of recomputing this one.
-        best = freeze(ranked)
-        if last:
-            settled.append(best)
-            break
-        done = best.where(F.col("rank") == k).select(origin_key)
-        settled.append(best.join(done, origin_key, "left_semi"))
-        settled_count += done.count()
-        if settled_count >= total:
-            break
-        pending = pending.join(done, origin_key, "left_anti")
-        radius *= growth
-    if not settled:
-        return origins.sparkSession.createDataFrame(
-            [], f"{origin_key} long, rank int, {key_col} string, {distance_col} double"
-        )
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out.select(origin_key, F.col("rank").cast("int").alias("rank"), key_col, distance_col)
+    points = points.where(valid_coordinates("latitude", "longitude")).select(key_col, "latitude", "longitude")
+    origins = origins.where(valid_coordinates("o_lat", "o_lon")).select(origin_key, "o_lat", "o_lon")
+    circles = freeze(search_radii(origins, points, k, origin_key))
+    found = radius_join(circles, points, "_radius", distance_col)
+    order = Window.partitionBy(origin_key).orderBy(F.col(distance_col), F.col(key_col))
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(origin_key, F.col("rank").cast("int").alias("rank"), key_col, distance_col)

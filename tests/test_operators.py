@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from nearbite.functions.geo import geodesic_km
 from nearbite.operators.encode import dense_ids, frequency_dictionary, sorted_dictionary
-from nearbite.operators.spatial import nearest_k, radius_join
+from nearbite.operators.spatial import nearest_k, radius_join, search_radii
 
 
 def test_sorted_dictionary_edge_case(spark):
@@ -112,3 +114,24 @@ def test_nearest_neighbours_across_the_date_line(spark):
     points = spark.createDataFrame(rows, "business_id string, latitude double, longitude double")
     found = sorted((r["rank"], r["business_id"]) for r in nearest_k(origin, points, "business_id", 3).collect())
     assert found == [(1, "across"), (2, "same side"), (3, "pole")]
+
+
+def test_search_radii_hold_k_points_and_little_more(spark):
+    rng = random.Random(11)
+    city = [(f"c{n}", 45.0 + rng.uniform(-0.1, 0.1), 10.0 + rng.uniform(-0.1, 0.1)) for n in range(2_000)]
+    spread = [(f"s{n}", rng.uniform(-90, 90), rng.uniform(-180, 180)) for n in range(300)]
+    places = [(45.0, 10.0), (45.5, 10.0), (45.0, 20.0), (90.0, 0.0), (-89.999, 77.0), (0.0, 180.0), (0.0, -180.0)]
+    places += [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(60)]
+    origins = spark.createDataFrame([(n, *p) for n, p in enumerate(places)], "origin_id long, o_lat double, o_lon double")
+    points = spark.createDataFrame(city + spread, "business_id string, latitude double, longitude double")
+    every = origins.crossJoin(points).withColumn("d", geodesic_km("o_lat", "o_lon", "latitude", "longitude")).collect()
+    distances = {n: sorted((r["d"], r["business_id"]) for r in every if r["origin_id"] == n) for n in range(len(places))}
+    radii = {r["origin_id"]: r["_radius"] for r in search_radii(origins, points, 10).collect()}
+    assert all(distances[n][9][0] < radii[n] for n in distances)
+    # Cells are small against the radius, and the smallest are 800 m high.
+    assert all(radii[n] < 3 * distances[n][9][0] + 2 for n in distances)
+    got = sorted((r["origin_id"], r["rank"], r["business_id"]) for r in nearest_k(origins, points, "business_id", 10).collect())
+    assert got == [(n, i, b) for n in sorted(distances) for i, (_, b) in enumerate(distances[n][:10], 1)]
+    few = nearest_k(origins, points.limit(3), "business_id", 10)
+    assert few.count() == 3 * len(places)
+    assert nearest_k(origins, points.limit(0), "business_id", 10).count() == 0
