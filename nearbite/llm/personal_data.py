@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbite.llm import tables
+from nearbite.operators.joins import keyed_join
 from nearbite.session import scratch_path
 
 # Formats by kind, in the order of reports. Possessive repeats keep long runs linear.
@@ -24,8 +25,11 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Words with a digit, which is what identifiers in unknown formats look like.
-_CODE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# What identifiers in unknown formats look like: two to four groups of digits with blanks
+# between them, a word with a digit, or words held together by a dot, underscore or at sign.
+_DIGITS = r"[(]?[0-9][0-9().-]*+"
+_CODE = rf"(?<!\S)(?:{_DIGITS}(?:\x20{_DIGITS}){{1,3}}(?![^\s,;:!?])|[^\s0-9]*+[0-9]\S*+|\p{{L}}++[._@]\p{{L}}\S*+)"
+_LEAST_CODE = 6
 # Characters to each side of a match in which its neighbouring words are looked for.
 _SIDE = 80
 # Texts without this can't hold the kind.
@@ -106,18 +110,24 @@ def _spans(text: Column, kind: str) -> Column:
     return F.when(may, spans).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,value:string,after:string,next:string>>"))
 
 
+def _behind(value: Column) -> Column:
+    """The context ``behind``: what stands before the first digit, if it has a letter."""
+    prefix = F.regexp_extract(value, "^([^0-9]*+)[0-9]", 1)
+    return F.concat(F.lit("behind "), F.when(prefix.rlike(r"\p{L}"), prefix).otherwise(""))
+
+
 def _codes(text: Column) -> Column:
-    """Words with digits, of eight characters or more without closing marks, and their contexts."""
+    """What may be identifiers, of ``_LEAST_CODE`` characters or more without closing marks, and their contexts."""
     trimmed = F.transform(
         found(text, _CODE),
         lambda m: F.struct(
             m["start"].alias("start"),
             F.regexp_replace(m["value"], "[^A-Za-z0-9]++$", "").alias("value"),
             *_around(m),
-            F.concat(F.lit("behind "), F.regexp_extract(m["value"], "^[^0-9]*+", 0)).alias("behind"),
+            _behind(m["value"]).alias("behind"),
         ),
     )
-    return F.filter(trimmed, lambda c: F.length(c["value"]) >= 8)
+    return F.filter(trimmed, lambda c: F.length(c["value"]) >= _LEAST_CODE)
 
 
 def discover(codes: DataFrame, rounds: int = 3, least: float = 0.8, support: int = 3) -> DataFrame:
@@ -132,12 +142,12 @@ def discover(codes: DataFrame, rounds: int = 3, least: float = 0.8, support: int
     seeds = links.where("kind is not null").groupBy("context", "kind").agg(F.count("*").alias("n")).where(F.col("n") >= support)
     kinds = seeds.groupBy("context").agg(F.max(F.struct("n", "kind"))["kind"].alias("found"))
     graph_path = scratch_path(spark, "contexts")
-    links.join(kinds, "context").write.parquet(graph_path)
+    keyed_join(links, kinds, "context").write.parquet(graph_path)
     graph = spark.read.parquet(graph_path)
     rated = graph.withColumn("rating", F.col("kind").isNotNull().cast("double"))
     for _ in range(rounds):
         contexts = rated.groupBy("context").agg((F.sum("rating") / (F.count("*") + 1)).alias("context_rating"))
-        best = graph.join(contexts, "context").groupBy("value").agg(F.max(F.struct("context_rating", "found")).alias("best"))
+        best = keyed_join(graph, contexts, "context").groupBy("value").agg(F.max(F.struct("context_rating", "found")).alias("best"))
         rating = F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("best.context_rating"))
         path = scratch_path(spark, "ratings")
         graph.join(best, "value").withColumn("rating", rating).write.parquet(path)
@@ -156,7 +166,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "personal-data")
     text = F.coalesce(F.col("text"), F.lit(""))
     base = F.concat(*(_spans(text, kind) for kind in FORMATS))
-    codes = F.when(text.rlike("[0-9]"), _codes(text))
+    codes = F.when(text.rlike(r"[0-9]|\p{L}[._@]\p{L}"), _codes(text))
     docs.select("doc_id", F.xxhash64(text).alias("digest"), base.alias("seeds"), codes.alias("codes")).write.parquet(path)
     base = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     read = spark.read.parquet(path).withColumn("base", base)
@@ -167,7 +177,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     # Known identifiers teach as a whole, with blanks or without digits too.
     seeds = read.select(F.explode("seeds").alias("s")).select("s.value", F.explode(F.array("s.after", "s.next")).alias("context"), "s.kind")
     contexts = F.explode(F.array("c.after", "c.next", "c.behind")).alias("context")
-    new = discover(mentions.select("c.value", contexts, "kind").unionByName(seeds).where("context not in ('behind ', 'next ')"))
+    new = discover(mentions.select("c.value", contexts, "kind").unionByName(seeds).where("context not in ('after ', 'behind ', 'next ')"))
     placed = mentions.where("kind is null").withColumn("value", F.col("c.value")).drop("kind").join(new, "value")
     more = placed.groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("d")).agg(
         F.collect_set(F.struct("kind", F.col("c.start").alias("start"), "end")).alias("more")

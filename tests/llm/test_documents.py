@@ -218,3 +218,43 @@ def test_pipeline_tells_documents_with_one_id_apart(spark):
     rows += [rows[5], rows[5]]
     kept = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows), "").select("doc_id", "text").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[5], rows[6]], key=str)
+
+
+def test_contexts_reveal_identifiers_with_blanks_and_without_digits(spark):
+    # Phone numbers and names made up for the test.
+    own = random.Random(8)
+    filler = lambda n: " ".join(own.choices(VOCABULARY, k=n))
+    rows = [(k, f"{filler(5)} please call +1 555 010 {1000 + k} {filler(4)}") for k in range(40)]
+    hidden = {50: "(555) 010 0177", 51: "operator.jane", 52: "x98765"}
+    rows += [(k, f"{filler(5)} please call {value}, {filler(4)}") for k, value in hidden.items()]
+    rows += [(60, f"{filler(5)} in version 3.10.2-rc4 {filler(4)}"), (61, f"{filler(4)} please call me back"), (62, "first.part of 12 345 678")]
+    texts = dict(rows)
+    spans = personal_data.personal_data(frame(spark, rows)).where("size(spans) > size(base)").collect()
+    assert {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"]] for r in spans} == {k: [v] for k, v in hidden.items()}
+
+
+def test_formats_match_plain_patterns(spark):
+    own = random.Random(9)
+    parts = ["a", "b.", "@", "_", "é", " ", " ", "+", "(", ")", "-", ".", "1", "25", "256", "10.0.0.1", "4111 1111 1111 1111", "x@y.example", "+1 555 010 0100"]
+    texts = ["".join(own.choices(parts, k=own.randint(1, 40))) for _ in range(1_500)]
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    def digits(value):
+        return re.sub("[^0-9]", "", value)
+
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) <= 255 for x in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
+    }
+    want = {
+        k: [(kind, m.start(), m.end()) for kind, (pattern, valid) in plain.items() for m in re.finditer(pattern, text) if valid(m[0])]
+        for k, text in enumerate(texts)
+    }
+    assert {kind for spans in want.values() for kind, _, _ in spans} == set(plain)
+    got = personal_data.personal_data(frame(spark, [*enumerate(texts)])).select("doc_id", "base").collect()
+    assert {r["doc_id"]: [tuple(s) for s in r["base"]] for r in got} == want
