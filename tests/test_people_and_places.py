@@ -20,6 +20,22 @@ def test_keywords_of_made_up_reviews(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_more_reviews_make_more_tasks_that_count_words(spark, monkeypatch):
+    # Reviews made up for the test.
+    rows = [(f"r{k}", f"b{k % 60}", f"dish{k % 7} place{k % 60}") for k in range(600)]
+    reviews = spark.createDataFrame(rows, "review_id string, business_id string, text string")
+    expected = sorted(map(tuple, keywords.telling_words(reviews).collect()))
+    tasks, write = [], keywords.write_table
+
+    def counted(df, path):
+        tasks.append(df.select(F.spark_partition_id()).distinct().count())
+        return write(df, path)
+
+    monkeypatch.setattr(keywords, "write_table", counted)
+    assert sorted(map(tuple, keywords.telling_words(reviews, task_bytes=1000).collect())) == expected
+    assert min(tasks) > 20
+
+
 def test_totals_are_the_same_for_frequent_and_rare_keys(spark, monkeypatch):
     rows = spark.createDataFrame([("x" if k % 2 else f"k{k % 30}", k) for k in range(500)] + [(None, 1)], "word string, n long")
     expected = sorted(map(tuple, rows.join(rows.groupBy("word").agg(F.sum("n").alias("total")), "word").collect()))
