@@ -42,6 +42,8 @@ def similar_restaurants(spark: SparkSession, tables_dir: str, k: int = 10, outpu
 # Degrees of latitude and longitude in a cell of users who share their candidates.
 CELL_DEG = 0.2
 MAX_RADIUS_KM = 100.0
+# Pairs of user and candidate that a task scores at once. It bounds memory, not results.
+SCORED_PAIRS = 1_000_000
 
 
 def places(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
@@ -80,8 +82,9 @@ def best_around(users: DataFrame, candidates: DataFrame, radius_km: float, k: in
             x, y = matrix(near["features"]), matrix(around["features"])
             home = places(near["latitude"].to_numpy(), near["longitude"].to_numpy())
             place = places(around["o_lat"].to_numpy(), around["o_lon"].to_numpy())
-            for at in range(0, len(names), 500):
-                part = slice(at, at + 500)
+            step = max(1, SCORED_PAIRS // len(items))
+            for at in range(0, len(names), step):
+                part = slice(at, at + step)
                 km = surface_km(np.sqrt(sum((home[part, axis, None] - place[:, axis]) ** 2 for axis in range(3))))
                 scores = np.where(km < radius_km, (x[part] @ y.T).astype(np.float32), -np.inf)
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :k]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +80,31 @@ def test_best_around_equals_scoring_everything(spark, monkeypatch, block):
     assert all(abs(r["distance_km"] - kms[r["user_id"], r["business_id"]]) < 1e-6 for r in got)
 
 
+def test_memory_of_scoring_does_not_grow_with_the_candidates_around(spark, monkeypatch):
+    table = spark.createDataFrame([], "user_id string, business_id string, features array<float>, latitude double, longitude double")
+    scorers = []
+
+    def meet(left, right, keys, left_id, right_id, work, schema):
+        scorers.append(work)
+        return spark.createDataFrame([], schema)
+
+    monkeypatch.setattr(discovery, "meet", meet)
+    discovery.best_around(table.drop("business_id"), table.drop("user_id"), 20.0, 3)
+
+    def side(n, name, lat, lon):
+        rows = {name: [f"{i:05}" for i in range(n)], "features": [[1.0, i / n] for i in range(n)]}
+        return pa.table(rows | {lat: [45.0] * n, lon: [7.0] * n})
+
+    users, candidates = side(500, "user_id", "latitude", "longitude"), side(20_000, "business_id", "o_lat", "o_lon")
+    tracemalloc.start()
+    try:
+        found = scorers[0](users, candidates)
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 1500 and found["business_id"][-3].as_py() == "19999"
+
+
 def test_users_get_the_best_around_their_last_restaurant(spark, data_root):
     rows = discovery.recommend_around_users(spark, f"{data_root}/sf0.001").collect()
     assert rows and all(r["distance_km"] < 20 and 1 <= r["rank"] <= 5 for r in rows)
