@@ -165,28 +165,51 @@ def _frequent_hashes(texts: DataFrame, parts: int, min_count: int, listed: Broad
     return arrays.groupBy("words", "part").applyInArrow(merge, "words int, hash long, listed boolean")
 
 
-def _counts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
-    """``lang, phrase, words, n`` of the phrases whose hash ``frequent`` holds; the empty phrase counts all words."""
+def _packed_counts(texts: DataFrame, parts: int, frequent: Broadcast) -> DataFrame:
+    """``lang, words, part, phrases, counts`` of the phrases whose hash ``frequent`` holds, many to a row.
+
+    Equal phrases are always in the same of the ``parts``, a power of two. The empty phrase counts all words.
+    """
+    part_bits = parts.bit_length() - 1
+    names = ["lang", "words", "part", "phrases", "counts"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = _read(frequent)
 
-        def batch(lang: str, names: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
-            rows = len(names)
-            columns = [pa.array([lang] * rows, pa.string()), names.cast(pa.string()), pa.array([size] * rows, pa.int32()), pa.array(n, pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+        def packed(lang: str, size: int, part: np.ndarray, starts: np.ndarray, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+            offsets = pa.array(np.append(starts, len(n)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, column) for column in (phrases.cast(pa.string()), pa.array(n, pa.int64()))]
+            rows = len(starts)
+            return pa.RecordBatch.from_arrays([pa.array([lang] * rows, pa.string()), pa.array([size] * rows, pa.int32()), pa.array(part, pa.int32()), *lists], names)
 
         for rows in batches:
             for lang, group in _groups(rows):
-                yield batch(lang, pa.array([""]), 0, np.array([len(group.codes)]))
+                yield packed(lang, 0, np.array([0]), np.array([0]), pa.array([""]), np.array([len(group.codes)]))
                 for size, hashes, whole in group.phrases():
                     places = np.flatnonzero(whole & _holds(bitmap, hashes))
-                    _, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
-                    parts = [group.vocabulary.take(pa.array(group.codes[places[first] + k])) for k in range(size)]
-                    yield batch(lang, pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())), size, n)
+                    distinct, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
+                    if len(distinct):
+                        words_of = [group.vocabulary.take(pa.array(group.codes[places[first] + k])) for k in range(size)]
+                        phrases = pc.binary_join_element_wise(*words_of, pa.scalar(" ", pa.large_string()))
+                        # Hashes are in order, so those of a part, which have the same upper bits, are neighbours.
+                        part, starts = np.unique(distinct >> np.uint64(32) >> np.uint64(32 - part_bits), return_index=True)
+                        yield packed(lang, size, part, starts, phrases, n)
+
+    return texts.mapInArrow(count, "lang string, words int, part int, phrases array<string>, counts array<long>")
+
+
+def _counts(texts: DataFrame, parts: int, frequent: Broadcast) -> DataFrame:
+    """``lang, phrase, words, n`` of the phrases whose hash ``frequent`` holds; the empty phrase counts all words."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        lang, size = rows["lang"][0], rows["words"][0]
+        listed = pa.table({"phrase": pc.list_flatten(rows["phrases"]).cast(pa.large_string()), "n": pc.list_flatten(rows["counts"])})
+        found = listed.group_by("phrase").aggregate([("n", "sum")])
+        columns = [pa.repeat(lang, len(found)), found["phrase"].cast(pa.string()), pa.repeat(size, len(found)), found["n_sum"]]
+        return pa.table(columns, ["lang", "phrase", "words", "n"])
 
-    found = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
-    return found.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("n").alias("n"))
+    packed = _packed_counts(texts, parts, frequent)
+    return packed.groupBy("lang", "words", "part").applyInArrow(merge, "lang string, phrase string, words int, n long")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: int = SAMPLE) -> DataFrame:
@@ -211,7 +234,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: int =
             break
         listed, before = _bitmap(missed, listed), listed
     path = scratch_path(spark, "phrases")
-    counted = _counts(texts, share(_bitmap(reduce(DataFrame.union, passes))))
+    counted = _counts(texts, parts, share(_bitmap(reduce(DataFrame.union, passes))))
     counted.where((F.col("n") >= min_count) | (F.col("words") == 0)).write.parquet(path)
     return spark.read.parquet(path)
 

@@ -48,3 +48,14 @@ def test_collocations_equal_brute_force(spark):
         got = sorted(map(tuple, phrases.collocations(docs, min_count=10, top=40, sample=sample).collect()))
         assert got == expected(rows, 10, 40)
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_phrase_counts_travel_in_few_rows(spark):
+    text = " ".join(f"w{k}" for k in range(3000))
+    texts = spark.createDataFrame([("en", text), ("fr", text)], "lang string, text string").coalesce(1)
+    every = spark.sparkContext.broadcast(b"\xff" * (1 << 24))
+    # Two languages with phrases of one to four words in four parts, and the number of words of each.
+    assert phrases._packed_counts(texts, 4, every).count() == 2 * (4 * 4 + 1)
+    counted = phrases._counts(texts, 4, every)
+    assert counted.count() == 2 * (1 + 3000 + 2999 + 2998 + 2997)
+    assert {r["n"] for r in counted.where("words > 0").collect()} == {1}
