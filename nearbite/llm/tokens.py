@@ -15,7 +15,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,6 +24,9 @@ from tokenizers import Tokenizer
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 _PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 visible_runs = re.compile(f"[^{WHITE_SPACE}]+").findall
+_space_then_visible = re.compile(f"[{WHITE_SPACE}]+[^{WHITE_SPACE}]").match
+# New pieces that are encoded as one string: a call for each of them costs more than its ids.
+_CHAIN = 64
 # Pieces that a worker remembers (about 130 MB). It bounds memory, not results.
 MEMORY_PIECES = 700_000
 
@@ -67,6 +70,20 @@ def cuts_at_space(spec: str) -> bool:
     )
 
 
+def byte_sizes(spec: str) -> np.ndarray | None:
+    """The number of text bytes behind each id, or None if ids don't stand for the text's own bytes."""
+    parts = json.loads(spec)
+    model, pre = parts["model"], parts.get("pre_tokenizer") or {}
+    affixes = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    if parts.get("normalizer") or pre.get("type") != "ByteLevel" or affixes or not cuts_at_space(spec):
+        return None
+    sizes = {token: len(text) for text, token in model["vocab"].items()}
+    sizes |= {t["id"]: len(t["content"].encode()) for t in parts["added_tokens"]}
+    table = np.zeros(max(sizes) + 1, np.int64)
+    table[list(sizes)] = list(sizes.values())
+    return table
+
+
 class PieceEncoder:
     """Encodes texts to the bytes of little-endian unsigned 32-bit ids, without added special tokens."""
 
@@ -75,20 +92,42 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.split = _PIECE.findall if cuts_at_space(spec) else lambda text: [text]
+        self.sizes = byte_sizes(spec)
         self.memory_pieces = memory_pieces
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         pieces = [self.split(text) for text in texts]
-        new = list(set().union(*pieces) - self.known.keys())
-        for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(coded.ids, "<u4").tobytes()
+        self._learn(set().union(*pieces) - self.known.keys())
         ids = self.known.__getitem__
         encoded = [b"".join(map(ids, part)) for part in pieces]
         while len(self.known) > self.memory_pieces:  # the newest go: frequent pieces came early
             self.known.popitem()
         return encoded
 
+    def _learn(self, new: set[str]) -> None:
+        """Add the ids of new pieces to ``known``.
+
+        Pieces that start with white space and end visibly are joined, since their borders
+        are places where texts may be cut, and the ids are dealt out again by their bytes.
+        """
+        chained = [] if self.sizes is None else [piece for piece in new if _space_then_visible(piece)]
+        chains = [chained[k : k + _CHAIN] for k in range(0, len(chained), _CHAIN)]
+        for chain, ids in zip(chains, self._ids(["".join(chain) for chain in chains]), strict=True):
+            ends, borders = np.cumsum(self.sizes[ids]), np.cumsum([len(piece.encode()) for piece in chain])
+            if not np.isin(borders, ends).all():  # bytes that the vocabulary lacks have no ids
+                continue
+            data, start = ids.tobytes(), 0
+            for piece, end in zip(chain, (4 * np.searchsorted(ends, borders) + 4).tolist(), strict=True):
+                self.known[piece] = data[start:end]
+                start = end
+        rest = list(new - self.known.keys())
+        self.known.update(zip(rest, (ids.tobytes() for ids in self._ids(rest)), strict=True))
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return (np.array(c.ids, "<u4") for c in coded)
+
 
 @functools.lru_cache(maxsize=2)
 def encoder(spec: str) -> PieceEncoder:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import zlib
@@ -38,6 +39,32 @@ def test_pieces_equal_whole_texts(name):
     assert encoder.encode(texts[:1500]) + encoder.encode(texts[1500:]) == expected
 
 
+class CountingTokenizer:
+    def __init__(self, tokenizer):
+        self.tokenizer, self.strings = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.strings += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_pieces_are_encoded_together():
+    encoder = tokens.PieceEncoder(tokens.read_spec(tokens.tokenizer_file("byte_bpe_50k.json")))
+    encoder.tokenizer = CountingTokenizer(encoder.tokenizer)
+    text = " ".join(f"wörd{k}" for k in range(2000)) + " \n"
+    assert encoder.encode([text]) == [np.array(library("byte_bpe_50k.json").encode(text).ids, "<u4").tobytes()]
+    assert encoder.tokenizer.strings < 100
+
+
+def test_pieces_with_bytes_outside_the_vocabulary_equal_whole_texts():
+    parts = json.loads(tokens.read_spec(tokens.tokenizer_file("byte_bpe_50k.json")))
+    vocab = {text: token for text, token in parts["model"]["vocab"].items() if len(text) == 1 and text != "q"}
+    spec = json.dumps(parts | {"model": parts["model"] | {"vocab": vocab, "merges": []}})
+    text = "a quick brown q qq fox"
+    expected = Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids
+    assert tokens.PieceEncoder(spec).encode([text]) == [np.array(expected, "<u4").tobytes()]
+
+
 def test_prefix_encoding_equals_library():
     rng = random.Random(6)
     texts = ["".join(rng.choices("aabehistn'1 .!é", k=rng.randint(0, 80))) for _ in range(3000)] + ["ha" * 3000] + [t or "" for t in TEXTS]
