@@ -55,7 +55,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of the remaining documents."""
     spec = tokens.read_spec(tokens.tokenizer_file("word_bpe_49k.json"))
-    return bpe.encode_and_decode(docs, spec).select("doc_id", "ids")
+    # The same workers serve the other stages, which need the memory.
+    return bpe.encode_and_decode(docs, spec, keep_encoder=False).select("doc_id", "ids")
 
 
 STAGES = [

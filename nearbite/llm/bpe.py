@@ -14,6 +14,7 @@ back from the end gives the ids.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import re
 from collections.abc import Callable, Iterator, Sequence
@@ -99,7 +100,8 @@ class PrefixEncoder:
         self.automaton.make_automaton()
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.cut_special = re.compile(f"({'|'.join(map(re.escape, self.special)) or '(?!)'})").split
-        library = Tokenizer.from_str(spec)
+        # Only the library's normaliser and word splitter are used, so it gets no vocabulary to keep in memory.
+        library = Tokenizer.from_str(json.dumps(parts | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}))
         self.normalise = library.normalizer.normalize_str if library.normalizer else str
         self.split_words = library.pre_tokenizer.pre_tokenize_str
         self.word = functools.lru_cache(_WORDS)(self._word)
@@ -155,18 +157,21 @@ def prefix_encoder(spec: str) -> PrefixEncoder:
     return PrefixEncoder(spec)
 
 
-def encode_and_decode(docs: DataFrame, spec: str) -> DataFrame:
+def encode_and_decode(docs: DataFrame, spec: str, keep_encoder: bool = True) -> DataFrame:
     """``doc_id, ids, decoded`` for every row: the token ids of the whole text and the text they decode to.
 
     Null texts are read as empty and give no ids and an empty string. Rows keep
     their number, repeated ones too; other columns of ``docs`` are ignored.
+
+    Workers keep their encoder for the next task, up to 300 MB each, also while they are idle or do
+    other work. Without ``keep_encoder`` each task builds its own (about a second) and frees it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = prefix_encoder(spec)
+        encoder = prefix_encoder(spec) if keep_encoder else PrefixEncoder(spec)
         for batch in batches:
             at = 0
-            for group in tokens.in_groups(batch["text"].to_pylist()):
+            for group in tokens.in_groups(text.as_py() for text in batch["text"]):
                 ids = encoder.encode(group)
                 offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype("i4")
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
@@ -174,6 +179,9 @@ def encode_and_decode(docs: DataFrame, spec: str) -> DataFrame:
                 doc_ids = batch["doc_id"].slice(at, len(group))
                 at += len(group)
                 yield pa.RecordBatch.from_arrays([doc_ids, lists, decoded], ["doc_id", "ids", "decoded"])
+        if not keep_encoder:
+            del encoder
+            gc.collect()  # the encoder refers to itself
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -9,6 +10,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
@@ -65,6 +67,22 @@ def test_pieces_with_bytes_outside_the_vocabulary_equal_whole_texts():
     assert tokens.PieceEncoder(spec).encode([text]) == [np.array(expected, "<u4").tobytes()]
 
 
+def test_encoder_is_freed_when_a_task_ends(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", lambda docs, run, schema: tasks.append(run))
+    spec = tokens.read_spec(tokens.tokenizer_file("word_bpe_49k.json"))
+    bpe.encode_and_decode(spark.createDataFrame(rows(), SCHEMA), spec, keep_encoder=False)
+
+    def encoders():
+        return sum(type(o) is bpe.PrefixEncoder for o in gc.get_objects())
+
+    gc.collect()
+    before = encoders()
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["some words", None]})
+    assert sum(len(out) for out in tasks[0](iter([batch]))) == 2
+    assert encoders() == before
+
+
 def test_prefix_encoding_equals_library():
     rng = random.Random(6)
     texts = ["".join(rng.choices("aabehistn'1 .!é", k=rng.randint(0, 80))) for _ in range(3000)] + ["ha" * 3000] + [t or "" for t in TEXTS]
